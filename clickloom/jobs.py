@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.conditions import TaskConditions, filter_actions
 from clickloom.plans import ads, categories, pages, products, sessions
+from clickloom.session import run_folder
+from clickloom.sinks.tables import overwrite_partitioned_table
 from clickloom.sources import actions as action_source
 from clickloom.sources import clicks as click_source
 from clickloom.sources.tables import (ACTIONS, CITIES, CLICK_LOG, PRODUCTS, USERS,
@@ -35,6 +37,9 @@ SAMPLE_TASK_JSON = """{
 }"""
 SAMPLE_TASK = TaskConditions.from_json(SAMPLE_TASK_JSON)
 
+# Catalog table holding the typed actions.
+TYPED_ACTIONS_TABLE = "user_visit_action_typed"
+
 # Sample size and seed of the session sampling jobs.
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
@@ -64,6 +69,18 @@ def normalize_actions(spark, folder):
     return action_source.normalize_actions(_actions(spark, folder))
 
 
+def action_table_overwrite(spark, folder):
+    """Write the typed actions to the catalog table, replacing it, and read
+    the table back.
+
+    The table's files go to a new folder below the cluster's shared
+    checkpoint folder on each run, so a stale folder of an earlier session
+    never blocks the write.
+    """
+    return overwrite_partitioned_table(normalize_actions(spark, folder), TYPED_ACTIONS_TABLE,
+                                       "date", run_folder(spark, f"tables/{TYPED_ACTIONS_TABLE}"))
+
+
 def unreadable_actions(spark, folder):
     return action_source.unreadable_actions(_actions(spark, folder))
 

@@ -49,16 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir`` (or the directory set with
     ``SparkContext.setCheckpointDir``).  Streaming checkpoints, result tables
     of streaming jobs and lineage cuts all live below it, so they survive the
-    loss of an executor.  There is no fallback to a machine-local folder.
+    loss of an executor.  When neither is set, a ``_clickloom`` folder in the
+    session's warehouse (``spark.sql.warehouse.dir``, the shared location of
+    managed tables) is used; the jobs never fall back to a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example a distributed file system path) before running "
-            "streaming jobs")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        root = warehouse.rstrip("/") + "/_clickloom"
     return root.rstrip("/")
 
 
