@@ -92,3 +92,12 @@ SELECT epoch_ms(s) AS window_start, epoch_ms(s + 60000) AS window_end, city, ad_
        count(*) AS click_count
 FROM starts GROUP BY s, city, ad_id
 """
+
+# The minute before 2025-07-28 12:00:00 UTC in ten-second buckets.
+STREAM_AD_CLICK_TREND_SQL = VALID_CLICKS_SQL + """
+SELECT epoch_ms(ms - (ms % 10000 + 10000) % 10000) AS bucket_start, count(*) AS click_count
+FROM clicks
+WHERE ms >= epoch_ms(TIMESTAMP '2025-07-28 12:00:00') - 60000
+  AND ms < epoch_ms(TIMESTAMP '2025-07-28 12:00:00')
+GROUP BY 1
+"""

@@ -40,7 +40,8 @@ def with_wire_fields(records: DataFrame) -> DataFrame:
             .drop("_parts"))
 
 
-def _typed_click(df: DataFrame) -> DataFrame:
+def typed_clicks(df: DataFrame) -> DataFrame:
+    """Valid rows of :func:`with_wire_fields` in the typed click layout."""
     return df.select(
         "kafka_partition", "kafka_offset", "arrival_time",
         F.timestamp_millis("event_ms").alias("event_time"),
@@ -52,6 +53,9 @@ def _typed_click(df: DataFrame) -> DataFrame:
 def parse_ad_clicks(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid clicks, one per distinct (kafka_partition, kafka_offset).
 
+    Works on batch and streaming records alike; on a stream the duplicate
+    removal keeps the seen record keys in the query's state store.
+
     ``event_time`` is the first field as UTC epoch milliseconds and ``date``
     its UTC calendar date, however late the record arrived.  Area and city
     are verbatim; the text ``null`` is a value.
@@ -62,7 +66,7 @@ def parse_ad_clicks(records: DataFrame, dedupe: bool = True) -> DataFrame:
     clicks = with_wire_fields(records).where("valid")
     if dedupe:
         clicks = clicks.dropDuplicates(RECORD_KEY)
-    return _typed_click(clicks)
+    return typed_clicks(clicks)
 
 
 def ad_click_rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:
