@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
@@ -36,10 +37,19 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_col: str | No
        .parquet(path))
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The dataset at ``path``, or None when nothing with rows was written."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+    if not fs.exists(jvm_path):
+        return None
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # Only empty batches so far: the folder holds no data file.
+        if "UNABLE_TO_INFER_SCHEMA" in str(error):
+            return None
+        raise
 
 
 class KeyValueTable:
@@ -61,9 +71,7 @@ class KeyValueTable:
                      self.partition_col)
 
     def history(self) -> DataFrame | None:
-        if not _has_data(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
+        return _read(self.spark, self.path)
 
     def latest(self, before_batch: int | None = None, where=None) -> DataFrame | None:
         """Current value of every key (optionally as of before a batch, and
@@ -95,9 +103,9 @@ class MemberSet:
 
     def members(self, before_batch: int | None = None) -> DataFrame | None:
         """Distinct members, optionally only those added before a batch."""
-        if not _has_data(self.spark, self.path):
+        rows = _read(self.spark, self.path)
+        if rows is None:
             return None
-        rows = self.spark.read.parquet(self.path)
         if before_batch is not None:
             rows = rows.where(F.col(BATCH) < F.lit(int(before_batch)))
         return rows.select(self.key_col).distinct()

@@ -149,9 +149,14 @@ def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay:
     Days are event-time windows of one day (UTC), so once the watermark
     (the latest event time seen minus ``delay``) passes the end of a day,
     that day's counts are final and leave the state store; clicks for it
-    that arrive later are dropped.
+    that arrive later are dropped (Spark tests lateness against the
+    watermark of the previous micro-batch).  The event time is part of the
+    duplicate-removal key (copies of a record share it), so the seen record
+    keys are evicted with the watermark too.
     """
-    clicks = parse_ad_clicks(records).withWatermark("event_time", delay)
+    clicks = (typed_clicks(with_wire_fields(records).where("valid"))
+              .withWatermark("event_time", delay)
+              .dropDuplicates([*RECORD_KEY, "event_time"]))
     day = F.window("event_time", "1 day")
     counts = (clicks.groupBy(day.alias("day"), "area", "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
