@@ -28,8 +28,13 @@ def as_col(c: Column | str) -> Column:
 
 
 def integer_or_null(text: Column) -> Column:
-    """The text as a bigint when it is a base-10 integer that fits, else null."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+    """The text as a bigint when it is a base-10 integer that fits, else null.
+
+    The cast runs first (it is cheap and rejects most bad text); the pattern
+    then rules out what a cast tolerates, such as surrounding white space.
+    """
+    number = text.try_cast("bigint")
+    return F.when(number.isNotNull() & text.rlike(INTEGER_PATTERN), number)
 
 
 def id_list(text: Column | str) -> Column:

@@ -21,23 +21,37 @@ RECORD_KEY = ["kafka_partition", "kafka_offset"]
 CLICK_FIELDS = ["event_ms", "area", "city", "user_id", "ad_id"]
 
 
+# A valid line: an integer, two fields without spaces, two integers, then
+# the end of the line or a space before further fields.  Integers of up to
+# 18 digits always fit a bigint; 19-digit ones are checked by casting.
+_LINE = r"\A-?[0-9]{{1,{d}}} [^ ]* [^ ]* -?[0-9]{{1,{d}}} -?[0-9]{{1,{d}}}(?: |\z)"
+WIRE_LINE_PATTERN = _LINE.format(d=18)
+WIRE_LINE_PATTERN_LONG = _LINE.format(d=19)
+
+
 def with_wire_fields(records: DataFrame) -> DataFrame:
-    """Add the five wire fields and a ``valid`` flag to topic records."""
-    parts = F.split(F.col("line"), " ", -1)
-    ms = integer_or_null(F.get(parts, 0))
-    user = integer_or_null(F.get(parts, 3))
-    ad = integer_or_null(F.get(parts, 4))
-    return (records
-            .withColumn("_parts", parts)
-            .withColumn("event_ms", ms)
-            .withColumn("area", F.get(F.col("_parts"), 1))
-            .withColumn("city", F.get(F.col("_parts"), 2))
-            .withColumn("user_id", user)
-            .withColumn("ad_id", ad)
-            .withColumn("valid", F.coalesce(
-                (F.size("_parts") >= 5) & ms.isNotNull() & user.isNotNull() & ad.isNotNull(),
-                F.lit(False)))
-            .drop("_parts"))
+    """Add the five wire fields and a ``valid`` flag to topic records.
+
+    Validity is one pattern match on the raw line, so a filter on it (which
+    Catalyst evaluates before the projection) never splits the line; the
+    line is split once, in the projection, for the fields.
+    """
+    line = F.col("line")
+    parts = F.split(line, " ", -1)
+    fielded = records.select(
+        *records.columns,
+        F.get(parts, 0).try_cast("bigint").alias("event_ms"),
+        F.get(parts, 1).alias("area"),
+        F.get(parts, 2).alias("city"),
+        F.get(parts, 3).try_cast("bigint").alias("user_id"),
+        F.get(parts, 4).try_cast("bigint").alias("ad_id"))
+    # Only a line with a 19-digit number reaches the casts.
+    long_ok = (line.rlike(WIRE_LINE_PATTERN_LONG)
+               & integer_or_null(F.get(parts, 0)).isNotNull()
+               & integer_or_null(F.get(parts, 3)).isNotNull()
+               & integer_or_null(F.get(parts, 4)).isNotNull())
+    valid = line.rlike(WIRE_LINE_PATTERN) | long_ok
+    return fielded.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
 def typed_clicks(df: DataFrame) -> DataFrame:

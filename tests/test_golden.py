@@ -127,13 +127,15 @@ def test_click_parsing_and_rejects(spark):
 
 def test_wire_format_edge_cases(spark):
     lines = ["1 a b 2 3 extra", "1 a  b 2 3", "", "1 Delta Port City 2 3", "x a b 2 3",
-             "1 a b guest 3", "-5 a b 2 3", "1 a b 2 3 ", "99999999999999999999 a b 2 3"]
+             "1 a b guest 3", "-5 a b 2 3", "1 a b 2 3 ", "99999999999999999999 a b 2 3",
+             "1 a b 9223372036854775807 3", "1 a b 9223372036854775808 3", "1 a b 2 3\n",
+             "1 a b 2 +3", "1 a b 2 3\tx"]
     records = spark.createDataFrame([(0, i, dt.datetime(2020, 1, 1), line)
                                      for i, line in enumerate(lines)],
                                     "kafka_partition int, kafka_offset long, "
                                     "arrival_time timestamp, line string")
     valid = sorted(r["kafka_offset"] for r in parse_ad_clicks(records).collect())
-    assert valid == [0, 6, 7]
+    assert valid == [0, 6, 7, 9]
 
 
 def test_ad_analyses(spark):
