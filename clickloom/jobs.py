@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.conditions import TaskConditions, filter_actions
-from clickloom.plans import ads, categories, pages, products, sessions
+from clickloom.plans import ads, categories, pages, products, segments, sessions
 from clickloom.session import run_folder
 from clickloom.sinks.tables import overwrite_partitioned_table
 from clickloom.sources import actions as action_source
@@ -135,6 +135,14 @@ def top_products_per_area(spark, folder):
                                           read_table(spark, folder, PRODUCTS), 3)
 
 
+def category_funnel(spark, folder):
+    return categories.category_funnel(_actions(spark, folder))
+
+
+def user_segment_clicks(spark, folder):
+    return segments.user_segment_clicks(_actions(spark, folder), read_table(spark, folder, USERS))
+
+
 # ---- action table under the sample task -------------------------------------
 
 def filter_actions_by_conditions(spark, folder):
@@ -183,6 +191,10 @@ def ad_click_rejects(spark, folder):
     return click_source.ad_click_rejects(read_table(spark, folder, CLICK_LOG))
 
 
+def ad_click_rejects_by_kind(spark, folder):
+    return click_source.ad_click_rejects_by_kind(read_table(spark, folder, CLICK_LOG))
+
+
 def encode_ad_clicks(spark, folder):
     return click_source.encode_ad_clicks(_clicks(spark, folder))
 

@@ -110,3 +110,26 @@ def encode_ad_clicks(clicks: DataFrame) -> DataFrame:
         F.col("area"), F.col("city"),
         F.col("user_id").cast("string"), F.col("ad_id").cast("string"))
     return clicks.select("kafka_partition", "kafka_offset", line.alias("line"))
+
+
+REJECT_KINDS = ("empty", "short", "bad_time", "bad_user", "bad_ad")
+
+
+def ad_click_rejects_by_kind(records: DataFrame) -> DataFrame:
+    """Rejected records per arrival day (UTC) and kind, for monitoring.
+
+    The kind is the first rule a line breaks: ``empty`` (no text),
+    ``short`` (fewer than five fields, heartbeats included), ``bad_time``,
+    ``bad_user`` or ``bad_ad`` (the field is not an integer, as when a space
+    inside a city name shifts the fields).  Copies of a record count once.
+    """
+    parts = F.split(F.col("line"), " ", -1)
+    kind = (F.when(F.col("line") == "", F.lit("empty"))
+            .when(F.size(parts) < 5, F.lit("short"))
+            .when(integer_or_null(F.get(parts, 0)).isNull(), F.lit("bad_time"))
+            .when(integer_or_null(F.get(parts, 3)).isNull(), F.lit("bad_user"))
+            .otherwise(F.lit("bad_ad")))
+    rejects = ad_click_rejects(records)
+    return (rejects.groupBy(utc_date_of_millis(F.unix_millis("arrival_time")).alias("arrival_date"),
+                            kind.alias("kind"))
+            .agg(F.count(F.lit(1)).alias("record_count")))

@@ -47,3 +47,15 @@ SELECT kafka_partition, kafka_offset,
                  CAST(ad_id AS VARCHAR)) AS line
 FROM clicks
 """
+
+AD_CLICK_REJECTS_BY_KIND_SQL = "WITH " + RECORDS_WITH_FIELDS_SQL + """
+SELECT CAST(timezone('UTC', arrival_time) AS DATE) AS arrival_date,
+       CASE WHEN line = '' THEN 'empty'
+            WHEN len(f) < 5 THEN 'short'
+            WHEN ms IS NULL THEN 'bad_time'
+            WHEN uid IS NULL THEN 'bad_user'
+            ELSE 'bad_ad' END AS kind,
+       count(*) AS record_count
+FROM typed WHERE NOT valid
+GROUP BY ALL
+"""

@@ -6,11 +6,16 @@ from __future__ import annotations
 import pytest
 
 from clickloom import jobs
-from clickloom.plans import ads_sql, categories_sql, pages_sql, products_sql, sessions_sql
+from clickloom.plans import (ads_sql, categories_sql, pages_sql, products_sql, segments_sql,
+                             sessions_sql)
 from clickloom.sources import actions_sql, clicks_sql
 from compare import assert_same, duck
 
 CASES = {
+    "category_funnel": (jobs.category_funnel, categories_sql.CATEGORY_FUNNEL_SQL),
+    "user_segment_clicks": (jobs.user_segment_clicks, segments_sql.USER_SEGMENT_CLICKS_SQL),
+    "ad_click_rejects_by_kind": (jobs.ad_click_rejects_by_kind,
+                                 clicks_sql.AD_CLICK_REJECTS_BY_KIND_SQL),
     "top_categories": (jobs.top_categories, categories_sql.TOP_CATEGORIES_SQL),
     "top_categories_per_day": (jobs.top_categories_per_day,
                                categories_sql.TOP_CATEGORIES_PER_DAY_SQL),
