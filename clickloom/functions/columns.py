@@ -118,3 +118,18 @@ def epoch_millis(moment) -> int:
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=_dt.timezone.utc)
     return int(round(moment.timestamp() * 1000))
+
+
+def literal_rows(spark, rows, schema):
+    """A small DataFrame of parameter rows, built inside the JVM.
+
+    ``schema`` is a StructType; rows are tuples in its order.  The rows
+    become a literal array exploded from a one-row range, so no Python
+    worker runs to produce them.
+    """
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                          for v, f in zip(row, schema.fields)]) for row in rows]
+    if not structs:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in schema.fields])
+    return spark.range(1).select(F.inline(F.array(*structs)))

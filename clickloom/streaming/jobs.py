@@ -377,7 +377,7 @@ def start_blacklist_loop(records: DataFrame, run: StreamRun, threshold: int = ad
 def blacklist_result(spark: SparkSession, run: StreamRun) -> DataFrame:
     members = MemberSet(spark, run.path("blacklist"), "user_id").members()
     if members is None:
-        return spark.createDataFrame([], "user_id bigint")
+        return spark.range(0).select(F.col("id").alias("user_id"))
     return members.select(F.col("user_id").cast("bigint"))
 
 

@@ -13,7 +13,8 @@ BATCH_JOBS = [name for name in dir(jobs)
               and name != "action_table_overwrite"]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-             "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas", "MapInPandas")
+             "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas", "MapInPandas",
+             "ExistingRDD")
 
 
 def plan_text(df) -> str:
