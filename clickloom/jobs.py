@@ -37,8 +37,10 @@ SAMPLE_TASK_JSON = """{
 }"""
 SAMPLE_TASK = TaskConditions.from_json(SAMPLE_TASK_JSON)
 
-# Catalog table holding the typed actions.
+# Catalog tables holding the typed actions, and the raw rows whose date or
+# time could not be read (the side table of the typed view).
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
+UNREADABLE_ACTIONS_TABLE = "user_visit_action_unreadable"
 
 # Sample size and seed of the session sampling jobs.
 SAMPLE_SIZE = 1000
@@ -71,12 +73,15 @@ def normalize_actions(spark, folder):
 
 def action_table_overwrite(spark, folder):
     """Write the typed actions to the catalog table, replacing it, and read
-    the table back.
+    the table back; rows with an unreadable date or time also go to a side
+    table.
 
     The table's files go to a new folder below the cluster's shared
     checkpoint folder on each run, so a stale folder of an earlier session
     never blocks the write.
     """
+    overwrite_partitioned_table(unreadable_actions(spark, folder), UNREADABLE_ACTIONS_TABLE,
+                                None, run_folder(spark, f"tables/{UNREADABLE_ACTIONS_TABLE}"))
     return overwrite_partitioned_table(normalize_actions(spark, folder), TYPED_ACTIONS_TABLE,
                                        "date", run_folder(spark, f"tables/{TYPED_ACTIONS_TABLE}"))
 

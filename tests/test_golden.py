@@ -157,3 +157,29 @@ def test_ad_analyses(spark):
                      (dt.datetime(2019, 6, 23, 4, 1, 0), 1)]
     kept = ads.drop_blacklisted(clicks, ads.ad_blacklist(clicks, 3))
     assert sorted({r["user_id"] for r in kept.collect()}) == [2, 3]
+
+
+def test_task_runs_read_the_catalog_and_stamp_one_task_id(spark):
+    from clickloom import tasks
+    actions_df(spark).write.mode("overwrite").saveAsTable("task_actions")
+    task = '{"startDate": "2019-06-01", "endDate": "2019-06-30", "targetPageFlow": [1, 2, 3]}'
+    top = tasks.run_top_categories(spark, task, table="task_actions", task_id="run-7")
+    assert {r["task_id"] for r in top.collect()} == {"run-7"}
+    assert [r["category_id"] for r in top.orderBy("rank").collect()] == [2, 1, 3]
+    sessions_ = tasks.run_top_sessions(spark, task, table="task_actions")
+    assert len({r["task_id"] for r in sessions_.collect()}) == 1
+    lines = []
+    tasks.run_page_conversion(spark, task, table="task_actions", out=lines.append)
+    assert lines == [f"1-2={2 / 3}", "2-3=0.5"]
+    dwell = []
+    tasks.run_page_dwell_time(spark, task, table="task_actions", out=dwell.append)
+    assert dwell == ["1=7500", "2=15000", "3=65000", "4=15000", "9=20000"]
+
+
+def test_wire_lines_written_as_text(spark, tmp_path):
+    from clickloom.sinks.topic import write_lines
+    clicks = parse_ad_clicks(records_df(spark, click_records()))
+    write_lines(encode_ad_clicks(clicks), str(tmp_path / "lines"))
+    back = sorted(r[0] for r in spark.read.text(str(tmp_path / "lines")).collect())
+    assert back == sorted(line for batch in click_records() for _, _, _, line in batch
+                          if line != "bad line")
