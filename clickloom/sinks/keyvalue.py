@@ -154,3 +154,24 @@ def hash_field_rows(df: DataFrame, key_prefix: str, field_cols: Sequence[str],
     return df.select(key.alias("key"), field.alias("field"),
                      F.col(value_col).cast("string").alias("value"))
 
+
+
+def write_hash(df: DataFrame, key_prefix: str, field_cols: Sequence[str], value_col: str,
+               client_factory: Callable[[], object], key_cols: Sequence[str] = ()) -> None:
+    """Set hash fields in an external store: for every row,
+    ``HSET <prefix>[:<key cols>] <field cols joined by _> <value>``.
+
+    The client must offer ``hset(key, field, value)`` and may offer
+    ``pipeline()`` (a Redis client does); writes are absolute values, so a
+    retried task sets the same fields again.
+    """
+    rows = hash_field_rows(df, key_prefix, field_cols, value_col, key_cols)
+
+    def write_rows(client, batch):
+        target = client.pipeline() if hasattr(client, "pipeline") else client
+        for row in batch:
+            target.hset(row["key"], row["field"], row["value"])
+        if target is not client:
+            target.execute()
+
+    write_to_client(rows, client_factory, write_rows)

@@ -183,3 +183,38 @@ def test_wire_lines_written_as_text(spark, tmp_path):
     back = sorted(r[0] for r in spark.read.text(str(tmp_path / "lines")).collect())
     assert back == sorted(line for batch in click_records() for _, _, _, line in batch
                           if line != "bad line")
+
+
+def test_counts_go_to_a_hash_client(spark, tmp_path):
+    import os
+    from clickloom.sinks.keyvalue import write_hash
+
+    folder = str(tmp_path)
+
+    class FileHashClient:
+        """A stand-in key-value client, made up for the test: every HSET
+        becomes a line in a file of its own, so rows written by the
+        executors can be read back here.  Defined inside the test so that
+        it travels to the executors with the task."""
+
+        def __init__(self):
+            import uuid
+            self.handle = open(os.path.join(folder, uuid.uuid4().hex), "w")
+
+        def hset(self, key, field, value):
+            self.handle.write(f"{key}\t{field}\t{value}\n")
+
+        def close(self):
+            self.handle.close()
+
+    clicks = parse_ad_clicks(records_df(spark, click_records()))
+    counts = ads.ad_click_counts(clicks)
+    write_hash(counts, "date:area:city:ads", ["date", "area", "city", "ad_id"], "click_count",
+               FileHashClient)
+    written = {}
+    for name in os.listdir(tmp_path):
+        for line in open(tmp_path / name):
+            key, field, value = line.rstrip("\n").split("\t")
+            written[(key, field)] = value
+    assert written[("date:area:city:ads", "2019-06-23_north_bj_1")] == "3"
+    assert len(written) == counts.count()
