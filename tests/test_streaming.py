@@ -147,3 +147,31 @@ def test_watermarked_counts_drop_late_clicks(spark, run, source_dir):
     got = S.running_counts_result(spark, run, "ad_click_counts_watermarked", S.COUNT_KEYS)
     # The last click is two days behind the watermark and is dropped.
     assert as_set(got) == [(D23, "north", "bj", 1, 1), (dt.date(2019, 6, 25), "north", "bj", 1, 2)]
+
+
+@pytest.mark.parametrize("stream_name,batch_name", [
+    ("stream_ad_click_counts", "ad_click_counts"),
+    ("stream_ad_click_counts_by_area", "ad_click_counts_by_area"),
+    ("stream_top_ads_per_area", "top_ads_json"),
+    ("stream_ad_blacklist", "ad_blacklist"),
+    ("stream_city_ad_traffic", "city_ad_traffic"),
+    ("stream_drop_blacklisted", "parse_ad_clicks"),
+])
+def test_stream_replay_of_dirty_log_equals_batch(spark, odd, stream_name, batch_name):
+    from clickloom import jobs
+    got = getattr(S, stream_name)(spark, odd)
+    want = getattr(jobs, batch_name)(spark, odd)
+    # The stored log replays as one micro-batch, so nothing is dropped before
+    # the blacklist exists and the kept clicks are all valid clicks.
+    assert as_set(got.select(*want.columns)) == as_set(want)
+
+
+def test_stream_counts_excluding_blacklist_stay_between_bounds(spark, odd):
+    from clickloom import jobs
+    got = {tuple(r[:4]): r[4] for r in
+           S.stream_ad_click_counts_excluding_blacklist(spark, odd).collect()}
+    every = {tuple(r[:4]): r[4] for r in jobs.ad_click_counts(spark, odd).collect()}
+    strict = {tuple(r[:4]): r[4] for r in
+              jobs.ad_click_counts_excluding_blacklist(spark, odd).collect()}
+    assert all(got[k] <= every[k] for k in got)
+    assert all(got.get(k, 0) >= v for k, v in strict.items())
