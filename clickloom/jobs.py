@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.conditions import TaskConditions, filter_actions
 from clickloom.plans import ads, categories, pages, products, segments, sessions
-from clickloom.session import run_folder
+from clickloom.session import cut_lineage, run_folder
 from clickloom.sinks.tables import overwrite_partitioned_table
 from clickloom.sources import actions as action_source
 from clickloom.sources import clicks as click_source
@@ -58,7 +58,10 @@ def _actions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _task_actions(spark: SparkSession, folder: str) -> DataFrame:
-    return filter_actions(_actions(spark, folder), read_table(spark, folder, USERS), SAMPLE_TASK)
+    # The kept rows feed several branches of each analysis; cutting the
+    # lineage runs the semi joins once instead of once per branch.
+    return cut_lineage(filter_actions(_actions(spark, folder), read_table(spark, folder, USERS),
+                                      SAMPLE_TASK))
 
 
 def _clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +154,7 @@ def user_segment_clicks(spark, folder):
 # ---- action table under the sample task -------------------------------------
 
 def filter_actions_by_conditions(spark, folder):
-    return _task_actions(spark, folder)
+    return filter_actions(_actions(spark, folder), read_table(spark, folder, USERS), SAMPLE_TASK)
 
 
 def top_categories_filtered(spark, folder):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session running these jobs should have.  The skew settings
 # matter for the joins keyed by session_id or user_id: one crawler session or
@@ -67,3 +67,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used where several branches of one plan read the same expensive input
+    (the rows a task keeps, one row per session): without the cut every
+    branch would scan and shuffle the source again.  The checkpoint is
+    reliable, so a lost executor does not lose it.  The session's
+    checkpoint directory is used; only when none is set is one chosen with
+    :func:`checkpoint_root`.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession) + "/lineage")
+    return df.checkpoint(eager=True)

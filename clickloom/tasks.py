@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.conditions import TaskConditions, filter_actions
 from clickloom.plans import categories, pages
+from clickloom.session import cut_lineage
 from clickloom.sinks.jdbc import append_jdbc, stamp_task_id
 from clickloom.sources.tables import read_catalog_table
 
@@ -41,7 +42,9 @@ def _task_actions(spark: SparkSession, task: TaskConditions, table: str,
     actions = read_catalog_table(spark, table, database)
     users = (read_catalog_table(spark, users_table, database)
              if users_table and task.has_user_conditions else None)
-    return filter_actions(actions, users, task)
+    # Several branches of each analysis read the kept rows: cut the lineage
+    # so the conditions are applied once.
+    return cut_lineage(filter_actions(actions, users, task))
 
 
 def run_top_categories(spark: SparkSession, task_json: str, table: str = "user_visit_action",

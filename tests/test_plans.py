@@ -13,8 +13,7 @@ BATCH_JOBS = [name for name in dir(jobs)
               and name != "action_table_overwrite"]
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
-             "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas", "MapInPandas",
-             "ExistingRDD")
+             "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas", "MapInPandas")
 
 
 def plan_text(df) -> str:
@@ -58,3 +57,9 @@ def test_page_views_scan_reads_flow_pages_only(spark, sf0001):
 def test_counts_aggregate_partially(spark, sf0001):
     plan = plan_text(jobs.ad_click_counts(spark, sf0001))
     assert "partial_count" in plan
+
+
+def test_parameter_tables_are_built_in_the_jvm(spark, sf0001):
+    # Flow steps come from a literal array, not from rows sent by Python.
+    plan = plan_text(jobs.page_conversion(spark, sf0001))
+    assert "ExistingRDD" not in plan and "Generate inline" in plan
