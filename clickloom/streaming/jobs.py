@@ -82,12 +82,37 @@ def wait_for(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
 
 
+def dedupe_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Records with the copies of a (partition, offset) removed.
+
+    By default every seen key stays in the state store, so a copy is
+    recognised however late it comes.  With ``horizon`` (for example
+    ``"1 day"``) a key is kept only until the arrival-time watermark has
+    moved ``horizon`` past it: the state stays bounded on a long-running
+    topic, and a copy re-delivered later than that would count twice.
+    Copies share their arrival time, so this suits a live topic, whose
+    arrival times rise; it does not suit a replay of records sorted by
+    partition.
+    """
+    if horizon is None:
+        return records.dropDuplicates(RECORD_KEY)
+    return records.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+
+
+def stream_clicks(records: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Valid, de-duplicated clicks of a record stream."""
+    if horizon is None:
+        return parse_ad_clicks(records)
+    return typed_clicks(with_wire_fields(dedupe_records(records, horizon)).where("valid"))
+
+
 # ---- side output --------------------------------------------------------------
 
-def start_rejects(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+def start_rejects(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
+                  dedupe_horizon: str | None = None) -> StreamingQuery:
     """Write records whose line is not a valid click to ``rejects`` (Parquet
     file sink: exactly once, restart-safe)."""
-    rejects = (with_wire_fields(records.dropDuplicates(RECORD_KEY)).where(~F.col("valid"))
+    rejects = (with_wire_fields(dedupe_records(records, dedupe_horizon)).where(~F.col("valid"))
                .select("kafka_partition", "kafka_offset", "arrival_time", "line"))
     return (rejects.writeStream.format("parquet").option("path", run.path("rejects"))
             .option("checkpointLocation", run.checkpoint("rejects"))
@@ -128,17 +153,18 @@ def running_counts_result(spark: SparkSession, run: StreamRun, name: str, keys)
     return _typed_counts(counts_store(spark, run, name, keys).latest(), keys)
 
 
-def start_ad_click_counts(records: DataFrame, run: StreamRun,
-                          trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+def start_ad_click_counts(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
+                          dedupe_horizon: str | None = None) -> StreamingQuery:
     """Running clicks per (date, area, city, ad); no blacklist applied."""
-    return start_running_counts(parse_ad_clicks(records), run, COUNT_KEYS, "ad_click_counts",
-                                trigger)
+    return start_running_counts(stream_clicks(records, dedupe_horizon), run, COUNT_KEYS,
+                                "ad_click_counts", trigger)
 
 
 def start_ad_click_counts_by_area(records: DataFrame, run: StreamRun,
-                                  trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                                  trigger: dict = LIVE_TRIGGER,
+                                  dedupe_horizon: str | None = None) -> StreamingQuery:
     """Running clicks per (date, area, ad), cities summed."""
-    return start_running_counts(parse_ad_clicks(records), run, AREA_KEYS,
+    return start_running_counts(stream_clicks(records, dedupe_horizon), run, AREA_KEYS,
                                 "ad_click_counts_by_area", trigger)
 
 
@@ -171,11 +197,11 @@ def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay:
 
 
 def start_city_ad_traffic(records: DataFrame, run: StreamRun, window: str = "60 seconds",
-                          slide: str = "10 seconds",
-                          trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                          slide: str = "10 seconds", trigger: dict = LIVE_TRIGGER,
+                          dedupe_horizon: str | None = None) -> StreamingQuery:
     """Running clicks per (sliding event-time window, city, ad); late clicks
     still count, since no watermark closes a window."""
-    clicks = parse_ad_clicks(records)
+    clicks = stream_clicks(records, dedupe_horizon)
     counts = (clicks.groupBy(F.window("event_time", window, slide).alias("w"), "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -206,7 +232,8 @@ def _rerank_touched(area_store: KeyValueTable, touched: DataFrame, n: int | None
 
 
 def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3,
-                           trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                           trigger: dict = LIVE_TRIGGER,
+                           dedupe_horizon: str | None = None) -> StreamingQuery:
     """Keep one JSON ranking of the top ``n`` ads per (date, area).
 
     The per-(date, area, ad) counts are a streaming aggregation; each batch
@@ -214,7 +241,7 @@ def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3
     over all their counts and upserts their JSON text.
     """
     spark = records.sparkSession
-    counts = (parse_ad_clicks(records).groupBy(*AREA_KEYS)
+    counts = (stream_clicks(records, dedupe_horizon).groupBy(*AREA_KEYS)
               .agg(F.count(F.lit(1)).alias("click_count")))
     area_store = counts_store(spark, run, "area_counts", AREA_KEYS)
     rankings = KeyValueTable(spark, run.path("top_ads_json"), ["date", "area"], ["top_ads_json"],
@@ -256,7 +283,8 @@ def trend_from_buckets(buckets: DataFrame, as_of, span: str, bucket: str) -> Dat
 
 def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 seconds",
                          bucket: str = "10 seconds", clock: Callable[[], object] = _now,
-                         trigger: dict = TREND_TRIGGER) -> StreamingQuery:
+                         trigger: dict = TREND_TRIGGER,
+                         dedupe_horizon: str | None = None) -> StreamingQuery:
     """Refresh the last-minute trend every 10 seconds.
 
     Clicks are counted per event-time bucket in the state store; after each
@@ -265,7 +293,7 @@ def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 sec
     """
     spark = records.sparkSession
     bucket_ms = interval_millis(bucket)
-    counts = (parse_ad_clicks(records)
+    counts = (stream_clicks(records, dedupe_horizon)
               .groupBy(F.timestamp_millis(floor_millis(F.unix_millis("event_time"), bucket_ms))
                        .alias("bucket_start"))
               .agg(F.count(F.lit(1)).alias("click_count")))
@@ -367,10 +395,11 @@ class BlacklistLoop:
 
 def start_blacklist_loop(records: DataFrame, run: StreamRun, threshold: int = ads.DEFAULT_THRESHOLD,
                          outputs: tuple[str, ...] = (), n: int | None = 3,
-                         trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                         trigger: dict = LIVE_TRIGGER,
+                         dedupe_horizon: str | None = None) -> StreamingQuery:
     """Run :class:`BlacklistLoop` on the de-duplicated record stream."""
     loop = BlacklistLoop(records.sparkSession, run, threshold, outputs, n)
-    return _start(records.dropDuplicates(RECORD_KEY), run, "blacklist", trigger, loop,
+    return _start(dedupe_records(records, dedupe_horizon), run, "blacklist", trigger, loop,
                   mode="append")
 
 

@@ -175,3 +175,18 @@ def test_stream_counts_excluding_blacklist_stay_between_bounds(spark, odd):
               jobs.ad_click_counts_excluding_blacklist(spark, odd).collect()}
     assert all(got[k] <= every[k] for k in got)
     assert all(got.get(k, 0) >= v for k, v in strict.items())
+
+
+def test_bounded_record_dedupe_drops_copies_within_the_horizon(spark, run, source_dir):
+    # Made-up records in arrival order; the copy of offset 0 comes one batch
+    # later with the same arrival time, as a re-delivery does.
+    batches = click_records(repeat_first=True)
+    write_batches(source_dir, batches)
+    records = stream(spark, source_dir)
+    S.wait_for([S.start_ad_click_counts(records, run, REPLAY, dedupe_horizon="1 hour"),
+                S.start_blacklist_loop(records, run, threshold=3, trigger=REPLAY,
+                                       dedupe_horizon="1 hour")])
+    batch = parse_ad_clicks(records_df(spark, click_records()))
+    got = S.running_counts_result(spark, run, "ad_click_counts", S.COUNT_KEYS)
+    assert as_set(got) == as_set(ads.ad_click_counts(batch))
+    assert as_set(S.blacklist_result(spark, run)) == [(1,)]
