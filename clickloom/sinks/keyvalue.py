@@ -53,40 +53,95 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class KeyValueTable:
-    """A hash of rows keyed by ``key_cols``; each batch upserts its rows."""
+    """A hash of rows keyed by ``key_cols``; each batch upserts its rows.
+
+    With ``partition_col`` (for example the date) the files are laid out by
+    that key column, so reading the keys of a few dates prunes all other
+    folders.  Every ``snapshot_every`` batches, :meth:`snapshot` writes the
+    full current state of the dates a batch touched into that batch's
+    folder and records it in ``_snapshots``; readers of a date then skip
+    every batch folder older than its newest snapshot, so the read cost of
+    a long-running stream stays bounded by the batches since the snapshot.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key_cols: Sequence[str],
-                 value_cols: Sequence[str], partition_col: str | None = None):
+                 value_cols: Sequence[str], partition_col: str | None = None,
+                 snapshot_every: int | None = None):
         self.spark = spark
         self.path = path
         self.key_cols = list(key_cols)
         self.value_cols = list(value_cols)
-        # A key column to lay the files out by (for example the date), so
-        # that reading the keys of a few dates prunes all other folders.
         self.partition_col = partition_col
+        self.snapshot_every = snapshot_every
+
+    @property
+    def _marks_path(self) -> str:
+        # Folders starting with an underscore are not part of the dataset.
+        return f"{self.path}/_snapshots"
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Set the values of the given keys as of this batch."""
         write_batch(rows.select(*self.key_cols, *self.value_cols), self.path, batch_id,
-                     self.partition_col)
+                    self.partition_col)
+
+    def snapshot_due(self, batch_id: int) -> bool:
+        return bool(self.partition_col and self.snapshot_every
+                    and batch_id % self.snapshot_every == 0)
+
+    def snapshot(self, dates: list, batch_id: int) -> None:
+        """Write the full current state of ``dates`` as of this batch."""
+        # Built from the snapshots before this batch: a replay of this batch
+        # has already replaced its folder with the batch's own rows.
+        current = self._latest(batch_id + 1, dates, batch_id)
+        if current is None:
+            return
+        current = current.persist()
+        try:
+            self.upsert(current, batch_id)
+            write_batch(current.select(self.partition_col).distinct(), self._marks_path, batch_id)
+        finally:
+            current.unpersist()
 
     def history(self) -> DataFrame | None:
         return _read(self.spark, self.path)
 
-    def latest(self, before_batch: int | None = None, where=None) -> DataFrame | None:
+    def _snapshot_bounds(self, before_batch: int | None, dates: list | None) -> dict:
+        marks = _read(self.spark, self._marks_path) if self.partition_col else None
+        if marks is None:
+            return {}
+        if before_batch is not None:
+            marks = marks.where(F.col(BATCH) < F.lit(int(before_batch)))
+        if dates is not None:
+            marks = marks.where(F.col(self.partition_col).isin(list(dates)))
+        # One row per date with a snapshot: a handful of values.
+        newest = marks.groupBy(self.partition_col).agg(F.max(BATCH).alias("b")).collect()
+        return {row[0]: row[1] for row in newest}
+
+    def latest(self, before_batch: int | None = None, dates: list | None = None) -> DataFrame | None:
         """Current value of every key (optionally as of before a batch, and
-        only for rows meeting ``where``); None while the table is empty.
+        only for the given values of the partition column); None while the
+        table is empty.
 
         The latest write per key is found with a ``max_by`` aggregate, which
         Spark combines partially before shuffling on the key.
         """
+        return self._latest(before_batch, dates, before_batch)
+
+    def _latest(self, before_batch, dates, snapshots_before) -> DataFrame | None:
         rows = self.history()
         if rows is None:
             return None
         if before_batch is not None:
             rows = rows.where(F.col(BATCH) < F.lit(int(before_batch)))
-        if where is not None:
-            rows = rows.where(where)
+        if dates is not None:
+            rows = rows.where(F.col(self.partition_col).isin(list(dates)))
+        bounds = self._snapshot_bounds(snapshots_before, dates)
+        if bounds:
+            part = F.col(self.partition_col)
+            keep = ~part.isin(list(bounds))
+            for value, first in bounds.items():
+                keep = keep | ((part == F.lit(value)) & (F.col(BATCH) >= F.lit(int(first))))
+            rows = rows.where(keep)
         values = F.struct(*self.value_cols)
         latest = (rows.groupBy(*self.key_cols)
                   .agg(F.max_by(values, F.col(BATCH)).alias("_v")))

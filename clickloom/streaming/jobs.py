@@ -133,8 +133,21 @@ def _typed_counts(df: DataFrame | None, keys) -> DataFrame | None:
                        for c in [*keys, "click_count"]])
 
 
+# Every this many micro-batches, a store rewrites the full state of the
+# dates a batch touched, so readers never go back further than that.
+SNAPSHOT_EVERY = 100
+
+
 def counts_store(spark: SparkSession, run: StreamRun, name: str, keys) -> KeyValueTable:
-    return KeyValueTable(spark, run.path(name), keys, ["click_count"], partition_col="date")
+    return KeyValueTable(spark, run.path(name), keys, ["click_count"], partition_col="date",
+                         snapshot_every=SNAPSHOT_EVERY)
+
+
+def _snapshot_if_due(store: KeyValueTable, batch: DataFrame, batch_id: int) -> None:
+    if store.snapshot_due(batch_id):
+        # The dates one micro-batch touched: a handful of values.
+        dates = [r[0] for r in batch.select(store.partition_col).distinct().collect()]
+        store.snapshot(dates, batch_id)
 
 
 def start_running_counts(clicks: DataFrame, run: StreamRun, keys, name: str,
@@ -145,6 +158,7 @@ def start_running_counts(clicks: DataFrame, run: StreamRun, keys, name: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
+        _snapshot_if_due(store, batch, batch_id)
 
     return _start(counts, run, name, trigger, sink)
 
@@ -192,6 +206,7 @@ def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
+        _snapshot_if_due(store, batch, batch_id)
 
     return _start(counts, run, "ad_click_counts_watermarked", trigger, sink)
 
@@ -226,7 +241,7 @@ def city_ad_traffic_result(spark: SparkSession, run: StreamRun) -> DataFrame:
 def _rerank_touched(area_store: KeyValueTable, touched: DataFrame, n: int | None) -> DataFrame:
     """Rank ads of the touched (date, area) groups over all their counts."""
     dates = [r["date"] for r in touched.select("date").distinct().collect()]
-    current = _typed_counts(area_store.latest(where=F.col("date").isin(dates)), AREA_KEYS)
+    current = _typed_counts(area_store.latest(dates=dates), AREA_KEYS)
     current = current.join(touched, ["date", "area"], "left_semi")
     return ads.ranking_json(ads.rank_ads(current, n))
 
@@ -245,7 +260,7 @@ def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3
               .agg(F.count(F.lit(1)).alias("click_count")))
     area_store = counts_store(spark, run, "area_counts", AREA_KEYS)
     rankings = KeyValueTable(spark, run.path("top_ads_json"), ["date", "area"], ["top_ads_json"],
-                             partition_col="date")
+                             partition_col="date", snapshot_every=SNAPSHOT_EVERY)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -253,6 +268,8 @@ def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3
             area_store.upsert(batch, batch_id)
             touched = batch.select("date", "area").distinct()
             rankings.upsert(_rerank_touched(area_store, touched, n), batch_id)
+            _snapshot_if_due(area_store, batch, batch_id)
+            _snapshot_if_due(rankings, batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -319,7 +336,7 @@ def _accumulate(store: KeyValueTable, delta: DataFrame, keys, batch_id: int,
                 dates: list) -> DataFrame:
     """Add a batch's counts to the running totals of a store and return the
     new totals of the keys the batch touched."""
-    before = store.latest(before_batch=batch_id, where=F.col("date").isin(dates))
+    before = store.latest(before_batch=batch_id, dates=dates)
     if before is None:
         totals = delta
     else:
@@ -328,6 +345,8 @@ def _accumulate(store: KeyValueTable, delta: DataFrame, keys, batch_id: int,
                   .select(*keys, (F.col("click_count") + F.coalesce("_before", F.lit(0)))
                           .alias("click_count")))
     store.upsert(totals, batch_id)
+    if store.snapshot_due(batch_id):
+        store.snapshot(dates, batch_id)
     return totals
 
 

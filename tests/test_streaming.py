@@ -190,3 +190,25 @@ def test_bounded_record_dedupe_drops_copies_within_the_horizon(spark, run, sourc
     got = S.running_counts_result(spark, run, "ad_click_counts", S.COUNT_KEYS)
     assert as_set(got) == as_set(ads.ad_click_counts(batch))
     assert as_set(S.blacklist_result(spark, run)) == [(1,)]
+
+
+def test_snapshots_keep_results_and_replays_exact(spark, run, source_dir, monkeypatch):
+    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 1)
+    batches = click_records()
+    loop = S.BlacklistLoop(spark, run, threshold=3, outputs=("counts", "top_ads"))
+    frames = [records_df(spark, [b]) for b in batches]
+    for i, frame in enumerate(frames):
+        loop(frame, i)
+    loop(frames[2], 2)
+    counts = S._typed_counts(S.counts_store(spark, run, "user_daily_clicks", S.USER_KEYS)
+                             .latest(), S.USER_KEYS)
+    assert as_set(counts) == [(D23, 1, 1, 4), (D23, 2, 2, 2), (D23, 4, 3, 1), (D24, 2, 2, 1)]
+    store = S.counts_store(spark, run, "user_daily_clicks", S.USER_KEYS)
+    # As of before batch 2, the snapshot written by batch 2 is not used.
+    before = S._typed_counts(store.latest(before_batch=2, dates=[D23]), S.USER_KEYS)
+    assert as_set(before) == [(D23, 1, 1, 4), (D23, 2, 2, 2)]
+    write_batches(source_dir, click_records(repeat_first=True))
+    other = S.StreamRun(run.path("top"))
+    S.wait_for([S.start_top_ads_per_area(stream(spark, source_dir), other, 3, REPLAY)])
+    batch = parse_ad_clicks(records_df(spark, click_records()))
+    assert as_set(S.top_ads_json_result(spark, other)) == as_set(ads.top_ads_json(batch, 3))
