@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.conditions import TaskConditions, filter_actions
-from clickloom.plans import categories, pages
+from clickloom.plans import categories, pages, products, sessions
 from clickloom.session import cut_lineage
 from clickloom.sinks.jdbc import append_jdbc, stamp_task_id
+from clickloom.sinks.tables import overwrite_partitioned_table
 from clickloom.sources.tables import read_catalog_table
 
 
@@ -108,3 +109,33 @@ def run_page_dwell_time(spark: SparkSession, task_json: str, table: str = "user_
         _print_lines(result.orderBy("page_id").select(
             F.format_string("%d=%d", "page_id", "avg_dwell_ms")), out)
     return result
+
+
+def run_sample_sessions(spark: SparkSession, task_json: str, n: int, seed: int,
+                        result_table: str, table: str = "user_visit_action",
+                        database: str | None = None, users_table: str | None = "user_info",
+                        path: str | None = None) -> DataFrame:
+    """Draw the task's stratified session sample and replace ``result_table``
+    with it (stored partitioned by stratum date); returns the stored rows."""
+    task = TaskConditions.from_json(task_json)
+    sample = sessions.sample_sessions(_task_actions(spark, task, table, database, users_table),
+                                      n, seed)
+    return overwrite_partitioned_table(sample, result_table, "stratum_date", path)
+
+
+def run_top_products(spark: SparkSession, task_json: str, table: str = "user_visit_action",
+                     cities_table: str = "city_info", products_table: str = "product_info",
+                     database: str | None = None, users_table: str | None = "user_info",
+                     n: int | None = 3, target: JdbcTarget | None = None,
+                     task_id: str | None = None) -> DataFrame:
+    """Top products per day and area of a task, stamped with the run's task
+    id; appended to ``target`` when one is given."""
+    task = TaskConditions.from_json(task_json)
+    ranked = products.top_products_per_area(
+        _task_actions(spark, task, table, database, users_table),
+        read_catalog_table(spark, cities_table, database),
+        read_catalog_table(spark, products_table, database), n)
+    rows = stamp_task_id(ranked, task_id or uuid.uuid4().hex)
+    if target is not None:
+        target.append(rows)
+    return rows

@@ -218,3 +218,42 @@ def test_counts_go_to_a_hash_client(spark, tmp_path):
             written[(key, field)] = value
     assert written[("date:area:city:ads", "2019-06-23_north_bj_1")] == "3"
     assert len(written) == counts.count()
+
+
+def test_sample_and_product_task_runs(spark, tmp_path):
+    from clickloom import tasks
+    actions_df(spark).write.mode("overwrite").saveAsTable("task_actions_2")
+    spark.createDataFrame([(1, "bj", "north")], "city_id long, city_name string, area string") \
+        .write.mode("overwrite").saveAsTable("task_cities")
+    spark.createDataFrame([(11, "kettle", "self-operated")],
+                          "product_id long, product_name string, extend_info string") \
+        .write.mode("overwrite").saveAsTable("task_products")
+    task = '{"startDate": "2019-06-01", "endDate": "2019-06-30"}'
+    stored = tasks.run_sample_sessions(spark, task, 3, 1, "task_sample", table="task_actions_2",
+                                       path=str(tmp_path / "sample"))
+    # Three sessions in three (day, hour) strata: each stratum keeps its one session.
+    assert sorted(r["session_id"] for r in stored.collect()) == ["s-1", "s-2", "s-3"]
+    top = tasks.run_top_products(spark, task, table="task_actions_2", cities_table="task_cities",
+                                 products_table="task_products", task_id="t")
+    got = {(r["product_id"], r["click_count"], r["product_name"]) for r in top.collect()
+           if r["date"] == dt.date(2019, 6, 1)}
+    assert got == {(11, 1, "kettle"), (12, 1, None)}
+
+
+def test_task_conditions_read_lists_and_empty_values():
+    task = TaskConditions.from_json('{"startDate": "", "endDate": null, "professionals": "a, b",'
+                                    ' "city": [], "categoryIds": "1,2,", "targetPageFlow": "3,4"}')
+    assert task.start_date is None and task.end_date is None
+    assert task.professionals == ("a", " b") and task.city_ids is None
+    assert task.category_ids == (1, 2) and task.target_page_flow == (3, 4)
+    assert not task.has_user_conditions or task.professionals
+    assert TaskConditions.from_json("{}").target_page_flow == (1, 2, 3, 4, 5, 6, 7)
+
+
+def test_time_parameters():
+    from clickloom.functions.columns import epoch_millis, interval_millis
+    assert interval_millis("60 seconds") == 60_000 and interval_millis("1 hour") == 3_600_000
+    assert interval_millis("10 minutes") == 600_000 and interval_millis(2) == 2000
+    assert epoch_millis("2019-06-23 04:00:00") == 1561262400000
+    assert epoch_millis("2019-06-23T06:00:00+02:00") == 1561262400000
+    assert epoch_millis(dt.datetime(2019, 6, 23, 4)) == 1561262400000
