@@ -36,10 +36,6 @@ def in_date_range(actions: DataFrame, start_date=None, end_date=None) -> DataFra
     return actions
 
 
-def is_click(actions_click_category: Column) -> Column:
-    return present_id(actions_click_category).isNotNull()
-
-
 def action_kind(click_category: Column, order_categories: Column,
                 pay_categories: Column, keyword: Column) -> Column:
     """'click', 'order', 'pay' or 'search', tested in that order; else null."""

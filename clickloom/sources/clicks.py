@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from clickloom.functions.columns import integer_or_null, utc_date_of_millis
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
-CLICK_FIELDS = ["event_ms", "area", "city", "user_id", "ad_id"]
 
 
 # A valid line: an integer, two fields without spaces, two integers, then
@@ -92,11 +91,6 @@ def ad_click_rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:
     return rejects
 
 
-def click_millis(clicks: DataFrame) -> DataFrame:
-    """Clicks with their event time as epoch milliseconds (``event_ms``)."""
-    return clicks.withColumn("event_ms", F.unix_millis("event_time"))
-
-
 def encode_ad_clicks(clicks: DataFrame) -> DataFrame:
     """Valid clicks back in the wire format, one line per record.
 
@@ -112,9 +106,6 @@ def encode_ad_clicks(clicks: DataFrame) -> DataFrame:
     return clicks.select("kafka_partition", "kafka_offset", line.alias("line"))
 
 
-REJECT_KINDS = ("empty", "short", "bad_time", "bad_user", "bad_ad")
-
-
 def ad_click_rejects_by_kind(records: DataFrame) -> DataFrame:
     """Rejected records per arrival day (UTC) and kind, for monitoring.
 
