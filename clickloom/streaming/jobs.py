@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickloom.functions.columns import epoch_millis, floor_millis, interval_millis, utc_date
+from clickloom.functions.columns import (epoch_millis, floor_millis, interval_millis, utc_date,
+                                         utc_date_of_millis)
 from clickloom.plans import ads
 from clickloom.session import run_folder
 from clickloom.sinks.keyvalue import KeyValueTable, MemberSet, write_batch
@@ -298,6 +299,21 @@ def trend_from_buckets(buckets: DataFrame, as_of, span: str, bucket: str) -> Dat
             .orderBy("bucket_start"))
 
 
+def _trend_store(spark: SparkSession, run: StreamRun) -> KeyValueTable:
+    # Laid out by the UTC day of the bucket, so a refresh reads only the
+    # day(s) its span covers.
+    return KeyValueTable(spark, run.path("trend_buckets"), ["day", "bucket_start"],
+                         ["click_count"], partition_col="day", snapshot_every=SNAPSHOT_EVERY)
+
+
+def _span_days(as_of, span: str) -> list[dt.date]:
+    end = epoch_millis(as_of)
+    first = (end - interval_millis(span)) // 86_400_000
+    last = (end - 1) // 86_400_000
+    epoch = dt.date(1970, 1, 1)
+    return [epoch + dt.timedelta(days=d) for d in range(first, last + 1)]
+
+
 def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 seconds",
                          bucket: str = "10 seconds", clock: Callable[[], object] = _now,
                          trigger: dict = TREND_TRIGGER,
@@ -310,24 +326,32 @@ def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 sec
     """
     spark = records.sparkSession
     bucket_ms = interval_millis(bucket)
+    start_ms = floor_millis(F.unix_millis("event_time"), bucket_ms)
     counts = (stream_clicks(records, dedupe_horizon)
-              .groupBy(F.timestamp_millis(floor_millis(F.unix_millis("event_time"), bucket_ms))
-                       .alias("bucket_start"))
+              .groupBy(utc_date_of_millis(start_ms).alias("day"),
+                       F.timestamp_millis(start_ms).alias("bucket_start"))
               .agg(F.count(F.lit(1)).alias("click_count")))
-    store = KeyValueTable(spark, run.path("trend_buckets"), ["bucket_start"], ["click_count"])
+    store = _trend_store(spark, run)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
-        refresh = trend_from_buckets(store.latest(), clock(), span, bucket)
-        write_batch(refresh, run.path("trend_refreshes"), batch_id)
+        _snapshot_if_due(store, batch, batch_id)
+        as_of = clock()
+        buckets = store.latest(dates=_span_days(as_of, span))
+        if buckets is not None:
+            write_batch(trend_from_buckets(buckets, as_of, span, bucket),
+                        run.path("trend_refreshes"), batch_id)
 
     return _start(counts, run, "ad_click_trend", trigger, sink)
 
 
 def ad_click_trend_result(spark: SparkSession, run: StreamRun, as_of, span: str = "60 seconds",
                           bucket: str = "10 seconds") -> DataFrame:
-    store = KeyValueTable(spark, run.path("trend_buckets"), ["bucket_start"], ["click_count"])
-    return trend_from_buckets(store.latest(), as_of, span, bucket)
+    buckets = _trend_store(spark, run).latest(dates=_span_days(as_of, span))
+    if buckets is None:
+        return spark.range(0).select(F.lit(None).cast("timestamp").alias("bucket_start"),
+                                     F.lit(None).cast("bigint").alias("click_count"))
+    return trend_from_buckets(buckets, as_of, span, bucket)
 
 
 # ---- blacklist feedback loop ----------------------------------------------------
