@@ -85,7 +85,8 @@ class KeyValueTable:
                     self.partition_col)
 
     def snapshot_due(self, batch_id: int) -> bool:
-        return bool(self.partition_col and self.snapshot_every
+        # Never on the first batch: there is no history to skip yet.
+        return bool(self.partition_col and self.snapshot_every and batch_id > 0
                     and batch_id % self.snapshot_every == 0)
 
     def snapshot(self, dates: list, batch_id: int) -> None:
