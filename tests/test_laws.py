@@ -143,3 +143,18 @@ def test_sampling_falls_back_when_a_stratum_comes_up_short(spark):
     df = spark.createDataFrame(rows, RAW_ACTION)
     assert sessions.sample_sessions(df, 400, 5).count() == 400
     assert sessions.sample_sessions(df, 399, 5).count() == 399
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    def run():
+        return [sorted(map(repr, job(spark, sf0001).collect())) for job in
+                (jobs.normalize_actions, jobs.session_summary, jobs.ad_click_trend_history,
+                 jobs.sample_sessions, jobs.top_categories_per_day)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        elsewhere = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert elsewhere == utc
