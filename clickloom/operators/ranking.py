@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.session import cut_lineage
+
 
 def top_n_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                     n: int | None, rank_col: str = "rank") -> DataFrame:
@@ -47,7 +49,8 @@ def rank_all(df: DataFrame, order_cols: Sequence[Column], rank_col: str = "rank"
     """Every row numbered from 1 in a global order, computed in parallel.
 
     The order must be total (end it with a key) for the numbering to be
-    deterministic.
+    deterministic.  The numbered rows are checkpointed when this function
+    is called (one Spark job).
     """
     part = "_rank_part"
     pos = "_rank_pos"
@@ -58,6 +61,10 @@ def rank_all(df: DataFrame, order_cols: Sequence[Column], rank_col: str = "rank"
     # monotonically_increasing_id puts the partition index in the upper bits
     # and the row index (in sorted order) in the lower 33 bits.
     spread = spread.withColumn(pos, F.col(pos) - F.shiftleft(F.col(part).cast("long"), 33))
+    # Both branches below must see the same partitions: adaptive execution
+    # could coalesce the range shuffle differently for each reader, so the
+    # numbered rows are written once and read back.
+    spread = cut_lineage(spread)
     sizes = spread.groupBy(part).agg(F.count(F.lit(1)).alias("_rank_n"))
     offsets = sizes.select(
         part,

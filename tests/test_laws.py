@@ -158,3 +158,18 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert elsewhere == utc
+
+
+def test_rank_all_with_many_small_partitions(spark):
+    # Many shuffle partitions with little data invite adaptive coalescing.
+    rows = [(i, i % 13) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, a long").repartition(50)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "64")
+        ranked = rank_all(df, [F.col("a").asc(), F.col("id").desc()])
+        got = sorted((r["rank"], r["id"]) for r in ranked.collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    want = [(i + 1, row[0]) for i, row in enumerate(sorted(rows, key=lambda r: (r[1], -r[0])))]
+    assert got == want
