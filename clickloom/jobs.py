@@ -147,6 +147,14 @@ def category_funnel(spark, folder):
     return categories.category_funnel(_actions(spark, folder))
 
 
+def category_funnel_per_day(spark, folder):
+    return categories.category_funnel_per_day(_actions(spark, folder))
+
+
+def area_category_share(spark, folder):
+    return products.area_category_share(_actions(spark, folder), read_table(spark, folder, CITIES))
+
+
 def user_segment_clicks(spark, folder):
     return segments.user_segment_clicks(_actions(spark, folder), read_table(spark, folder, USERS))
 

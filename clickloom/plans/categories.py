@@ -108,7 +108,7 @@ def top_sessions_per_category_per_day(actions: DataFrame, n_categories: int | No
     return ranked.select("date", "category_id", "session_id", "click_count", "rank")
 
 
-def category_funnel(actions: DataFrame) -> DataFrame:
+def category_funnel(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per category, how many sessions click it, order it and pay for it.
 
     A session counts once per stage however many rows it has there.  Rows
@@ -118,18 +118,25 @@ def category_funnel(actions: DataFrame) -> DataFrame:
     it.  The (category, session) flags are a partial aggregate, so a
     crawler's session is combined in the map tasks.
     """
-    flags = (category_events(actions, ("session_id",))
-             .groupBy("category_id", "session_id")
+    flags = (category_events(actions, (*keys, "session_id"))
+             .groupBy(*keys, "category_id", "session_id")
              .agg(F.max(F.col("kind") == CLICK).alias("c"),
                   F.max(F.col("kind") == ORDER).alias("o"),
                   F.max(F.col("kind") == PAY).alias("p")))
-    stages = flags.groupBy("category_id").agg(
+    stages = flags.groupBy(*keys, "category_id").agg(
         F.count_if("c").alias("click_sessions"),
         F.count_if("o").alias("order_sessions"),
         F.count_if("p").alias("pay_sessions"),
         F.count_if(F.col("c") & F.col("o")).alias("_co"),
         F.count_if(F.col("o") & F.col("p")).alias("_op"))
     return stages.select(
-        "category_id", "click_sessions", "order_sessions", "pay_sessions",
+        *keys, "category_id", "click_sessions", "order_sessions", "pay_sessions",
         F.try_divide(F.col("_co"), F.col("click_sessions")).alias("click_to_order_rate"),
         F.try_divide(F.col("_op"), F.col("order_sessions")).alias("order_to_pay_rate"))
+
+
+def category_funnel_per_day(actions: DataFrame) -> DataFrame:
+    """The category funnel for each logged day (the date column); a session
+    seen on several days counts on each of them."""
+    funnel = category_funnel(actions, ("date",))
+    return funnel.withColumn("date", text_date("date"))

@@ -89,14 +89,16 @@ FROM sc QUALIFY rank <= {n_sessions}
 """
 
 
-def category_funnel_sql(source: str) -> str:
-    return "WITH " + _counts(source, "session_id") + """,
+def category_funnel_sql(source: str, per_day: bool = False) -> str:
+    k = "date, " if per_day else ""
+    day = "CAST(date AS DATE) AS date, " if per_day else ""
+    return "WITH " + _counts(source, k + "session_id") + f""",
 f AS (
-  SELECT category_id, session_id, bool_or(kind = 0) AS c, bool_or(kind = 1) AS o,
+  SELECT {k}category_id, session_id, bool_or(kind = 0) AS c, bool_or(kind = 1) AS o,
          bool_or(kind = 2) AS p
   FROM e GROUP BY ALL
 )
-SELECT category_id,
+SELECT {day}category_id,
        count(*) FILTER (WHERE c) AS click_sessions,
        count(*) FILTER (WHERE o) AS order_sessions,
        count(*) FILTER (WHERE p) AS pay_sessions,
@@ -106,12 +108,13 @@ SELECT category_id,
        CASE WHEN count(*) FILTER (WHERE o) > 0 THEN
          CAST(count(*) FILTER (WHERE o AND p) AS DOUBLE) / count(*) FILTER (WHERE o) END
          AS order_to_pay_rate
-FROM f GROUP BY category_id
+FROM f GROUP BY {k}category_id
 """
 
 
 TOP_CATEGORIES_SQL = top_categories_sql(WHOLE_TABLE)
 CATEGORY_FUNNEL_SQL = category_funnel_sql(WHOLE_TABLE)
+CATEGORY_FUNNEL_PER_DAY_SQL = category_funnel_sql(WHOLE_TABLE, per_day=True)
 TOP_CATEGORIES_PER_DAY_SQL = top_categories_per_day_sql(WHOLE_TABLE)
 TOP_SESSIONS_PER_CATEGORY_SQL = top_sessions_per_category_sql(WHOLE_TABLE)
 TOP_SESSIONS_PER_CATEGORY_PER_DAY_SQL = top_sessions_per_category_per_day_sql(WHOLE_TABLE)

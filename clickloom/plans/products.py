@@ -1,8 +1,9 @@
-"""Top products by clicks for each day and sales area."""
+"""Regional views of the clicks: top products per day and area, and each
+area's share of the clicks on a category."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.columns import present_id, text_date
@@ -35,3 +36,23 @@ def top_products_per_area(actions: DataFrame, cities: DataFrame, products: DataF
     return (ranked.join(names, "product_id", "left")
             .select(text_date("date").alias("date"), "area", "product_id", "click_count",
                     "rank", "product_name", "extend_info"))
+
+
+def area_category_share(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each sales area's clicks per category and its share of the category.
+
+    ``click_share`` is the area's clicks on the category over the clicks on
+    the category in all known areas.  Clicks are counted per (city,
+    category) before the join with the city table; rows of unknown cities
+    are dropped and a null area is a group of its own.  The per-category
+    totals come from a window over at most (areas x categories) rows.
+    """
+    click = present_id("click_category_id")
+    per_city = (actions.where(click.isNotNull())
+                .groupBy("city_id", F.col("click_category_id").alias("category_id"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    per_area = (per_city.join(cities.select("city_id", "area"), "city_id")
+                .groupBy("area", "category_id").agg(F.sum("n").alias("click_count")))
+    total = F.sum("click_count").over(Window.partitionBy("category_id"))
+    return per_area.select("area", "category_id", "click_count",
+                           (F.col("click_count") / total).alias("click_share"))

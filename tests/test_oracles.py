@@ -13,6 +13,9 @@ from compare import assert_same, duck
 
 CASES = {
     "category_funnel": (jobs.category_funnel, categories_sql.CATEGORY_FUNNEL_SQL),
+    "category_funnel_per_day": (jobs.category_funnel_per_day,
+                                categories_sql.CATEGORY_FUNNEL_PER_DAY_SQL),
+    "area_category_share": (jobs.area_category_share, products_sql.AREA_CATEGORY_SHARE_SQL),
     "user_segment_clicks": (jobs.user_segment_clicks, segments_sql.USER_SEGMENT_CLICKS_SQL),
     "ad_click_rejects_by_kind": (jobs.ad_click_rejects_by_kind,
                                  clicks_sql.AD_CLICK_REJECTS_BY_KIND_SQL),
