@@ -317,12 +317,15 @@ def _span_days(as_of, span: str) -> list[dt.date]:
 def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 seconds",
                          bucket: str = "10 seconds", clock: Callable[[], object] = _now,
                          trigger: dict = TREND_TRIGGER,
-                         dedupe_horizon: str | None = None) -> StreamingQuery:
+                         dedupe_horizon: str | None = None,
+                         out: Callable[[str], None] | None = None) -> StreamingQuery:
     """Refresh the last-minute trend every 10 seconds.
 
     Clicks are counted per event-time bucket in the state store; after each
     micro-batch the buckets of ``[clock() - span, clock())`` are written,
-    sorted by bucket start, as that refresh's output.
+    sorted by bucket start, as that refresh's output.  With ``out`` each
+    refresh is also printed as ``(<bucket start>,<count>)`` lines (at most
+    span / bucket of them).
     """
     spark = records.sparkSession
     bucket_ms = interval_millis(bucket)
@@ -339,12 +342,23 @@ def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 sec
         as_of = clock()
         buckets = store.latest(dates=_span_days(as_of, span))
         if buckets is not None:
-            write_batch(trend_from_buckets(buckets, as_of, span, bucket),
-                        run.path("trend_refreshes"), batch_id)
+            refresh = trend_from_buckets(buckets, as_of, span, bucket)
+            write_batch(refresh, run.path("trend_refreshes"), batch_id)
+            if out is not None:
+                for row in run_refresh_lines(refresh):
+                    out(row)
 
     return _start(counts, run, "ad_click_trend", trigger, sink)
 
 
+def run_refresh_lines(refresh: DataFrame) -> list[str]:
+    """A refresh as ``(<bucket start in UTC>,<count>)`` text lines, in bucket
+    order; a refresh holds at most span / bucket rows."""
+    rows = refresh.select(F.unix_millis("bucket_start").alias("ms"), "click_count").collect()
+    return [f"({dt.datetime.fromtimestamp(r['ms'] / 1000, dt.timezone.utc):%Y-%m-%d %H:%M:%S},"
+            f"{r['click_count']})" for r in rows]
+
+
 def ad_click_trend_result(spark: SparkSession, run: StreamRun, as_of, span: str = "60 seconds",
                           bucket: str = "10 seconds") -> DataFrame:
     buckets = _trend_store(spark, run).latest(dates=_span_days(as_of, span))

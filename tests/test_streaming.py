@@ -118,8 +118,10 @@ def test_top_ads_and_trend_streams(spark, run, source_dir):
     write_batches(source_dir, click_records(repeat_first=True))
     records = stream(spark, source_dir)
     as_of = "2019-06-23 04:01:10"
+    printed = []
     S.wait_for([S.start_top_ads_per_area(records, run, 3, REPLAY),
-                S.start_ad_click_trend(records, run, clock=lambda: as_of, trigger=REPLAY),
+                S.start_ad_click_trend(records, run, clock=lambda: as_of, trigger=REPLAY,
+                                       out=printed.append),
                 S.start_city_ad_traffic(records, run, trigger=REPLAY)])
     batch = parse_ad_clicks(records_df(spark, click_records()))
     assert as_set(S.top_ads_json_result(spark, run)) == as_set(ads.top_ads_json(batch, 3))
@@ -132,6 +134,8 @@ def test_top_ads_and_trend_streams(spark, run, source_dir):
     assert sorted(r["batch_id"] for r in refreshes.select("batch_id").distinct().collect()) == [1, 2]
     last = refreshes.where("batch_id = 2").drop("batch_id")
     assert as_set(last) == as_set(ads.ad_click_trend(batch, as_of))
+    assert printed[-3:] == ["(2019-06-23 04:00:10,3)", "(2019-06-23 04:00:20,1)",
+                            "(2019-06-23 04:01:00,1)"]
 
 
 def test_watermarked_counts_drop_late_clicks(spark, run, source_dir):
