@@ -71,6 +71,8 @@ def _clicks(spark: SparkSession, folder: str) -> DataFrame:
 # ---- action table -----------------------------------------------------------
 
 def normalize_actions(spark, folder):
+    """Typed actions: real dates and UTC times, null for -1 click ids, id lists as arrays, and
+    the action kind."""
     return action_source.normalize_actions(_actions(spark, folder))
 
 
@@ -90,180 +92,225 @@ def action_table_overwrite(spark, folder):
 
 
 def unreadable_actions(spark, folder):
+    """Raw action rows whose date or action time is missing or unreadable."""
     return action_source.unreadable_actions(_actions(spark, folder))
 
 
 def top_categories(spark, folder):
+    """Top 10 categories by clicks, then orders, then payments, over the whole log."""
     return categories.top_categories(_actions(spark, folder), 10)
 
 
 def top_categories_per_day(spark, folder):
+    """Top 10 categories of each logged day."""
     return categories.top_categories_per_day(_actions(spark, folder), 10)
 
 
 def top_sessions_per_category(spark, folder):
+    """For each of the top 10 categories, its 10 sessions with the most clicks on it."""
     return categories.top_sessions_per_category(_actions(spark, folder), 10, 10)
 
 
 def top_sessions_per_category_per_day(spark, folder):
+    """For each day, the top 10 sessions of each of that day's top 10 categories."""
     return categories.top_sessions_per_category_per_day(_actions(spark, folder), 10, 10)
 
 
 def page_conversion(spark, folder):
+    """Single-hop conversion rate of each step of the page flow 1 to 7."""
     return pages.page_conversion(_actions(spark, folder))
 
 
 def page_transition_matrix(spark, folder):
+    """Jump count and conversion rate of every page pair that follows each other in sessions."""
     return pages.page_transition_matrix(_actions(spark, folder))
 
 
 def page_dwell_time(spark, folder):
+    """Average milliseconds on each page before the session's next action."""
     return pages.page_dwell_time(_actions(spark, folder))
 
 
 def session_summary(spark, folder):
+    """One row per session: user, steps, first and last time, duration, keywords, clicked
+    categories."""
     return sessions.session_summary(_actions(spark, folder))
 
 
 def session_step_distribution(spark, folder):
+    """Share of sessions per step-count bucket (1-3, 4-6, 7-9, 10-30, 31-60, 61+)."""
     return sessions.session_step_distribution(_actions(spark, folder))
 
 
 def session_duration_distribution(spark, folder):
+    """Share of sessions per duration bucket (0, 10, 30, 60, 180, 600, 1800 s edges)."""
     return sessions.session_duration_distribution(_actions(spark, folder))
 
 
 def sample_sessions(spark, folder):
+    """A seeded sample of about 1000 sessions, in proportion to each (day, hour)."""
     return sessions.sample_sessions(_actions(spark, folder), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def top_products_per_area(spark, folder):
+    """Top 3 clicked products of each day and area, with product name and brand flag."""
     return products.top_products_per_area(_actions(spark, folder),
                                           read_table(spark, folder, CITIES),
                                           read_table(spark, folder, PRODUCTS), 3)
 
 
 def category_funnel(spark, folder):
+    """Per category, the sessions that click, order and pay for it, and the shares between
+    stages."""
     return categories.category_funnel(_actions(spark, folder))
 
 
 def category_funnel_per_day(spark, folder):
+    """The category funnel of each logged day."""
     return categories.category_funnel_per_day(_actions(spark, folder))
 
 
 def area_category_share(spark, folder):
+    """Each area's clicks on each category and its share of the category's clicks."""
     return products.area_category_share(_actions(spark, folder), read_table(spark, folder, CITIES))
 
 
 def user_segment_clicks(spark, folder):
+    """Clicks per category by age band, gender and occupation."""
     return segments.user_segment_clicks(_actions(spark, folder), read_table(spark, folder, USERS))
 
 
 # ---- action table under the sample task -------------------------------------
 
 def filter_actions_by_conditions(spark, folder):
+    """The action rows that meet the sample task's conditions."""
     return filter_actions(_actions(spark, folder), read_table(spark, folder, USERS), SAMPLE_TASK)
 
 
 def top_categories_filtered(spark, folder):
+    """Top 10 categories among the actions that meet the sample task."""
     return categories.top_categories(_task_actions(spark, folder), 10)
 
 
 def top_categories_per_day_filtered(spark, folder):
+    """Top 10 categories of each day among the actions that meet the sample task."""
     return categories.top_categories_per_day(_task_actions(spark, folder), 10)
 
 
 def top_sessions_per_category_filtered(spark, folder):
+    """Top sessions of the top categories among the actions that meet the sample task."""
     return categories.top_sessions_per_category(_task_actions(spark, folder), 10, 10)
 
 
 def page_conversion_filtered(spark, folder):
+    """Page-flow conversion among the actions that meet the sample task."""
     return pages.page_conversion(_task_actions(spark, folder), SAMPLE_TASK.target_page_flow)
 
 
 def page_dwell_time_filtered(spark, folder):
+    """Average dwell per page among the actions that meet the sample task."""
     return pages.page_dwell_time(_task_actions(spark, folder))
 
 
 def session_step_distribution_filtered(spark, folder):
+    """Step-count distribution of sessions among the actions that meet the sample task."""
     return sessions.session_step_distribution(_task_actions(spark, folder))
 
 
 def session_duration_distribution_filtered(spark, folder):
+    """Duration distribution of sessions among the actions that meet the sample task."""
     return sessions.session_duration_distribution(_task_actions(spark, folder))
 
 
 def sample_sessions_filtered(spark, folder):
+    """A seeded stratified session sample among the actions that meet the sample task."""
     return sessions.sample_sessions(_task_actions(spark, folder), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 # ---- ad-click log -------------------------------------------------------------
 
 def parse_ad_clicks(spark, folder):
+    """Valid clicks of the click log, one per record, with event time and UTC date."""
     return _clicks(spark, folder)
 
 
 def ad_click_rejects(spark, folder):
+    """Click-log records whose line does not fit the wire format."""
     return click_source.ad_click_rejects(read_table(spark, folder, CLICK_LOG))
 
 
 def ad_click_rejects_by_kind(spark, folder):
+    """Rejected click-log records per arrival day and kind of fault."""
     return click_source.ad_click_rejects_by_kind(read_table(spark, folder, CLICK_LOG))
 
 
 def encode_ad_clicks(spark, folder):
+    """Valid clicks written back as wire-format lines."""
     return click_source.encode_ad_clicks(_clicks(spark, folder))
 
 
 def ad_user_daily_clicks(spark, folder):
+    """Clicks per day, ad and user: the counts behind the blacklist."""
     return ads.ad_user_daily_clicks(_clicks(spark, folder))
 
 
 def ad_blacklist(spark, folder):
+    """Users with at least 100 clicks on one ad on one day."""
     return ads.ad_blacklist(_clicks(spark, folder), ads.DEFAULT_THRESHOLD)
 
 
 def drop_blacklisted(spark, folder):
+    """Valid clicks of users who are not on the blacklist."""
     clicks = _clicks(spark, folder)
     return ads.drop_blacklisted(clicks, ads.ad_blacklist(clicks, ads.DEFAULT_THRESHOLD))
 
 
 def ad_click_counts(spark, folder):
+    """Clicks per day, area, city and ad."""
     return ads.ad_click_counts(_clicks(spark, folder))
 
 
 def ad_click_counts_by_area(spark, folder):
+    """Clicks per day, area and ad, cities summed."""
     return ads.ad_click_counts_by_area(_clicks(spark, folder))
 
 
 def ad_click_counts_excluding_blacklist(spark, folder):
+    """Clicks per day, area, city and ad without any click of blacklisted users."""
     return ads.ad_click_counts(drop_blacklisted(spark, folder))
 
 
 def top_ads_per_area(spark, folder):
+    """Top 3 ads of each day and area, as ranked rows."""
     return ads.top_ads_per_area(_clicks(spark, folder), 3)
 
 
 def top_ads_per_area_excluding_blacklist(spark, folder):
+    """Top 3 ads of each day and area once blacklisted users' clicks are removed."""
     return ads.top_ads_per_area(drop_blacklisted(spark, folder), 3)
 
 
 def top_ads_json(spark, folder):
+    """Top 3 ads of each day and area as JSON ranking text."""
     return ads.top_ads_json(_clicks(spark, folder), 3)
 
 
 def ad_click_trend(spark, folder):
+    """Clicks per 10-minute bucket in the six hours before the trend moment, by event time."""
     return ads.ad_click_trend(_clicks(spark, folder), TREND_AS_OF, TREND_SPAN, TREND_BUCKET)
 
 
 def ad_click_trend_by_arrival(spark, folder):
+    """The same trend with clicks chosen by arrival time and bucketed by event time."""
     return ads.ad_click_trend_by_arrival(_clicks(spark, folder), TREND_AS_OF, TREND_SPAN,
                                          TREND_BUCKET)
 
 
 def ad_click_trend_history(spark, folder):
+    """Every refresh of the last-minute trend (10-second buckets) over the whole log."""
     return ads.ad_click_trend_history(_clicks(spark, folder), "60 seconds", "10 seconds")
 
 
 def city_ad_traffic(spark, folder):
+    """Clicks per city and ad in 60-second windows sliding by 10 seconds."""
     return ads.city_ad_traffic(_clicks(spark, folder), "60 seconds", "10 seconds")

@@ -481,6 +481,8 @@ def _replay(spark: SparkSession, folder: str, label: str):
 
 
 def stream_ad_click_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the click log through the running-count job; final clicks per
+    (date, area, city, ad)."""
     run, records = _replay(spark, folder, "stream_ad_click_counts")
     wait_for([start_rejects(records, run, REPLAY_TRIGGER),
               start_ad_click_counts(records, run, REPLAY_TRIGGER)])
@@ -488,6 +490,8 @@ def stream_ad_click_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ad_click_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the per-area running counts; final clicks per (date,
+    area, ad)."""
     run, records = _replay(spark, folder, "stream_ad_click_counts_by_area")
     wait_for([start_rejects(records, run, REPLAY_TRIGGER),
               start_ad_click_counts_by_area(records, run, REPLAY_TRIGGER)])
@@ -495,6 +499,8 @@ def stream_ad_click_counts_by_area(spark: SparkSession, folder: str) -> DataFram
 
 
 def stream_ad_click_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the watermarked day counts; final clicks per (date,
+    area, city, ad) that arrived before their day was closed."""
     run, records = _replay(spark, folder, "stream_ad_click_counts_watermarked")
     wait_for([start_rejects(records, run, REPLAY_TRIGGER),
               start_ad_click_counts_watermarked(records, run, trigger=REPLAY_TRIGGER)])
@@ -502,6 +508,8 @@ def stream_ad_click_counts_watermarked(spark: SparkSession, folder: str) -> Data
 
 
 def stream_city_ad_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the sliding-window job; final clicks per (60 s window
+    sliding by 10 s, city, ad)."""
     run, records = _replay(spark, folder, "stream_city_ad_traffic")
     wait_for([start_rejects(records, run, REPLAY_TRIGGER),
               start_city_ad_traffic(records, run, trigger=REPLAY_TRIGGER)])
@@ -509,6 +517,8 @@ def stream_city_ad_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_top_ads_per_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the ranking job; final JSON top-3 ranking per (date,
+    area)."""
     run, records = _replay(spark, folder, "stream_top_ads_per_area")
     wait_for([start_rejects(records, run, REPLAY_TRIGGER),
               start_top_ads_per_area(records, run, 3, REPLAY_TRIGGER)])
@@ -520,6 +530,8 @@ STREAM_TREND_AS_OF = "2025-07-28 12:00:00"
 
 
 def stream_ad_click_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the trend job and read the last minute before the
+    trend moment in 10-second buckets."""
     run, records = _replay(spark, folder, "stream_ad_click_trend")
     wait_for([start_rejects(records, run, REPLAY_TRIGGER),
               start_ad_click_trend(records, run, clock=lambda: STREAM_TREND_AS_OF,
@@ -528,24 +540,31 @@ def stream_ad_click_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ad_blacklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the blacklist loop; the users on the list at the end."""
     run, records = _replay(spark, folder, "stream_ad_blacklist")
     wait_for([start_blacklist_loop(records, run, trigger=REPLAY_TRIGGER)])
     return blacklist_result(spark, run)
 
 
 def stream_drop_blacklisted(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the blacklist loop; the clicks that passed the list as
+    it stood before their micro-batch."""
     run, records = _replay(spark, folder, "stream_drop_blacklisted")
     wait_for([start_blacklist_loop(records, run, trigger=REPLAY_TRIGGER)])
     return kept_clicks_result(spark, run)
 
 
 def stream_ad_click_counts_excluding_blacklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the blacklist loop; running clicks per (date, area,
+    city, ad) of the clicks that passed the list."""
     run, records = _replay(spark, folder, "stream_ad_click_counts_excluding_blacklist")
     wait_for([start_blacklist_loop(records, run, outputs=("counts",), trigger=REPLAY_TRIGGER)])
     return _typed_counts(counts_store(spark, run, "kept_counts", COUNT_KEYS).latest(), COUNT_KEYS)
 
 
 def stream_top_ads_per_area_excluding_blacklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the blacklist loop; JSON top-3 ranking per (date,
+    area) of the clicks that passed the list."""
     run, records = _replay(spark, folder, "stream_top_ads_per_area_excluding_blacklist")
     wait_for([start_blacklist_loop(records, run, outputs=("top_ads",), trigger=REPLAY_TRIGGER)])
     return top_ads_json_result(spark, run, "kept_top_ads_json")
