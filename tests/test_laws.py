@@ -173,3 +173,18 @@ def test_rank_all_with_many_small_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     want = [(i + 1, row[0]) for i, row in enumerate(sorted(rows, key=lambda r: (r[1], -r[0])))]
     assert got == want
+
+
+def test_results_ignore_row_order_and_partitioning(spark, odd):
+    from clickloom.plans import ads, categories
+    actions = read_table(spark, odd, "user_visit_action")
+    shuffled = actions.orderBy(F.rand(5)).repartition(11)
+    for plan in (categories.top_categories_per_day, pages.page_dwell_time,
+                 pages.page_transition_matrix, sessions.session_summary):
+        assert sorted(map(repr, plan(shuffled).collect())) == \
+            sorted(map(repr, plan(actions).collect()))
+    log = read_table(spark, odd, "ad_click_log")
+    mixed = log.orderBy(F.rand(9)).repartition(7)
+    for plan in (ads.ad_click_counts, ads.top_ads_json, ads.ad_user_daily_clicks):
+        assert sorted(map(repr, plan(parse_ad_clicks(mixed)).collect())) == \
+            sorted(map(repr, plan(parse_ad_clicks(log)).collect()))
