@@ -21,9 +21,12 @@ CLICK, ORDER, PAY = 0, 1, 2
 
 def category_events(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (category, kind) element of the raw action rows."""
-    click = present_id("click_category_id")
-    orders = id_list("order_category_ids")
-    pays = id_list("pay_category_ids")
+    # The id lists are parsed once, in their own projection, and the
+    # classification below refers to the parsed columns.
+    parsed = actions.select(*keys, present_id("click_category_id").alias("_c"),
+                            id_list("order_category_ids").alias("_o"),
+                            id_list("pay_category_ids").alias("_p"))
+    click, orders, pays = F.col("_c"), F.col("_o"), F.col("_p")
 
     def tagged(ids: Column, kind: int) -> Column:
         return F.transform(ids, lambda c: F.struct(c.alias("category_id"),
@@ -33,7 +36,7 @@ def category_events(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
                        F.array(F.struct(click.alias("category_id"), F.lit(CLICK).alias("kind"))))
                 .when(F.size(orders) > 0, tagged(orders, ORDER))
                 .when(F.size(pays) > 0, tagged(pays, PAY)))
-    return actions.select(*keys, F.inline(elements))
+    return parsed.select(*keys, F.inline(elements))
 
 
 def category_counts(actions: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
