@@ -50,25 +50,24 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
 
     Dates and times become real dates and UTC timestamps (null when
     unreadable), -1 click ids become null, id lists become arrays of bigint,
-    and ``action_kind`` names the kind of action.
+    and ``action_kind`` names the kind of action.  The lists are parsed once;
+    the kind is then read from the parsed columns.
     """
-    order_cats = id_list("order_category_ids")
-    pay_cats = id_list("pay_category_ids")
-    return raw.select(
+    typed = raw.select(
         text_date("date").alias("date"),
         "user_id", "session_id", "page_id",
         utc_time("action_time").alias("action_time"),
         "search_keyword",
         present_id("click_category_id").alias("click_category_id"),
         present_id("click_product_id").alias("click_product_id"),
-        order_cats.alias("order_category_ids"),
+        id_list("order_category_ids").alias("order_category_ids"),
         id_list("order_product_ids").alias("order_product_ids"),
-        pay_cats.alias("pay_category_ids"),
+        id_list("pay_category_ids").alias("pay_category_ids"),
         id_list("pay_product_ids").alias("pay_product_ids"),
-        "city_id",
-        action_kind(F.col("click_category_id"), order_cats, pay_cats,
-                    F.col("search_keyword")).alias("action_kind"),
-    )
+        "city_id")
+    return typed.withColumn("action_kind", action_kind(
+        F.col("click_category_id"), F.col("order_category_ids"), F.col("pay_category_ids"),
+        F.col("search_keyword")))
 
 
 def unreadable_actions(raw: DataFrame) -> DataFrame:
