@@ -126,6 +126,11 @@ def page_transition_matrix(spark, folder):
     return pages.page_transition_matrix(_actions(spark, folder))
 
 
+def session_path_top(spark, folder):
+    """The 10 most frequent paths of three consecutive pages in sessions."""
+    return pages.session_path_top(_actions(spark, folder), 10)
+
+
 def page_dwell_time(spark, folder):
     """Average milliseconds on each page before the session's next action."""
     return pages.page_dwell_time(_actions(spark, folder))

@@ -57,7 +57,27 @@ FROM h WHERE next_ts IS NOT NULL GROUP BY page_id
 """
 
 
+def session_path_top_sql(source: str, n: int = 10) -> str:
+    return f"""
+WITH acts AS ({source}),
+t AS (SELECT session_id, page_id, {utc_time_sql('action_time')} AS ts FROM acts),
+h AS (
+  SELECT page_id AS a,
+         lead(page_id) OVER (PARTITION BY session_id ORDER BY ts, page_id) AS b,
+         lead(page_id, 2) OVER (PARTITION BY session_id ORDER BY ts, page_id) AS c
+  FROM t WHERE ts IS NOT NULL
+), p AS (
+  SELECT a AS first_page, b AS second_page, c AS third_page, count(*) AS path_count
+  FROM h WHERE c IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (ORDER BY path_count DESC, first_page, second_page,
+                                             third_page) AS INTEGER) AS rank
+FROM p QUALIFY rank <= {n}
+"""
+
+
 PAGE_TRANSITION_MATRIX_SQL = page_transition_matrix_sql(WHOLE_TABLE)
+SESSION_PATH_TOP_SQL = session_path_top_sql(WHOLE_TABLE)
 PAGE_CONVERSION_SQL = page_conversion_sql(WHOLE_TABLE)
 PAGE_DWELL_TIME_SQL = page_dwell_time_sql(WHOLE_TABLE)
 

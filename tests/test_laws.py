@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom import jobs
 from clickloom.functions.columns import utc_time
-from clickloom.operators.hops import page_dwells, page_jumps, session_hops
+from clickloom.operators.hops import page_dwells, page_jumps, page_paths, session_hops
 from clickloom.operators.ranking import rank_all
 from clickloom.plans import pages, sessions
 from clickloom.sources.clicks import ad_click_rejects, parse_ad_clicks, with_wire_fields
@@ -67,13 +67,16 @@ def _brute_hops(rows):
         if t is not None:
             sessions_[s].append((t, p))
     jumps, dwell = Counter(), defaultdict(lambda: [0, 0])
+    paths = Counter()
     for acts in sessions_.values():
         acts.sort()
+        for (_, p1), (_, p2), (_, p3) in zip(acts, acts[1:], acts[2:]):
+            paths[(p1, p2, p3)] += 1
         for (t1, p1), (t2, p2) in zip(acts, acts[1:]):
             jumps[(p1, p2)] += 1
             dwell[p1][0] += int((t2 - t1).total_seconds() * 1000)
             dwell[p1][1] += 1
-    return jumps, {p: tuple(v) for p, v in dwell.items()}
+    return jumps, {p: tuple(v) for p, v in dwell.items()}, paths
 
 
 def test_hops_match_whole_session_sort_on_a_skewed_session(spark):
@@ -92,13 +95,15 @@ def test_hops_match_whole_session_sort_on_a_skewed_session(spark):
             rows.append((f"s{s}", start + dt.timedelta(seconds=rnd.choice([0, 5, 3700])), rnd.randrange(1, 6)))
     rows.append(("s0", None, 3))
     df = spark.createDataFrame(rows, "session_id string, ts timestamp, page_id long")
-    want_jumps, want_dwell = _brute_hops(rows)
+    want_jumps, want_dwell, want_paths = _brute_hops(rows)
     for bucket in (60, 3600, 86400 * 10):
         hops = session_hops(df, bucket_seconds=bucket)
         got_jumps = {(r[0], r[1]): r[2] for r in page_jumps(hops).collect()}
         assert got_jumps == dict(want_jumps)
         got_dwell = {r[0]: (r[2], r[1]) for r in page_dwells(hops).collect()}
         assert got_dwell == want_dwell
+        got_paths = {(r[0], r[1], r[2]): r[3] for r in page_paths(hops).collect()}
+        assert got_paths == dict(want_paths)
 
 
 def test_rank_all_numbers_rows_like_a_full_sort(spark):

@@ -29,6 +29,7 @@ CASES = {
     "page_conversion": (jobs.page_conversion, pages_sql.PAGE_CONVERSION_SQL),
     "page_transition_matrix": (jobs.page_transition_matrix, pages_sql.PAGE_TRANSITION_MATRIX_SQL),
     "page_dwell_time": (jobs.page_dwell_time, pages_sql.PAGE_DWELL_TIME_SQL),
+    "session_path_top": (jobs.session_path_top, pages_sql.SESSION_PATH_TOP_SQL),
     "normalize_actions": (jobs.normalize_actions, actions_sql.NORMALIZE_ACTIONS_SQL),
     "session_summary": (jobs.session_summary, sessions_sql.SESSION_SUMMARY_SQL),
     "session_step_distribution": (jobs.session_step_distribution,
