@@ -373,7 +373,8 @@ def ad_click_trend_result(spark: SparkSession, run: StreamRun, as_of, span: str
 def _accumulate(store: KeyValueTable, delta: DataFrame, keys, batch_id: int,
                 dates: list) -> DataFrame:
     """Add a batch's counts to the running totals of a store and return the
-    new totals of the keys the batch touched."""
+    new totals of the keys the batch touched (persisted: the caller reads
+    them again and unpersists them)."""
     before = store.latest(before_batch=batch_id, dates=dates)
     if before is None:
         totals = delta
@@ -382,6 +383,7 @@ def _accumulate(store: KeyValueTable, delta: DataFrame, keys, batch_id: int,
         totals = (delta.join(before, keys, "left")
                   .select(*keys, (F.col("click_count") + F.coalesce("_before", F.lit(0)))
                           .alias("click_count")))
+    totals = totals.persist()
     store.upsert(totals, batch_id)
     if store.snapshot_due(batch_id):
         store.snapshot(dates, batch_id)
@@ -416,6 +418,7 @@ class BlacklistLoop:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         kept = None
+        cached = []
         try:
             fielded = with_wire_fields(batch)
             write_batch(fielded.where(~F.col("valid"))
@@ -433,18 +436,22 @@ class BlacklistLoop:
             dates = [r["date"] for r in kept.select("date").distinct().collect()]
             totals = _accumulate(self.user_counts, ads.ad_user_daily_clicks(kept), USER_KEYS,
                                  batch_id, dates)
+            cached.append(totals)
             offenders = totals.where(F.col("click_count") >= F.lit(self.threshold))
             self.blacklist.add(offenders, batch_id)
             if "counts" in self.outputs:
-                _accumulate(self.kept_counts, ads.ad_click_counts(kept), COUNT_KEYS,
-                            batch_id, dates)
+                cached.append(_accumulate(self.kept_counts, ads.ad_click_counts(kept),
+                                          COUNT_KEYS, batch_id, dates))
             if "top_ads" in self.outputs:
                 area_totals = _accumulate(self.kept_area_counts, ads.ad_click_counts_by_area(kept),
                                           AREA_KEYS, batch_id, dates)
+                cached.append(area_totals)
                 touched = area_totals.select("date", "area").distinct()
                 self.kept_rankings.upsert(_rerank_touched(self.kept_area_counts, touched, self.n),
                                           batch_id)
         finally:
+            for frame in cached:
+                frame.unpersist()
             if kept is not None:
                 kept.unpersist()
             batch.unpersist()
