@@ -216,3 +216,34 @@ def test_snapshots_keep_results_and_replays_exact(spark, run, source_dir, monkey
     S.wait_for([S.start_top_ads_per_area(stream(spark, source_dir), other, 3, REPLAY)])
     batch = parse_ad_clicks(records_df(spark, click_records()))
     assert as_set(S.top_ads_json_result(spark, other)) == as_set(ads.top_ads_json(batch, 3))
+
+
+def test_jdbc_batch_writer_applies_each_batch_once(spark, tmp_path, monkeypatch):
+    from clickloom.sinks import jdbc
+
+    # A Parquet folder stands in for the relational table, so the test needs
+    # no database: reads and appends of the writer are routed to it.
+    table = str(tmp_path / "counts")
+
+    def read(self, session, query):
+        try:
+            rows = session.read.parquet(table)
+        except Exception:
+            raise RuntimeError("table missing")
+        rows.createOrReplaceTempView("counts_table")
+        return session.sql(query.replace(self.table, "counts_table"))
+
+    def append(df, url, name, properties=None, batchsize=1000, num_partitions=None):
+        df.write.mode("append").parquet(table)
+
+    monkeypatch.setattr(jdbc.JdbcBatchWriter, "_read", read)
+    monkeypatch.setattr(jdbc, "append_jdbc", append)
+    writer = jdbc.JdbcBatchWriter("jdbc:none", "ad_click_counts", S.COUNT_KEYS)
+    clicks = parse_ad_clicks(records_df(spark, click_records()))
+    first = ads.ad_click_counts(clicks.where("kafka_offset < 3"))
+    second = ads.ad_click_counts(clicks)
+    writer(first, 0)
+    writer(second, 1)
+    writer(second, 1)
+    assert spark.read.parquet(table).where("batch_id = 1").count() == second.count()
+    assert as_set(writer.current(spark)) == as_set(second)
