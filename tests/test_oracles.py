@@ -109,3 +109,16 @@ def test_action_table_overwrite_keeps_one_copy(spark, sf0001):
     info = {r[0]: r[1] for r in location.collect()}
     assert "date" in info.get("Part 0", "") or "date" in str(
         spark.sql(f"SHOW PARTITIONS {jobs.TYPED_ACTIONS_TABLE}").first())
+
+
+def test_rank_every_category_and_ad_on_dirty_rows(spark, odd, duck_odd):
+    from clickloom.plans import ads, categories
+    from clickloom.sources.tables import read_table
+    actions = read_table(spark, odd, "user_visit_action")
+    assert_same(categories.top_categories(actions, None), duck_odd,
+                categories_sql.top_categories_sql(categories_sql.WHOLE_TABLE, 10 ** 9),
+                "all categories")
+    clicks = jobs.parse_ad_clicks(spark, odd)
+    all_ads = ads_sql.VALID_CLICKS_SQL + ads_sql._TOP_ADS.format(source="clicks").replace(
+        "QUALIFY rank <= 3", "")
+    assert_same(ads.top_ads_per_area(clicks, None), duck_odd, all_ads, "all ads")
