@@ -102,6 +102,7 @@ def test_session_summary_and_distributions(spark):
 
 
 def test_task_conditions_keep_whole_sessions(spark):
+    # A made-up user for the test.
     users = spark.createDataFrame([(1, "u1", "A", 30, "engineer", "male")],
                                   "user_id long, username string, name string, age int, "
                                   "professional string, gender string")
@@ -126,6 +127,7 @@ def test_click_parsing_and_rejects(spark):
 
 
 def test_wire_format_edge_cases(spark):
+    # Made-up, deliberately malformed topic lines.
     lines = ["1 a b 2 3 extra", "1 a  b 2 3", "", "1 Delta Port City 2 3", "x a b 2 3",
              "1 a b guest 3", "-5 a b 2 3", "1 a b 2 3 ", "99999999999999999999 a b 2 3",
              "1 a b 9223372036854775807 3", "1 a b 9223372036854775808 3", "1 a b 2 3\n",
@@ -223,6 +225,7 @@ def test_counts_go_to_a_hash_client(spark, tmp_path):
 def test_sample_and_product_task_runs(spark, tmp_path):
     from clickloom import tasks
     actions_df(spark).write.mode("overwrite").saveAsTable("task_actions_2")
+    # Made-up city and product rows for the test.
     spark.createDataFrame([(1, "bj", "north")], "city_id long, city_name string, area string") \
         .write.mode("overwrite").saveAsTable("task_cities")
     spark.createDataFrame([(11, "kettle", "self-operated")],
