@@ -139,7 +139,7 @@ def test_top_ads_and_trend_streams(spark, run, source_dir):
 
 
 def test_watermarked_counts_drop_late_clicks(spark, run, source_dir):
-    # Spark filters late rows with the watermark of the micro-batch before,
+    # Made-up clicks.  Spark filters late rows with the watermark of the micro-batch before,
     # so the late click comes two batches after the jump in event time.
     late = [["1561262401000 north bj 1 1"],
             ["1561435200000 north bj 1 1"],
