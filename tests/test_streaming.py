@@ -131,7 +131,8 @@ def test_top_ads_and_trend_streams(spark, run, source_dir):
     refreshes = spark.read.parquet(run.path("trend_refreshes"))
     # The first micro-batch holds no click of the last minute, so its refresh
     # is empty; the last refresh is the final trend.
-    assert sorted(r["batch_id"] for r in refreshes.select("batch_id").distinct().collect()) == [1, 2]
+    batch_ids = refreshes.select("batch_id").distinct().collect()
+    assert sorted(r["batch_id"] for r in batch_ids) == [1, 2]
     last = refreshes.where("batch_id = 2").drop("batch_id")
     assert as_set(last) == as_set(ads.ad_click_trend(batch, as_of))
     assert printed[-3:] == ["(2019-06-23 04:00:10,3)", "(2019-06-23 04:00:20,1)",
@@ -139,8 +140,9 @@ def test_top_ads_and_trend_streams(spark, run, source_dir):
 
 
 def test_watermarked_counts_drop_late_clicks(spark, run, source_dir):
-    # Made-up clicks.  Spark filters late rows with the watermark of the micro-batch before,
-    # so the late click comes two batches after the jump in event time.
+    # Made-up clicks.  Spark filters late rows with the watermark of the
+    # micro-batch before, so the late click comes two batches after the jump
+    # in event time.
     late = [["1561262401000 north bj 1 1"],
             ["1561435200000 north bj 1 1"],
             ["1561435201000 north bj 1 1"],
