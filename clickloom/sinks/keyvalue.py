@@ -118,7 +118,8 @@ class KeyValueTable:
         newest = marks.groupBy(self.partition_col).agg(F.max(BATCH).alias("b")).collect()
         return {row[0]: row[1] for row in newest}
 
-    def latest(self, before_batch: int | None = None, dates: list | None = None) -> DataFrame | None:
+    def latest(self, before_batch: int | None = None,
+               dates: list | None = None) -> DataFrame | None:
         """Current value of every key (optionally as of before a batch, and
         only for the given values of the partition column); None while the
         table is empty.

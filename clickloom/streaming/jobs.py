@@ -277,7 +277,8 @@ def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3
     return _start(counts, run, "top_ads_per_area", trigger, sink)
 
 
-def top_ads_json_result(spark: SparkSession, run: StreamRun, name: str = "top_ads_json") -> DataFrame:
+def top_ads_json_result(spark: SparkSession, run: StreamRun,
+                        name: str = "top_ads_json") -> DataFrame:
     rankings = KeyValueTable(spark, run.path(name), ["date", "area"], ["top_ads_json"],
                              partition_col="date")
     return rankings.latest().select(F.col("date").cast("date"), "area", "top_ads_json")
