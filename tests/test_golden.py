@@ -220,6 +220,15 @@ def test_counts_go_to_a_hash_client(spark, tmp_path):
             written[(key, field)] = value
     assert written[("date:area:city:ads", "2019-06-23_north_bj_1")] == "3"
     assert len(written) == counts.count()
+    # One hash per day, one field per area, the JSON ranking as the value.
+    write_hash(ads.top_ads_json(clicks, 3), "top3_ads_per_day", ["area"], "top_ads_json",
+               FileHashClient, key_cols=["date"])
+    for name in os.listdir(tmp_path):
+        for line in open(tmp_path / name):
+            key, field, value = line.rstrip("\n").split("\t")
+            written[(key, field)] = value
+    assert written[("top3_ads_per_day:2019-06-23", "north")] == '[{"1":4},{"2":1},{"3":1}]'
+    assert written[("top3_ads_per_day:2019-06-24", "north")] == '[{"2":1}]'
 
 
 def test_sample_and_product_task_runs(spark, tmp_path):
