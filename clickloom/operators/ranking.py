@@ -71,5 +71,5 @@ def rank_all(df: DataFrame, order_cols: Sequence[Column], rank_col: str = "rank"
         (F.sum("_rank_n").over(Window.orderBy(part)) - F.col("_rank_n")).alias("_rank_offset"))
     # One row per partition: small by construction.
     ranked = spread.join(F.broadcast(offsets), part)
-    return (ranked.withColumn(rank_col, (F.col("_rank_offset") + F.col(pos) + 1).cast("int"))
+    return (ranked.withColumn(rank_col, F.col("_rank_offset") + F.col(pos) + 1)
             .drop(part, pos, "_rank_offset"))

@@ -49,18 +49,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     It is read from ``spark.checkpoint.dir`` (or the directory set with
     ``SparkContext.setCheckpointDir``).  Streaming checkpoints, result tables
     of streaming jobs and lineage cuts all live below it, so they survive the
-    loss of an executor.  When neither is set, a ``_clickloom`` folder in the
-    session's warehouse (``spark.sql.warehouse.dir``, the shared location of
-    managed tables) is used; the jobs never fall back to a temporary folder.
+    loss of an executor.  A cluster without such a setting is an error: its
+    machines share no folder that could be guessed.  Only a session that runs
+    on one machine (a ``local`` master) falls back to its warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = warehouse.rstrip("/") + "/_clickloom"
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_clickloom"
     return root.rstrip("/")
 
 
