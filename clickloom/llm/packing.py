@@ -41,38 +41,59 @@ PIECES_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens l
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = map(bytes.split, ranks.splitlines())
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """The encoding, and how many bytes each token id stands for."""
+    pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    lengths = np.zeros(max(*pairs.values(), *SPECIAL_TOKENS.values()) + 1, np.int64)
+    for token, number in (*pairs.items(), *SPECIAL_TOKENS.items()):
+        lengths[number] = len(token)
     return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens=SPECIAL_TOKENS,
-                             mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
+                             mergeable_ranks=pairs), lengths
+
+
+def _borders(data: np.ndarray) -> np.ndarray:
+    """Spaces that a visible character follows: no token reaches across them."""
+    after = np.r_[data[1:], np.zeros(min(len(data), 1), np.uint8)]
+    # Bytes C2, E1, E2 and E3 may begin a white-space character.
+    return (data == 32) & (after > 32) & (after != 127) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
+
+
+def _encode_each(texts: pa.Array, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of distinct texts, joined, and how many each has.  Texts that
+    start at a border are encoded in one go: their ids are those of the parts."""
+    encoding, token_bytes = _encoding(ranks)
+    data, places = text_bytes(texts)
+    joins = _borders(data)[places[:-1]]
+    joined, ends = text_bytes(texts.filter(pa.array(joins)))
+    ids = np.array(encoding.encode(joined.tobytes().decode(), allowed_special="all"), np.uint32)
+    alone = [encoding.encode(t, allowed_special="all") for t in texts.filter(pa.array(~joins)).to_pylist()]
+    sizes = np.zeros(len(texts), np.int64)
+    sizes[joins] = np.diff(np.searchsorted(np.cumsum(token_bytes[ids]), ends, side="right"))
+    sizes[~joins] = [len(own) for own in alone]
+    order = np.argsort(~joins, kind="stable")
+    first = np.zeros(len(texts), np.int64)
+    first[order] = np.cumsum(sizes[order]) - sizes[order]
+    return np.concatenate([ids, *(np.array(own, np.uint32) for own in alone)]), np.stack([first, sizes])
 
 
 def token_ids(column: pa.Array, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text's ids start (and
-    the last ends).
-
-    No token crosses the border in front of a space that a visible character
-    follows.  The texts are cut there, and each distinct cut is encoded once.
-    """
+    the last ends).  The texts are cut at borders that no token crosses, and
+    each distinct cut is encoded once."""
     data, places = text_bytes(column)
-    after = np.r_[data[1:], np.uint8(0)] if len(data) else data
-    # Bytes C2, E1, E2 and E3 may begin a white-space character.
-    visible = (after > 32) & (after != 127) & ~np.isin(after, (0xC2, 0xE1, 0xE2, 0xE3))
-    cut = (data == 32) & visible
+    cut = _borders(data)
     cut[places[:-1][places[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
+    if not len(starts):
+        return np.zeros(0, np.uint32), np.zeros(len(places), np.int64)
     offsets = pa.array(np.r_[starts, len(data)], pa.int64())
     cuts = pa.LargeStringArray.from_buffers(len(starts), offsets.buffers()[1], pa.py_buffer(data))
     coded = cuts.dictionary_encode()
-    encode = _encoding(ranks).encode
-    ids = [encode(text, allowed_special="all") for text in coded.dictionary.to_pylist()]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter((i for own in ids for i in own), np.uint32, sizes.sum())
+    flat, (first, sizes) = _encode_each(coded.dictionary, ranks)
     codes = coded.indices.to_numpy()
     lengths = sizes[codes]
     ends = np.cumsum(lengths)
-    first = (np.cumsum(sizes) - sizes)[codes]
-    tokens = flat[np.arange(lengths.sum()) + np.repeat(first - ends + lengths, lengths)]
+    tokens = flat[np.arange(ends[-1]) + np.repeat(first[codes] - ends + lengths, lengths)]
     return tokens, np.r_[0, ends][np.searchsorted(starts, places)]
 
 
