@@ -157,7 +157,13 @@ def city_ad_traffic(clicks: DataFrame, window="60 seconds", slide="10 seconds")
     window_ms, slide_ms = interval_millis(window), interval_millis(slide)
     if window_ms % slide_ms:
         raise ValueError("window must be a multiple of slide")
-    per_bucket = bucket_counts(clicks, slide_ms, ("city", "ad_id"))
+    return sliding_windows(bucket_counts(clicks, slide_ms, ("city", "ad_id")), window, slide)
+
+
+def sliding_windows(per_bucket: DataFrame, window="60 seconds", slide="10 seconds") -> DataFrame:
+    """Clicks per (sliding window, city, ad) from counts per slide bucket
+    (``_bucket_ms``), city and ad."""
+    window_ms, slide_ms = interval_millis(window), interval_millis(slide)
     starts = (per_bucket
               .select("city", "ad_id", "click_count", "_bucket_ms",
                       F.explode(F.sequence(F.lit(0), F.lit(window_ms // slide_ms - 1)))

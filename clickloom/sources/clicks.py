@@ -21,11 +21,15 @@ RECORD_KEY = ["kafka_partition", "kafka_offset"]
 
 
 # A valid line: an integer, two fields without spaces, two integers, then
-# the end of the line or a space before further fields.  Integers of up to
-# 18 digits always fit a bigint; 19-digit ones are checked by casting.
-_LINE = r"\A-?[0-9]{{1,{d}}} [^ ]* [^ ]* -?[0-9]{{1,{d}}} -?[0-9]{{1,{d}}}(?: |\z)"
-WIRE_LINE_PATTERN = _LINE.format(d=18)
-WIRE_LINE_PATTERN_LONG = _LINE.format(d=19)
+# the end of the line or a space before further fields.  A time of up to 15
+# digits always fits a timestamp and an id of up to 18 a bigint; lines with
+# longer numbers (zero-padded ones, say) are checked by casting.
+_LINE = r"\A-?[0-9]{time} [^ ]* [^ ]* -?[0-9]{id} -?[0-9]{id}(?: |\z)"
+WIRE_LINE_PATTERN = _LINE.format(time="{1,15}", id="{1,18}")
+WIRE_LINE_PATTERN_LONG = _LINE.format(time="+", id="+")
+
+# Epoch milliseconds beyond this do not fit a timestamp.
+LATEST_MS = (2**63 - 1) // 1000
 
 
 def with_wire_fields(records: DataFrame) -> DataFrame:
@@ -44,13 +48,13 @@ def with_wire_fields(records: DataFrame) -> DataFrame:
         F.get(parts, 2).alias("city"),
         F.get(parts, 3).try_cast("bigint").alias("user_id"),
         F.get(parts, 4).try_cast("bigint").alias("ad_id"))
-    # Only a line with a 19-digit number reaches the casts.
-    long_ok = (line.rlike(WIRE_LINE_PATTERN_LONG)
-               & integer_or_null(F.get(parts, 0)).isNotNull()
-               & integer_or_null(F.get(parts, 3)).isNotNull()
-               & integer_or_null(F.get(parts, 4)).isNotNull())
-    valid = line.rlike(WIRE_LINE_PATTERN) | long_ok
-    return fielded.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    # Only a line with a long number reaches the casts.
+    time = F.get(parts, 0).try_cast("bigint")
+    long_ok = (line.rlike(WIRE_LINE_PATTERN_LONG) & time.between(-LATEST_MS, LATEST_MS)
+               & F.get(parts, 3).try_cast("bigint").isNotNull()
+               & F.get(parts, 4).try_cast("bigint").isNotNull())
+    return fielded.withColumn("valid", F.coalesce(line.rlike(WIRE_LINE_PATTERN) | long_ok,
+                                                  F.lit(False)))
 
 
 def typed_clicks(df: DataFrame) -> DataFrame:
@@ -63,32 +67,36 @@ def typed_clicks(df: DataFrame) -> DataFrame:
     )
 
 
+def _one_per_record(rows: DataFrame) -> DataFrame:
+    """Rows without the further copies of a record.
+
+    Copies agree in every column.  On stored records a plain ``distinct``
+    therefore does it, which needs no sort and lets filters on the result pass
+    below it; on a stream the state store keeps only the record keys.
+    """
+    return rows.dropDuplicates(RECORD_KEY) if rows.isStreaming else rows.distinct()
+
+
 def parse_ad_clicks(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Valid clicks, one per distinct (kafka_partition, kafka_offset).
 
-    Works on batch and streaming records alike; on a stream the duplicate
-    removal keeps the seen record keys in the query's state store.
+    Works on batch and streaming records alike.  ``dedupe=False`` is for
+    sources without copies, such as a live topic: a query reads each of its
+    offsets once.
 
     ``event_time`` is the first field as UTC epoch milliseconds and ``date``
     its UTC calendar date, however late the record arrived.  Area and city
     are verbatim; the text ``null`` is a value.
-
-    Rows are filtered before the duplicate copies are removed, so the
-    shuffle on the record key carries only valid, already parsed clicks.
     """
-    clicks = with_wire_fields(records).where("valid")
-    if dedupe:
-        clicks = clicks.dropDuplicates(RECORD_KEY)
-    return typed_clicks(clicks)
+    clicks = typed_clicks(with_wire_fields(records).where("valid"))
+    return _one_per_record(clicks) if dedupe else clicks
 
 
 def ad_click_rejects(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Records whose line does not fit the wire format, for quarantine."""
     rejects = (with_wire_fields(records).where(~F.col("valid"))
                .select("kafka_partition", "kafka_offset", "arrival_time", "line"))
-    if dedupe:
-        rejects = rejects.dropDuplicates(RECORD_KEY)
-    return rejects
+    return _one_per_record(rejects) if dedupe else rejects
 
 
 def encode_ad_clicks(clicks: DataFrame) -> DataFrame:
@@ -117,7 +125,8 @@ def ad_click_rejects_by_kind(records: DataFrame) -> DataFrame:
     parts = F.split(F.col("line"), " ", -1)
     kind = (F.when(F.col("line") == "", F.lit("empty"))
             .when(F.size(parts) < 5, F.lit("short"))
-            .when(integer_or_null(F.get(parts, 0)).isNull(), F.lit("bad_time"))
+            .when(~F.coalesce(integer_or_null(F.get(parts, 0)).between(-LATEST_MS, LATEST_MS),
+                              F.lit(False)), F.lit("bad_time"))
             .when(integer_or_null(F.get(parts, 3)).isNull(), F.lit("bad_user"))
             .otherwise(F.lit("bad_ad")))
     rejects = ad_click_rejects(records)

@@ -16,7 +16,9 @@ records AS (
   SELECT *, string_split(line, ' ') AS f FROM records
 ), typed AS (
   SELECT *,
-         CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS ms,
+         CASE WHEN regexp_full_match(f[1], '-?[0-9]+') 
+              AND TRY_CAST(f[1] AS BIGINT) BETWEEN -9223372036854775 AND 9223372036854775
+              THEN TRY_CAST(f[1] AS BIGINT) END AS ms,
          CASE WHEN regexp_full_match(f[4], '-?[0-9]+') THEN TRY_CAST(f[4] AS BIGINT) END AS uid,
          CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS aid,
          coalesce(len(f) >= 5 AND ms IS NOT NULL AND uid IS NOT NULL AND aid IS NOT NULL,

@@ -1,7 +1,8 @@
 """Structured Streaming forms of the ad-click jobs.
 
 Every job reads topic records as a stream, removes the copies of a record
-stored twice (the seen (partition, offset) keys live in the state store),
+stored twice (the seen (partition, offset) keys live in the state store; with
+``dedupe=False``, for a live topic that delivers each offset once, none are kept),
 sends lines that do not fit the wire format to a side output, and keeps its
 result in a key-value sink (:mod:`clickloom.sinks.keyvalue`).
 
@@ -35,9 +36,10 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions.columns import (epoch_millis, floor_millis, interval_millis, utc_date,
                                          utc_date_of_millis)
 from clickloom.plans import ads
+from clickloom.schemas import AD_CLICK_RECORD
 from clickloom.session import run_folder
 from clickloom.sinks.keyvalue import KeyValueTable, MemberSet, write_batch
-from clickloom.sources.clicks import (RECORD_KEY, parse_ad_clicks, typed_clicks,
+from clickloom.sources.clicks import (RECORD_KEY, ad_click_rejects, parse_ad_clicks, typed_clicks,
                                       with_wire_fields)
 from clickloom.sources.tables import CLICK_LOG, table_path
 from clickloom.streaming.source import click_records_from_files
@@ -83,39 +85,14 @@ def wait_for(queries: list[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
 
 
-def dedupe_records(records: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Records with the copies of a (partition, offset) removed.
-
-    By default every seen key stays in the state store, so a copy is
-    recognised however late it comes.  With ``horizon`` (for example
-    ``"1 day"``) a key is kept only until the arrival-time watermark has
-    moved ``horizon`` past it: the state stays bounded on a long-running
-    topic, and a copy re-delivered later than that would count twice.
-    Copies share their arrival time, so this suits a live topic, whose
-    arrival times rise; it does not suit a replay of records sorted by
-    partition.
-    """
-    if horizon is None:
-        return records.dropDuplicates(RECORD_KEY)
-    return records.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
-def stream_clicks(records: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Valid, de-duplicated clicks of a record stream."""
-    if horizon is None:
-        return parse_ad_clicks(records)
-    return typed_clicks(with_wire_fields(dedupe_records(records, horizon)).where("valid"))
-
-
 # ---- side output --------------------------------------------------------------
 
 def start_rejects(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
-                  dedupe_horizon: str | None = None) -> StreamingQuery:
+                  dedupe: bool = True) -> StreamingQuery:
     """Write records whose line is not a valid click to ``rejects`` (Parquet
     file sink: exactly once, restart-safe)."""
-    rejects = (with_wire_fields(dedupe_records(records, dedupe_horizon)).where(~F.col("valid"))
-               .select("kafka_partition", "kafka_offset", "arrival_time", "line"))
-    return (rejects.writeStream.format("parquet").option("path", run.path("rejects"))
+    return (ad_click_rejects(records, dedupe).writeStream.format("parquet")
+            .option("path", run.path("rejects"))
             .option("checkpointLocation", run.checkpoint("rejects"))
             .outputMode("append").trigger(**trigger).start())
 
@@ -169,41 +146,48 @@ def running_counts_result(spark: SparkSession, run: StreamRun, name: str, keys)
 
 
 def start_ad_click_counts(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
-                          dedupe_horizon: str | None = None) -> StreamingQuery:
+                          dedupe: bool = True) -> StreamingQuery:
     """Running clicks per (date, area, city, ad); no blacklist applied."""
-    return start_running_counts(stream_clicks(records, dedupe_horizon), run, COUNT_KEYS,
+    return start_running_counts(parse_ad_clicks(records, dedupe), run, COUNT_KEYS,
                                 "ad_click_counts", trigger)
 
 
 def start_ad_click_counts_by_area(records: DataFrame, run: StreamRun,
                                   trigger: dict = LIVE_TRIGGER,
-                                  dedupe_horizon: str | None = None) -> StreamingQuery:
+                                  dedupe: bool = True) -> StreamingQuery:
     """Running clicks per (date, area, ad), cities summed."""
-    return start_running_counts(stream_clicks(records, dedupe_horizon), run, AREA_KEYS,
+    return start_running_counts(parse_ad_clicks(records, dedupe), run, AREA_KEYS,
                                 "ad_click_counts_by_area", trigger)
 
 
+# The day a click is counted under until the watermark closes it.
+CLOSING_KEYS = ["date", "closing_day", "area", "city", "ad_id"]
+
+
 def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay: str = "1 hour",
-                                      trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+                                      trigger: dict = LIVE_TRIGGER,
+                                      dedupe: bool = True) -> StreamingQuery:
     """Running clicks per (date, area, city, ad) with bounded state.
 
-    Days are event-time windows of one day (UTC), so once the watermark
-    (the latest event time seen minus ``delay``) passes the end of a day,
-    that day's counts are final and leave the state store; clicks for it
-    that arrive later are dropped (Spark tests lateness against the
-    watermark of the previous micro-batch).  The event time is part of the
-    duplicate-removal key (copies of a record share it), so the seen record
-    keys are evicted with the watermark too.
+    A click is timed by its event or its arrival, whichever is earlier, so a
+    device whose clock runs ahead cannot close days for all others.  Once the
+    watermark (the latest such time less ``delay``) passes the end of a day,
+    the counts gathered under it are final and leave the state store, and
+    clicks for it that arrive later are dropped (Spark tests lateness against
+    the watermark of the previous micro-batch).  The day is part of the
+    duplicate-removal key, so the seen record keys leave with it.
     """
-    clicks = (typed_clicks(with_wire_fields(records).where("valid"))
-              .withWatermark("event_time", delay)
-              .dropDuplicates([*RECORD_KEY, "event_time"]))
-    day = F.window("event_time", "1 day")
-    counts = (clicks.groupBy(day.alias("day"), "area", "city", "ad_id")
+    clicks = (parse_ad_clicks(records, dedupe=False)
+              .withColumn("closing", F.least("event_time", "arrival_time"))
+              .withWatermark("closing", delay))
+    clicks = clicks.withColumn("day", F.window("closing", "1 day")).drop("closing")
+    if dedupe:
+        clicks = clicks.dropDuplicates([*RECORD_KEY, "day"])
+    counts = (clicks.groupBy("day", "date", "area", "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
-              .select(utc_date(F.col("day.start")).alias("date"), "area", "city", "ad_id",
-                      "click_count"))
-    store = counts_store(records.sparkSession, run, "ad_click_counts_watermarked", COUNT_KEYS)
+              .select("date", utc_date(F.col("day.start")).cast("string").alias("closing_day"),
+                      "area", "city", "ad_id", "click_count"))
+    store = counts_store(records.sparkSession, run, "ad_click_counts_watermarked", CLOSING_KEYS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
@@ -212,18 +196,25 @@ def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay:
     return _start(counts, run, "ad_click_counts_watermarked", trigger, sink)
 
 
-def start_city_ad_traffic(records: DataFrame, run: StreamRun, window: str = "60 seconds",
-                          slide: str = "10 seconds", trigger: dict = LIVE_TRIGGER,
-                          dedupe_horizon: str | None = None) -> StreamingQuery:
-    """Running clicks per (sliding event-time window, city, ad); late clicks
-    still count, since no watermark closes a window."""
-    clicks = stream_clicks(records, dedupe_horizon)
-    counts = (clicks.groupBy(F.window("event_time", window, slide).alias("w"), "city", "ad_id")
-              .agg(F.count(F.lit(1)).alias("click_count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "city", "ad_id", "click_count"))
-    store = KeyValueTable(records.sparkSession, run.path("city_ad_traffic"),
-                          ["window_start", "window_end", "city", "ad_id"], ["click_count"])
+def watermarked_counts_result(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Clicks per (date, area, city, ad) over all closing days."""
+    counts = running_counts_result(spark, run, "ad_click_counts_watermarked", CLOSING_KEYS)
+    return counts.groupBy(*COUNT_KEYS).agg(F.sum("click_count").alias("click_count"))
+
+
+TRAFFIC_KEYS = ["bucket_start", "city", "ad_id"]
+
+
+def start_city_ad_traffic(records: DataFrame, run: StreamRun, slide: str = "10 seconds",
+                          trigger: dict = LIVE_TRIGGER, dedupe: bool = True) -> StreamingQuery:
+    """Running clicks per (event-time bucket, city, ad); late clicks still
+    count, since no watermark closes a bucket.  State and store hold one row
+    per bucket; the sliding windows are made of them on reading."""
+    start = F.timestamp_millis(floor_millis(F.unix_millis("event_time"), interval_millis(slide)))
+    counts = (parse_ad_clicks(records, dedupe).groupBy(start.alias("bucket_start"), "city", "ad_id")
+              .agg(F.count(F.lit(1)).alias("click_count")))
+    store = KeyValueTable(records.sparkSession, run.path("city_ad_traffic"), TRAFFIC_KEYS,
+                          ["click_count"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
@@ -231,10 +222,13 @@ def start_city_ad_traffic(records: DataFrame, run: StreamRun, window: str = "60
     return _start(counts, run, "city_ad_traffic", trigger, sink)
 
 
-def city_ad_traffic_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    store = KeyValueTable(spark, run.path("city_ad_traffic"),
-                          ["window_start", "window_end", "city", "ad_id"], ["click_count"])
-    return store.latest()
+def city_ad_traffic_result(spark: SparkSession, run: StreamRun, window: str = "60 seconds",
+                           slide: str = "10 seconds") -> DataFrame:
+    """Clicks per (sliding window, city, ad) from the stored buckets."""
+    buckets = KeyValueTable(spark, run.path("city_ad_traffic"), TRAFFIC_KEYS, ["click_count"]).latest()
+    return ads.sliding_windows(
+        buckets.select(F.unix_millis("bucket_start").alias("_bucket_ms"), "city",
+                       F.col("ad_id").cast("bigint").alias("ad_id"), "click_count"), window, slide)
 
 
 # ---- rankings -----------------------------------------------------------------
@@ -249,7 +243,7 @@ def _rerank_touched(area_store: KeyValueTable, touched: DataFrame, n: int | None
 
 def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3,
                            trigger: dict = LIVE_TRIGGER,
-                           dedupe_horizon: str | None = None) -> StreamingQuery:
+                           dedupe: bool = True) -> StreamingQuery:
     """Keep one JSON ranking of the top ``n`` ads per (date, area).
 
     The per-(date, area, ad) counts are a streaming aggregation; each batch
@@ -257,7 +251,7 @@ def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3
     over all their counts and upserts their JSON text.
     """
     spark = records.sparkSession
-    counts = (stream_clicks(records, dedupe_horizon).groupBy(*AREA_KEYS)
+    counts = (parse_ad_clicks(records, dedupe).groupBy(*AREA_KEYS)
               .agg(F.count(F.lit(1)).alias("click_count")))
     area_store = counts_store(spark, run, "area_counts", AREA_KEYS)
     rankings = KeyValueTable(spark, run.path("top_ads_json"), ["date", "area"], ["top_ads_json"],
@@ -318,7 +312,7 @@ def _span_days(as_of, span: str) -> list[dt.date]:
 def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 seconds",
                          bucket: str = "10 seconds", clock: Callable[[], object] = _now,
                          trigger: dict = TREND_TRIGGER,
-                         dedupe_horizon: str | None = None,
+                         dedupe: bool = True,
                          out: Callable[[str], None] | None = None) -> StreamingQuery:
     """Refresh the last-minute trend every 10 seconds.
 
@@ -331,7 +325,7 @@ def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 sec
     spark = records.sparkSession
     bucket_ms = interval_millis(bucket)
     start_ms = floor_millis(F.unix_millis("event_time"), bucket_ms)
-    counts = (stream_clicks(records, dedupe_horizon)
+    counts = (parse_ad_clicks(records, dedupe)
               .groupBy(utc_date_of_millis(start_ms).alias("day"),
                        F.timestamp_millis(start_ms).alias("bucket_start"))
               .agg(F.count(F.lit(1)).alias("click_count")))
@@ -461,11 +455,11 @@ class BlacklistLoop:
 def start_blacklist_loop(records: DataFrame, run: StreamRun, threshold: int = ads.DEFAULT_THRESHOLD,
                          outputs: tuple[str, ...] = (), n: int | None = 3,
                          trigger: dict = LIVE_TRIGGER,
-                         dedupe_horizon: str | None = None) -> StreamingQuery:
+                         dedupe: bool = True) -> StreamingQuery:
     """Run :class:`BlacklistLoop` on the de-duplicated record stream."""
     loop = BlacklistLoop(records.sparkSession, run, threshold, outputs, n)
-    return _start(dedupe_records(records, dedupe_horizon), run, "blacklist", trigger, loop,
-                  mode="append")
+    records = records.dropDuplicates(RECORD_KEY) if dedupe else records
+    return _start(records, run, "blacklist", trigger, loop, mode="append")
 
 
 def blacklist_result(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -482,54 +476,66 @@ def kept_clicks_result(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # ---- replays of stored records ----------------------------------------------------
 
-def _replay(spark: SparkSession, folder: str, label: str):
+def _replay(spark: SparkSession, folder: str, label: str,
+            *starts: Callable[[DataFrame, StreamRun], StreamingQuery]) -> StreamRun:
+    """Run queries over the stored log as it came in, one day of arrivals at a
+    time: each day lands in the source folder, and the queries go on from their
+    checkpoints.  So a day is a micro-batch, whatever the size of the log."""
     run = StreamRun(run_folder(spark, label))
-    records = click_records_from_files(spark, table_path(folder, CLICK_LOG))
-    return run, records
+    log = spark.read.schema(AD_CLICK_RECORD).parquet(table_path(folder, CLICK_LOG))
+    days = log.select(utc_date(F.col("arrival_time")).alias("day")).distinct().collect()
+    for day in sorted((r.day for r in days), key=lambda d: (d is not None, d)):
+        start = epoch_millis(f"{day} 00:00:00") if day else None
+        ms = F.unix_millis("arrival_time")
+        arrived = ms.isNull() if day is None else (ms >= start) & (ms < start + 86_400_000)
+        log.where(arrived).write.mode("append").parquet(run.path("landed"))
+        records = click_records_from_files(spark, run.path("landed"))
+        wait_for([begin(records, run) for begin in starts])
+    return run
+
+
+def _to_end(start: Callable[..., StreamingQuery],
+            **options) -> Callable[[DataFrame, StreamRun], StreamingQuery]:
+    return lambda records, run: start(records, run, trigger=REPLAY_TRIGGER, **options)
 
 
 def stream_ad_click_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the click log through the running-count job; final clicks per
     (date, area, city, ad)."""
-    run, records = _replay(spark, folder, "stream_ad_click_counts")
-    wait_for([start_rejects(records, run, REPLAY_TRIGGER),
-              start_ad_click_counts(records, run, REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_ad_click_counts",
+                  _to_end(start_rejects), _to_end(start_ad_click_counts))
     return running_counts_result(spark, run, "ad_click_counts", COUNT_KEYS)
 
 
 def stream_ad_click_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the per-area running counts; final clicks per (date,
     area, ad)."""
-    run, records = _replay(spark, folder, "stream_ad_click_counts_by_area")
-    wait_for([start_rejects(records, run, REPLAY_TRIGGER),
-              start_ad_click_counts_by_area(records, run, REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_ad_click_counts_by_area",
+                  _to_end(start_rejects), _to_end(start_ad_click_counts_by_area))
     return running_counts_result(spark, run, "ad_click_counts_by_area", AREA_KEYS)
 
 
 def stream_ad_click_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the watermarked day counts; final clicks per (date,
     area, city, ad) that arrived before their day was closed."""
-    run, records = _replay(spark, folder, "stream_ad_click_counts_watermarked")
-    wait_for([start_rejects(records, run, REPLAY_TRIGGER),
-              start_ad_click_counts_watermarked(records, run, trigger=REPLAY_TRIGGER)])
-    return running_counts_result(spark, run, "ad_click_counts_watermarked", COUNT_KEYS)
+    run = _replay(spark, folder, "stream_ad_click_counts_watermarked",
+                  _to_end(start_rejects), _to_end(start_ad_click_counts_watermarked))
+    return watermarked_counts_result(spark, run)
 
 
 def stream_city_ad_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the sliding-window job; final clicks per (60 s window
     sliding by 10 s, city, ad)."""
-    run, records = _replay(spark, folder, "stream_city_ad_traffic")
-    wait_for([start_rejects(records, run, REPLAY_TRIGGER),
-              start_city_ad_traffic(records, run, trigger=REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_city_ad_traffic",
+                  _to_end(start_rejects), _to_end(start_city_ad_traffic))
     return city_ad_traffic_result(spark, run)
 
 
 def stream_top_ads_per_area(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the ranking job; final JSON top-3 ranking per (date,
     area)."""
-    run, records = _replay(spark, folder, "stream_top_ads_per_area")
-    wait_for([start_rejects(records, run, REPLAY_TRIGGER),
-              start_top_ads_per_area(records, run, 3, REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_top_ads_per_area",
+                  _to_end(start_rejects), _to_end(start_top_ads_per_area, n=3))
     return top_ads_json_result(spark, run)
 
 
@@ -540,39 +546,35 @@ STREAM_TREND_AS_OF = "2025-07-28 12:00:00"
 def stream_ad_click_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the trend job and read the last minute before the
     trend moment in 10-second buckets."""
-    run, records = _replay(spark, folder, "stream_ad_click_trend")
-    wait_for([start_rejects(records, run, REPLAY_TRIGGER),
-              start_ad_click_trend(records, run, clock=lambda: STREAM_TREND_AS_OF,
-                                   trigger=REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_ad_click_trend", _to_end(start_rejects),
+                  _to_end(start_ad_click_trend, clock=lambda: STREAM_TREND_AS_OF))
     return ad_click_trend_result(spark, run, STREAM_TREND_AS_OF)
 
 
 def stream_ad_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the blacklist loop; the users on the list at the end."""
-    run, records = _replay(spark, folder, "stream_ad_blacklist")
-    wait_for([start_blacklist_loop(records, run, trigger=REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_ad_blacklist", _to_end(start_blacklist_loop))
     return blacklist_result(spark, run)
 
 
 def stream_drop_blacklisted(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the blacklist loop; the clicks that passed the list as
     it stood before their micro-batch."""
-    run, records = _replay(spark, folder, "stream_drop_blacklisted")
-    wait_for([start_blacklist_loop(records, run, trigger=REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_drop_blacklisted", _to_end(start_blacklist_loop))
     return kept_clicks_result(spark, run)
 
 
 def stream_ad_click_counts_excluding_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the blacklist loop; running clicks per (date, area,
     city, ad) of the clicks that passed the list."""
-    run, records = _replay(spark, folder, "stream_ad_click_counts_excluding_blacklist")
-    wait_for([start_blacklist_loop(records, run, outputs=("counts",), trigger=REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_ad_click_counts_excluding_blacklist",
+                  _to_end(start_blacklist_loop, outputs=("counts",)))
     return _typed_counts(counts_store(spark, run, "kept_counts", COUNT_KEYS).latest(), COUNT_KEYS)
 
 
 def stream_top_ads_per_area_excluding_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the blacklist loop; JSON top-3 ranking per (date,
     area) of the clicks that passed the list."""
-    run, records = _replay(spark, folder, "stream_top_ads_per_area_excluding_blacklist")
-    wait_for([start_blacklist_loop(records, run, outputs=("top_ads",), trigger=REPLAY_TRIGGER)])
+    run = _replay(spark, folder, "stream_top_ads_per_area_excluding_blacklist",
+                  _to_end(start_blacklist_loop, outputs=("top_ads",)))
     return top_ads_json_result(spark, run, "kept_top_ads_json")

@@ -63,3 +63,11 @@ def test_parameter_tables_are_built_in_the_jvm(spark, sf0001):
     # Flow steps come from a literal array, not from rows sent by Python.
     plan = plan_text(jobs.page_conversion(spark, sf0001))
     assert "ExistingRDD" not in plan and "Generate inline" in plan
+
+
+def test_time_filters_pass_below_the_removal_of_copies(spark, sf0001):
+    from clickloom import jobs
+    plan = jobs.ad_click_trend(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") < plan.rindex("Filter")
+    counts = jobs.ad_click_counts(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
+    assert "Sort" not in counts

@@ -11,9 +11,10 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.plans import ads
-from clickloom.sources.clicks import parse_ad_clicks
+from clickloom.sources.clicks import ad_click_rejects, parse_ad_clicks
 from clickloom.streaming import jobs as S
 from clickloom.streaming.source import click_records_from_files
 from rows import click_records, records_df
@@ -139,20 +140,22 @@ def test_top_ads_and_trend_streams(spark, run, source_dir):
                             "(2019-06-23 04:01:00,1)"]
 
 
-def test_watermarked_counts_drop_late_clicks(spark, run, source_dir):
-    # Made-up clicks.  Spark filters late rows with the watermark of the
-    # micro-batch before, so the late click comes two batches after the jump
-    # in event time.
-    late = [["1561262401000 north bj 1 1"],
-            ["1561435200000 north bj 1 1"],
-            ["1561435201000 north bj 1 1"],
-            ["1561262402000 north bj 1 1"]]
-    write_batches(source_dir, click_records(late))
+# Made-up clicks of two days.  Spark filters late rows with the watermark of the
+# micro-batch before, so the last click comes two batches after the jump in time.
+TWO_DAYS = [["1561262401000 north bj 1 1"], ["1561435200000 north bj 1 1"],
+            ["1561435201000 north bj 1 1"], ["1561262402000 north bj 1 1"]]
+
+
+@pytest.mark.parametrize("arrival_days, first_day", [((23, 25, 25, 25), 1), ((23, 23, 23, 23), 2)])
+def test_watermarked_counts_drop_late_clicks_only(spark, run, source_dir, arrival_days, first_day):
+    # Where all arrive on the 23rd, two clocks run ahead, and nothing is late.
+    batches = [[(p, o, dt.datetime(2019, 6, day, 12), line) for p, o, _, line in batch]
+               for batch, day in zip(click_records(TWO_DAYS), arrival_days)]
+    write_batches(source_dir, batches)
     S.wait_for([S.start_ad_click_counts_watermarked(stream(spark, source_dir), run, "1 hour",
                                                     REPLAY)])
-    got = S.running_counts_result(spark, run, "ad_click_counts_watermarked", S.COUNT_KEYS)
-    # The last click is two days behind the watermark and is dropped.
-    assert as_set(got) == [(D23, "north", "bj", 1, 1), (dt.date(2019, 6, 25), "north", "bj", 1, 2)]
+    assert as_set(S.watermarked_counts_result(spark, run)) == [
+        (D23, "north", "bj", 1, first_day), (dt.date(2019, 6, 25), "north", "bj", 1, 2)]
 
 
 @pytest.mark.parametrize("stream_name,batch_name", [
@@ -161,14 +164,11 @@ def test_watermarked_counts_drop_late_clicks(spark, run, source_dir):
     ("stream_top_ads_per_area", "top_ads_json"),
     ("stream_ad_blacklist", "ad_blacklist"),
     ("stream_city_ad_traffic", "city_ad_traffic"),
-    ("stream_drop_blacklisted", "parse_ad_clicks"),
 ])
 def test_stream_replay_of_dirty_log_equals_batch(spark, odd, stream_name, batch_name):
     from clickloom import jobs
     got = getattr(S, stream_name)(spark, odd)
     want = getattr(jobs, batch_name)(spark, odd)
-    # The stored log replays as one micro-batch, so nothing is dropped before
-    # the blacklist exists and the kept clicks are all valid clicks.
     assert as_set(got.select(*want.columns)) == as_set(want)
 
 
@@ -183,19 +183,52 @@ def test_stream_counts_excluding_blacklist_stay_between_bounds(spark, odd):
     assert all(got.get(k, 0) >= v for k, v in strict.items())
 
 
-def test_bounded_record_dedupe_drops_copies_within_the_horizon(spark, run, source_dir):
-    # Made-up records in arrival order; the copy of offset 0 comes one batch
-    # later with the same arrival time, as a re-delivery does.
-    batches = click_records(repeat_first=True)
-    write_batches(source_dir, batches)
-    records = stream(spark, source_dir)
-    S.wait_for([S.start_ad_click_counts(records, run, REPLAY, dedupe_horizon="1 hour"),
-                S.start_blacklist_loop(records, run, threshold=3, trigger=REPLAY,
-                                       dedupe_horizon="1 hour")])
+def test_replay_drops_clicks_of_users_listed_on_an_earlier_day(spark, sf001):
+    from clickloom import jobs
+    every, strict = jobs.parse_ad_clicks(spark, sf001).count(), jobs.drop_blacklisted(spark, sf001).count()
+    kept = S.stream_drop_blacklisted(spark, sf001).count()
+    assert strict < kept < every
+    counts = S.stream_ad_click_counts_excluding_blacklist(spark, sf001)
+    assert counts.groupBy().sum("click_count").first()[0] == kept
+    by_area = counts.groupBy("date", "area", "ad_id").agg({"click_count": "sum"}).withColumnRenamed(
+        "sum(click_count)", "click_count")
+    rankings = S.stream_top_ads_per_area_excluding_blacklist(spark, sf001)
+    assert as_set(rankings) == as_set(ads.ranking_json(ads.rank_ads(by_area, 3)))
+
+
+def test_watermarked_replay_loses_little(spark, sf001):
+    from clickloom import jobs
+    every = jobs.parse_ad_clicks(spark, sf001).count()
+    kept = S.stream_ad_click_counts_watermarked(spark, sf001).groupBy().sum("click_count").first()[0]
+    assert 0.9 * every < kept < every
+
+
+def test_a_topic_without_copies_needs_no_record_keys(spark, run, source_dir):
+    write_batches(source_dir, click_records())
+    S.wait_for([S.start_ad_click_counts(stream(spark, source_dir), run, REPLAY, dedupe=False)])
     batch = parse_ad_clicks(records_df(spark, click_records()))
     got = S.running_counts_result(spark, run, "ad_click_counts", S.COUNT_KEYS)
     assert as_set(got) == as_set(ads.ad_click_counts(batch))
-    assert as_set(S.blacklist_result(spark, run)) == [(1,)]
+
+
+# Made-up lines: a zero-padded id, a time past the year 9999, and one that fits no timestamp.
+LONG_NUMBERS = ["1753660800000 a b 00000000000000000000012 2", "1753660800000000 a b 1 2",
+                "1753660800000000000 a b 1 2"]
+
+
+def test_long_numbers_are_clicks_if_they_fit(spark, run, source_dir):
+    records = click_records([LONG_NUMBERS])
+    batch = records_df(spark, records)
+    clicks = parse_ad_clicks(batch).selectExpr("cast(event_time as string) as time", "user_id")
+    assert sorted(r.user_id for r in clicks.collect()) == [1, 12]
+    assert any("57541" in r.time for r in clicks.collect())
+    assert [r.line for r in ad_click_rejects(batch).collect()] == LONG_NUMBERS[2:]
+    write_batches(source_dir, records)
+    S.wait_for([S.start_ad_click_counts(stream(spark, source_dir), run, REPLAY),
+                S.start_rejects(stream(spark, source_dir), run, REPLAY)])
+    counts = S.running_counts_result(spark, run, "ad_click_counts", S.COUNT_KEYS)
+    assert counts.groupBy().sum("click_count").first()[0] == 2
+    assert S.rejects_result(spark, run).count() == 1
 
 
 def test_snapshots_keep_results_and_replays_exact(spark, run, source_dir, monkeypatch):
@@ -236,7 +269,7 @@ def test_jdbc_batch_writer_applies_each_batch_once(spark, tmp_path, monkeypatch)
         return session.sql(query.replace(self.table, "counts_table"))
 
     def append(df, url, name, properties=None, batchsize=1000, num_partitions=None):
-        df.write.mode("append").parquet(table)
+        df.coalesce(1).write.mode("append").parquet(table)
 
     monkeypatch.setattr(jdbc.JdbcBatchWriter, "_read", read)
     monkeypatch.setattr(jdbc, "append_jdbc", append)
@@ -245,6 +278,8 @@ def test_jdbc_batch_writer_applies_each_batch_once(spark, tmp_path, monkeypatch)
     first = ads.ad_click_counts(clicks.where("kafka_offset < 3"))
     second = ads.ad_click_counts(clicks)
     writer(first, 0)
+    # A batch that failed after some of its partitions were committed.
+    append(second.orderBy(*S.COUNT_KEYS).limit(2).withColumn("batch_id", F.lit(1).cast("long")), "", "")
     writer(second, 1)
     writer(second, 1)
     assert spark.read.parquet(table).where("batch_id = 1").count() == second.count()
