@@ -42,6 +42,12 @@ SAMPLE_TASK = TaskConditions.from_json(SAMPLE_TASK_JSON)
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
 UNREADABLE_ACTIONS_TABLE = "user_visit_action_unreadable"
 
+# Catalog tables of the other side outputs: rejected topic records, encoded
+# lines, and the drawn session sample.
+CLICK_REJECTS_TABLE = "ad_click_rejects"
+CLICK_LINES_TABLE = "ad_click_lines"
+SESSION_SAMPLE_TABLE = "session_sample"
+
 # Sample size and seed of the session sampling jobs.
 SAMPLE_SIZE = 1000
 SAMPLE_SEED = 42
@@ -57,22 +63,31 @@ def _actions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ACTIONS)
 
 
-def _task_actions(spark: SparkSession, folder: str) -> DataFrame:
-    # The kept rows feed several branches of each analysis; cutting the
-    # lineage runs the semi joins once instead of once per branch.
-    return cut_lineage(filter_actions(_actions(spark, folder), read_table(spark, folder, USERS),
-                                      SAMPLE_TASK))
+def _task_actions(spark: SparkSession, folder: str, *columns: str, reread: bool = False) -> DataFrame:
+    """The given columns of the actions that meet the sample task.  With
+    ``reread``, for analyses that read their input several times, they are
+    written once to the checkpoint folder instead of being selected anew."""
+    kept = filter_actions(_actions(spark, folder), read_table(spark, folder, USERS),
+                          SAMPLE_TASK).select(*columns)
+    return cut_lineage(kept) if reread else kept
 
 
 def _clicks(spark: SparkSession, folder: str) -> DataFrame:
     return click_source.parse_ad_clicks(read_table(spark, folder, CLICK_LOG))
 
 
+def _side_table(rows: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
+    """Store a side output as a catalog table below the shared folder."""
+    return overwrite_partitioned_table(rows, name, None, run_folder(rows.sparkSession, f"tables/{name}"),
+                                       file_format)
+
+
 # ---- action table -----------------------------------------------------------
 
 def normalize_actions(spark, folder):
     """Typed actions: real dates and UTC times, null for -1 click ids, id lists as arrays, and
-    the action kind."""
+    the action kind; rows with an unreadable date or time go to a side table."""
+    _side_table(unreadable_actions(spark, folder), UNREADABLE_ACTIONS_TABLE)
     return action_source.normalize_actions(_actions(spark, folder))
 
 
@@ -85,8 +100,6 @@ def action_table_overwrite(spark, folder):
     checkpoint folder on each run, so a stale folder of an earlier session
     never blocks the write.
     """
-    overwrite_partitioned_table(unreadable_actions(spark, folder), UNREADABLE_ACTIONS_TABLE,
-                                None, run_folder(spark, f"tables/{UNREADABLE_ACTIONS_TABLE}"))
     return overwrite_partitioned_table(normalize_actions(spark, folder), TYPED_ACTIONS_TABLE,
                                        "date", run_folder(spark, f"tables/{TYPED_ACTIONS_TABLE}"))
 
@@ -153,8 +166,10 @@ def session_duration_distribution(spark, folder):
 
 
 def sample_sessions(spark, folder):
-    """A seeded sample of about 1000 sessions, in proportion to each (day, hour)."""
-    return sessions.sample_sessions(_actions(spark, folder), SAMPLE_SIZE, SAMPLE_SEED)
+    """A seeded sample of about 1000 sessions, in proportion to each (day, hour), stored as a
+    table."""
+    return _side_table(sessions.sample_sessions(_actions(spark, folder), SAMPLE_SIZE, SAMPLE_SEED),
+                       SESSION_SAMPLE_TABLE)
 
 
 def top_products_per_area(spark, folder):
@@ -194,48 +209,59 @@ def filter_actions_by_conditions(spark, folder):
 
 def top_categories_filtered(spark, folder):
     """Top 10 categories among the actions that meet the sample task."""
-    return categories.top_categories(_task_actions(spark, folder), 10)
+    return categories.top_categories(_task_actions(spark, folder,
+        "click_category_id", "order_category_ids", "pay_category_ids"), 10)
 
 
 def top_categories_per_day_filtered(spark, folder):
     """Top 10 categories of each day among the actions that meet the sample task."""
-    return categories.top_categories_per_day(_task_actions(spark, folder), 10)
+    return categories.top_categories_per_day(_task_actions(spark, folder,
+        "date", "click_category_id", "order_category_ids", "pay_category_ids"), 10)
 
 
 def top_sessions_per_category_filtered(spark, folder):
     """Top sessions of the top categories among the actions that meet the sample task."""
-    return categories.top_sessions_per_category(_task_actions(spark, folder), 10, 10)
+    return categories.top_sessions_per_category(_task_actions(spark, folder,
+        "session_id", "click_category_id", "order_category_ids", "pay_category_ids", reread=True), 10, 10)
 
 
 def page_conversion_filtered(spark, folder):
     """Page-flow conversion among the actions that meet the sample task."""
-    return pages.page_conversion(_task_actions(spark, folder), SAMPLE_TASK.target_page_flow)
+    return pages.page_conversion(_task_actions(spark, folder,
+        "session_id", "page_id", "action_time", reread=True), SAMPLE_TASK.target_page_flow)
 
 
 def page_dwell_time_filtered(spark, folder):
     """Average dwell per page among the actions that meet the sample task."""
-    return pages.page_dwell_time(_task_actions(spark, folder))
+    return pages.page_dwell_time(_task_actions(spark, folder,
+        "session_id", "page_id", "action_time", reread=True))
 
 
 def session_step_distribution_filtered(spark, folder):
     """Step-count distribution of sessions among the actions that meet the sample task."""
-    return sessions.session_step_distribution(_task_actions(spark, folder))
+    return sessions.session_step_distribution(_task_actions(spark, folder,
+        "session_id"))
 
 
 def session_duration_distribution_filtered(spark, folder):
     """Duration distribution of sessions among the actions that meet the sample task."""
-    return sessions.session_duration_distribution(_task_actions(spark, folder))
+    return sessions.session_duration_distribution(_task_actions(spark, folder,
+        "session_id", "action_time"))
 
 
 def sample_sessions_filtered(spark, folder):
     """A seeded stratified session sample among the actions that meet the sample task."""
-    return sessions.sample_sessions(_task_actions(spark, folder), SAMPLE_SIZE, SAMPLE_SEED)
+    return sessions.sample_sessions(
+        _task_actions(spark, folder, "user_id", "session_id", "action_time", "search_keyword",
+                      "click_category_id"), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 # ---- ad-click log -------------------------------------------------------------
 
 def parse_ad_clicks(spark, folder):
-    """Valid clicks of the click log, one per record, with event time and UTC date."""
+    """Valid clicks of the click log, one per record, with event time and UTC date; the other
+    records go to a side table."""
+    _side_table(ad_click_rejects(spark, folder), CLICK_REJECTS_TABLE)
     return _clicks(spark, folder)
 
 
@@ -250,8 +276,10 @@ def ad_click_rejects_by_kind(spark, folder):
 
 
 def encode_ad_clicks(spark, folder):
-    """Valid clicks written back as wire-format lines."""
-    return click_source.encode_ad_clicks(_clicks(spark, folder))
+    """Valid clicks written back as wire-format lines, also to text files."""
+    lines = click_source.encode_ad_clicks(_clicks(spark, folder))
+    _side_table(lines.select("line"), CLICK_LINES_TABLE, "text")
+    return lines
 
 
 def ad_user_daily_clicks(spark, folder):

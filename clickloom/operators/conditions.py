@@ -10,6 +10,7 @@ page adjacency stays intact.
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
@@ -39,6 +40,14 @@ def _list(value, cast) -> tuple | None:
     return tuple(cast(v) for v in value)
 
 
+def _task_object(text: str) -> dict:
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        # Job files also hold tasks with bare keys: {startDate: "2025-06-01", ...}
+        return json.loads(re.sub(r"([{,]\s*)([A-Za-z_]\w*)(\s*:)", r'\1"\2"\3', text))
+
+
 @dataclass(frozen=True)
 class TaskConditions:
     """Parameters of one analysis run.
@@ -63,9 +72,10 @@ class TaskConditions:
     def from_json(cls, text: str | dict) -> "TaskConditions":
         """Read a task from its JSON object (camelCase or snake_case keys).
 
-        Lists may be JSON arrays or comma-joined text.
+        Lists may be JSON arrays or comma-joined text, and keys may lack their
+        quotes.  An unknown key is an error.
         """
-        raw = json.loads(text) if isinstance(text, str) else dict(text)
+        raw = _task_object(text) if isinstance(text, str) else dict(text)
         aliases = {
             "startDate": "start_date", "endDate": "end_date",
             "startAge": "start_age", "endAge": "end_age",
@@ -78,8 +88,9 @@ class TaskConditions:
         values = {}
         for key, value in raw.items():
             name = aliases.get(key, key)
-            if name in known:
-                values[name] = value
+            if name not in known:
+                raise ValueError(f"unknown task condition {key!r}")
+            values[name] = value
         return cls.of(**values)
 
     @classmethod

@@ -3,8 +3,8 @@
 Batch results are appended with Spark's JDBC writer, which opens one
 connection per partition and sends rows in batches of ``batchsize``.
 Streaming counts are written per micro-batch by :class:`JdbcBatchWriter`,
-which records each applied batch id in the target rows so that a replayed
-batch is recognised and skipped.
+which records the batch id in the target rows so that a replay adds only what
+is missing.
 
 These writers need a JDBC driver on the classpath and a reachable database;
 neither is part of this repository's test setup.
@@ -37,11 +37,10 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str]
 class JdbcBatchWriter:
     """``foreachBatch`` writer of absolute counts to a relational table.
 
-    Each micro-batch appends its changed keys with their absolute counts
-    and the batch id.  Before writing, the writer asks the table whether
-    that batch id is already there and skips it if so, so a batch is never
-    applied twice.  Readers take, per key, the row of the highest batch id
-    (see :meth:`current`).
+    Each micro-batch appends its changed keys with their absolute counts and
+    the batch id.  Partitions commit one by one, so a failed batch may be half
+    there: its replay reads the keys it already wrote and appends the rest.
+    Readers take, per key, the row of the highest batch id (see :meth:`current`).
     """
 
     def __init__(self, url: str, table: str, key_cols, properties: dict[str, str] | None = None):
@@ -56,20 +55,19 @@ class JdbcBatchWriter:
             reader = reader.option(key, value)
         return reader.load()
 
-    def applied(self, spark, batch_id: int) -> bool:
-        probe = self._read(spark, f"SELECT COUNT(*) AS n FROM {self.table} "
-                                  f"WHERE batch_id = {int(batch_id)}")
-        return probe.first()[0] > 0
+    def written(self, spark, batch_id: int) -> DataFrame:
+        """Keys of a batch that are in the table."""
+        return self._read(spark, f"SELECT {', '.join(self.key_cols)} FROM {self.table} "
+                                 f"WHERE batch_id = {int(batch_id)}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            if self.applied(spark, batch_id):
-                return
-        except Exception:
-            # The table does not exist yet: the first write creates it.
-            pass
-        append_jdbc(batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
+        rows = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        # Appending nothing creates the table if there is none yet, so an error
+        # in the read below is a real one.
+        append_jdbc(rows.limit(0), self.url, self.table, self.properties)
+        written = self.written(batch.sparkSession, batch_id).alias("w")
+        same = [F.col(f"r.{k}").eqNullSafe(F.col(f"w.{k}")) for k in self.key_cols]
+        append_jdbc(rows.alias("r").join(written, same, "left_anti"),
                     self.url, self.table, self.properties)
 
     def current(self, spark) -> DataFrame:

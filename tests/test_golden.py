@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from clickloom.operators.conditions import TaskConditions, filter_actions
 from clickloom.plans import ads, categories, pages, sessions
 from clickloom.sources.actions import in_date_range, normalize_actions
@@ -269,3 +270,30 @@ def test_time_parameters():
     assert epoch_millis("2019-06-23 04:00:00") == 1561262400000
     assert epoch_millis("2019-06-23T06:00:00+02:00") == 1561262400000
     assert epoch_millis(dt.datetime(2019, 6, 23, 4)) == 1561262400000
+
+
+def test_task_objects_with_bare_keys_and_unknown_keys():
+    from clickloom.operators.conditions import TaskConditions
+    task = TaskConditions.from_json('{startDate: "2019-06-01", endAge: 50, targetPageFlow: "1,2,3"}')
+    assert (task.start_date, task.end_age, task.target_page_flow) == ("2019-06-01", 50, (1, 2, 3))
+    with pytest.raises(ValueError, match="catgoryIds"):
+        TaskConditions.from_json('{"catgoryIds": [1]}')
+
+
+def test_side_outputs_are_stored(spark, sf0001):
+    from clickloom import jobs
+    jobs.normalize_actions(spark, sf0001)
+    assert spark.table(jobs.UNREADABLE_ACTIONS_TABLE).count() == jobs.unreadable_actions(spark, sf0001).count()
+    clicks = jobs.parse_ad_clicks(spark, sf0001)
+    assert spark.table(jobs.CLICK_REJECTS_TABLE).count() == jobs.ad_click_rejects(spark, sf0001).count() > 0
+    lines = jobs.encode_ad_clicks(spark, sf0001)
+    assert spark.table(jobs.CLICK_LINES_TABLE).count() == lines.count() == clicks.count()
+    sample = jobs.sample_sessions(spark, sf0001)
+    assert spark.table(jobs.SESSION_SAMPLE_TABLE).count() == sample.count() > 0
+
+
+def test_filtered_sample_holds_only_sessions_of_the_task(spark, sf0001):
+    from clickloom import jobs
+    kept = {r.session_id for r in jobs.filter_actions_by_conditions(spark, sf0001).select("session_id").collect()}
+    sample = [r.session_id for r in jobs.sample_sessions_filtered(spark, sf0001).collect()]
+    assert sample and len(sample) == len(set(sample)) and set(sample) <= kept
