@@ -111,21 +111,8 @@ def _typed_counts(df: DataFrame | None, keys) -> DataFrame | None:
                        for c in [*keys, "click_count"]])
 
 
-# Every this many micro-batches, a store rewrites the full state of the
-# dates a batch touched, so readers never go back further than that.
-SNAPSHOT_EVERY = 100
-
-
 def counts_store(spark: SparkSession, run: StreamRun, name: str, keys) -> KeyValueTable:
-    return KeyValueTable(spark, run.path(name), keys, ["click_count"], partition_col="date",
-                         snapshot_every=SNAPSHOT_EVERY)
-
-
-def _snapshot_if_due(store: KeyValueTable, batch: DataFrame, batch_id: int) -> None:
-    if store.snapshot_due(batch_id):
-        # The dates one micro-batch touched: a handful of values.
-        dates = [r[0] for r in batch.select(store.partition_col).distinct().collect()]
-        store.snapshot(dates, batch_id)
+    return KeyValueTable(spark, run.path(name), keys, ["click_count"], partition_col="date")
 
 
 def start_running_counts(clicks: DataFrame, run: StreamRun, keys, name: str,
@@ -136,7 +123,6 @@ def start_running_counts(clicks: DataFrame, run: StreamRun, keys, name: str,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
-        _snapshot_if_due(store, batch, batch_id)
 
     return _start(counts, run, name, trigger, sink)
 
@@ -191,7 +177,6 @@ def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
-        _snapshot_if_due(store, batch, batch_id)
 
     return _start(counts, run, "ad_click_counts_watermarked", trigger, sink)
 
@@ -202,7 +187,12 @@ def watermarked_counts_result(spark: SparkSession, run: StreamRun) -> DataFrame:
     return counts.groupBy(*COUNT_KEYS).agg(F.sum("click_count").alias("click_count"))
 
 
-TRAFFIC_KEYS = ["bucket_start", "city", "ad_id"]
+TRAFFIC_KEYS = ["day", "bucket_start", "city", "ad_id"]
+
+
+def _traffic_store(spark: SparkSession, run: StreamRun) -> KeyValueTable:
+    return KeyValueTable(spark, run.path("city_ad_traffic"), TRAFFIC_KEYS, ["click_count"],
+                         partition_col="day")
 
 
 def start_city_ad_traffic(records: DataFrame, run: StreamRun, slide: str = "10 seconds",
@@ -210,11 +200,12 @@ def start_city_ad_traffic(records: DataFrame, run: StreamRun, slide: str = "10 s
     """Running clicks per (event-time bucket, city, ad); late clicks still
     count, since no watermark closes a bucket.  State and store hold one row
     per bucket; the sliding windows are made of them on reading."""
-    start = F.timestamp_millis(floor_millis(F.unix_millis("event_time"), interval_millis(slide)))
-    counts = (parse_ad_clicks(records, dedupe).groupBy(start.alias("bucket_start"), "city", "ad_id")
+    start_ms = floor_millis(F.unix_millis("event_time"), interval_millis(slide))
+    counts = (parse_ad_clicks(records, dedupe)
+              .groupBy(utc_date_of_millis(start_ms).alias("day"),
+                       F.timestamp_millis(start_ms).alias("bucket_start"), "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count")))
-    store = KeyValueTable(records.sparkSession, run.path("city_ad_traffic"), TRAFFIC_KEYS,
-                          ["click_count"])
+    store = _traffic_store(records.sparkSession, run)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
@@ -225,7 +216,7 @@ def start_city_ad_traffic(records: DataFrame, run: StreamRun, slide: str = "10 s
 def city_ad_traffic_result(spark: SparkSession, run: StreamRun, window: str = "60 seconds",
                            slide: str = "10 seconds") -> DataFrame:
     """Clicks per (sliding window, city, ad) from the stored buckets."""
-    buckets = KeyValueTable(spark, run.path("city_ad_traffic"), TRAFFIC_KEYS, ["click_count"]).latest()
+    buckets = _traffic_store(spark, run).latest()
     return ads.sliding_windows(
         buckets.select(F.unix_millis("bucket_start").alias("_bucket_ms"), "city",
                        F.col("ad_id").cast("bigint").alias("ad_id"), "click_count"), window, slide)
@@ -255,7 +246,7 @@ def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3
               .agg(F.count(F.lit(1)).alias("click_count")))
     area_store = counts_store(spark, run, "area_counts", AREA_KEYS)
     rankings = KeyValueTable(spark, run.path("top_ads_json"), ["date", "area"], ["top_ads_json"],
-                             partition_col="date", snapshot_every=SNAPSHOT_EVERY)
+                             partition_col="date")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -263,8 +254,6 @@ def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3
             area_store.upsert(batch, batch_id)
             touched = batch.select("date", "area").distinct()
             rankings.upsert(_rerank_touched(area_store, touched, n), batch_id)
-            _snapshot_if_due(area_store, batch, batch_id)
-            _snapshot_if_due(rankings, batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -298,7 +287,7 @@ def _trend_store(spark: SparkSession, run: StreamRun) -> KeyValueTable:
     # Laid out by the UTC day of the bucket, so a refresh reads only the
     # day(s) its span covers.
     return KeyValueTable(spark, run.path("trend_buckets"), ["day", "bucket_start"],
-                         ["click_count"], partition_col="day", snapshot_every=SNAPSHOT_EVERY)
+                         ["click_count"], partition_col="day")
 
 
 def _span_days(as_of, span: str) -> list[dt.date]:
@@ -333,7 +322,6 @@ def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 sec
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch, batch_id)
-        _snapshot_if_due(store, batch, batch_id)
         as_of = clock()
         buckets = store.latest(dates=_span_days(as_of, span))
         if buckets is not None:
@@ -380,8 +368,6 @@ def _accumulate(store: KeyValueTable, delta: DataFrame, keys, batch_id: int,
                           .alias("click_count")))
     totals = totals.persist()
     store.upsert(totals, batch_id)
-    if store.snapshot_due(batch_id):
-        store.snapshot(dates, batch_id)
     return totals
 
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.plans import ads
+from clickloom.sinks import keyvalue
 from clickloom.sources.clicks import ad_click_rejects, parse_ad_clicks
 from clickloom.streaming import jobs as S
 from clickloom.streaming.source import click_records_from_files
@@ -232,7 +233,8 @@ def test_long_numbers_are_clicks_if_they_fit(spark, run, source_dir):
 
 
 def test_snapshots_keep_results_and_replays_exact(spark, run, source_dir, monkeypatch):
-    monkeypatch.setattr(S, "SNAPSHOT_EVERY", 1)
+    monkeypatch.setattr(keyvalue.KeyValueTable.__init__, "__defaults__", (None, 1))
+    monkeypatch.setattr(keyvalue.MemberSet.__init__, "__defaults__", (1,))
     batches = click_records()
     loop = S.BlacklistLoop(spark, run, threshold=3, outputs=("counts", "top_ads"))
     frames = [records_df(spark, [b]) for b in batches]
@@ -253,6 +255,33 @@ def test_snapshots_keep_results_and_replays_exact(spark, run, source_dir, monkey
     assert as_set(S.top_ads_json_result(spark, other)) == as_set(ads.top_ads_json(batch, 3))
 
 
+def test_folders_of_a_store_level_off_and_a_replay_stays_exact(spark, run):
+    store = keyvalue.KeyValueTable(spark, run.path("counts"), ["date", "ad_id"], ["click_count"],
+                                   partition_col="date", snapshot_every=3)
+    members = keyvalue.MemberSet(spark, run.path("members"), "ad_id", snapshot_every=3)
+
+    def folders():
+        return sum("batch_id=" in os.path.basename(path) for path, _, _ in os.walk(run.folder))
+
+    # An old date that stops changing, and one that every batch writes to.
+    expected, sizes = {}, []
+    for batch in range(16):
+        rows = [(D24, batch % 4, batch)] + [(D23, batch, batch)] * (batch < 5)
+        frame = spark.createDataFrame(rows, "date date, ad_id long, click_count long")
+        before = store.latest(before_batch=batch)
+        assert (as_set(before) if before else []) == sorted((*k, v) for k, v in expected.items())
+        expected |= {(date, ad): n for date, ad, n in rows}
+        for _ in range(2):
+            # The second time is a replay of the batch.
+            store.upsert(frame, batch)
+            members.add(frame.select((F.col("click_count") + 100).alias("ad_id")), batch)
+        assert as_set(store.latest()) == sorted((*k, v) for k, v in expected.items())
+        sizes.append(folders())
+    assert as_set(store.latest(dates=[D23])) == [(D23, n, n) for n in range(5)]
+    assert as_set(members.members()) == [(n + 100,) for n in range(16)]
+    assert max(sizes[9:]) <= max(sizes[:9])
+
+
 def test_jdbc_batch_writer_applies_each_batch_once(spark, tmp_path, monkeypatch):
     from clickloom.sinks import jdbc
 
