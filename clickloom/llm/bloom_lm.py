@@ -9,8 +9,8 @@ single words are exact.
 The counts are gathered as sorted arrays, one per task and shard, and merged
 shard by shard, so no task holds the whole model.  A shard has the counts of
 its words and the filter of the pairs that end in them.  Scoring broadcasts
-the model in parts of bounded size and adds up what each part knows about a
-text: usually there is one part, and nothing is shuffled.
+the model in parts of bounded size, one after the other, and adds up what each
+part knows about a text: usually there is one part, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ SHARD_BYTES = 8_000_000
 PART_BYTES = 256_000_000
 PROBES = 8
 LEVEL_BASE = 1.5
-# Pairs seen less often say no more than their words do.
-LEAST_PAIRS = 2
 # Observations that the word's own probability weighs in its context.
 SMOOTHING = 20.0
 UNSEEN = 0.1
@@ -120,7 +118,7 @@ def _gather(docs: DataFrame, shift: int) -> DataFrame:
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
-    return 1 + np.floor(np.log(counts / LEAST_PAIRS) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
+    return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
 
 def _places(keys: np.ndarray, level: np.ndarray | int, probe: int, bits: np.ndarray | int) -> np.ndarray:
@@ -154,8 +152,7 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 waiting[kind].clear()
         (words, counts), (pairs, times) = (
             _summed(*map(np.concatenate, zip(m, *w))) for m, w in zip(merged, waiting))
-        often = times >= LEAST_PAIRS
-        data, bits = _filter(pairs[often], times[often])
+        data, bits = _filter(pairs, times)
         yield pa.RecordBatch.from_pydict({
             "shard": pa.array([shard], pa.int32()), "tokens": [int(counts.sum())], "words": [words.tobytes()],
             "counts": [counts.tobytes()], "filter": [data], "bits": [bits]})
@@ -184,14 +181,23 @@ def learn_language_model(docs: DataFrame) -> BloomModel:
 class Part:
     """Some neighbouring shards of a model, ready to be asked."""
 
-    def __init__(self, rows: list, shift: int, first: int, last: int):
-        self.shift, self.first, self.last = shift, first, last
-        join = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
-        self.words, self.counts = join("words", np.uint64), join("counts", np.int64)
-        self.filter = join("filter", np.uint8)
-        self.bits = np.zeros(last - first + 1, np.int64)
-        self.bits[[r.shard - first for r in rows]] = [r.bits for r in rows]
-        self.starts = np.cumsum(self.bits) - self.bits
+    def __init__(self, model: BloomModel, sizes: list, first: int, last: int):
+        self.shift, self.first, self.last = model.shift, first, last
+        words, self.bits = np.zeros((2, last - first + 1), np.int64)
+        for size in sizes:
+            if first <= size.shard <= last:
+                words[size.shard - first], self.bits[size.shard - first] = size.words, size.bits
+        self.starts, ends = np.cumsum(self.bits) - self.bits, np.cumsum(words)
+        self.words, self.counts = np.zeros(words.sum(), np.uint64), np.zeros(words.sum(), np.int64)
+        self.filter = np.zeros(self.bits.sum() // 8, np.uint8)
+        # Shards arrive a few at a time and go straight to their places.
+        for row in model.shards.where(F.col("shard").between(first, last)).toLocalIterator():
+            own = row.shard - first
+            place = slice(ends[own] - words[own], ends[own])
+            self.words[place] = np.frombuffer(row.words, np.uint64)
+            self.counts[place] = np.frombuffer(row.counts, np.int64)
+            start = self.starts[own] // 8
+            self.filter[start:start + len(row.filter)] = np.frombuffer(row.filter, np.uint8)
 
     def holds(self, tokens: np.ndarray) -> np.ndarray:
         shard = tokens >> np.uint64(64 - self.shift) if self.shift else np.zeros(len(tokens), np.uint64)
@@ -217,25 +223,24 @@ class Part:
                 asked = asked[(self.filter[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
             levels[asked] = level
             level += 1
-        return np.where(levels > 0, np.ceil(LEAST_PAIRS * LEVEL_BASE ** (levels - 1) - 1e-6), 0)
+        return np.where(levels > 0, np.ceil(LEVEL_BASE ** (levels - 1) - 1e-6), 0)
 
 
-def _parts(model: BloomModel, part_bytes: int) -> Iterator[Part]:
-    """The model in parts of at most ``part_bytes``, or of one shard each."""
-    sizes = model.shards.select("shard", F.expr(
-        "octet_length(words) + octet_length(counts) + octet_length(filter)").alias("size")).collect()
+def _parts(model: BloomModel, part_bytes: int) -> tuple[list, list[list[int]]]:
+    """Sizes of all shards, and the first and last shard of each part: parts
+    take at most ``part_bytes``, or are one shard each."""
+    sizes = model.shards.selectExpr("shard", "octet_length(words) div 8 AS words", "bits").collect()
     groups: list[list[int]] = [[0, 0]]
     held = 0
     for row in sorted(sizes):
-        if held and held + row.size > part_bytes:
+        size = 16 * row.words + row.bits // 8
+        if held and held + size > part_bytes:
             groups[-1][1] = row.shard - 1
             groups.append([row.shard, row.shard])
             held = 0
-        held += row.size
+        held += size
     groups[-1][1] = (1 << model.shift) - 1
-    for first, last in groups:
-        yield Part(model.shards.where(F.col("shard").between(first, last)).orderBy("shard").collect(),
-                   model.shift, first, last)
+    return sizes, groups
 
 
 def score_language_model(docs: DataFrame, model: BloomModel, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -249,7 +254,7 @@ def score_language_model(docs: DataFrame, model: BloomModel, part_bytes: int = P
     names = ("n_tokens", "n_known", "base_score", "score")
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     log_mass = np.log10(model.tokens + UNSEEN * (model.vocabulary + 1))
-    parts = [docs.sparkSession.sparkContext.broadcast(p) for p in _parts(model, part_bytes)]
+    sizes, parts = _parts(model, part_bytes)
     source = docs.select(F.col("doc_id").cast("long"), "text")
     if len(parts) > 1:
         # The parts' sums meet by row, so that equal ids stay apart.
@@ -280,10 +285,14 @@ def score_language_model(docs: DataFrame, model: BloomModel, part_bytes: int = P
                         [*(part[c] for c in reversed(ids)), *map(pa.array, values)], [*reversed(ids), *names])
         return of_batches
 
-    found = [source.mapInArrow(scores(p), schema) for p in parts]
-    if len(found) == 1:
-        return found[0]
-    every = found[0]
-    for further in found[1:]:
-        every = every.unionByName(further)
-    return (every.groupBy("row", "doc_id").agg(*(F.sum(n).alias(n) for n in names)).drop("row"))
+    every = None
+    for first, last in parts:
+        held = docs.sparkSession.sparkContext.broadcast(Part(model, sizes, first, last))
+        found = source.mapInArrow(scores(held), schema)
+        if len(parts) == 1:
+            return found
+        # The sums are stored, so that this part can make room for the next.
+        found = cut_lineage(found)
+        held.destroy()
+        every = found if every is None else every.unionByName(found)
+    return every.groupBy("row", "doc_id").agg(*(F.sum(n).alias(n) for n in names)).drop("row")

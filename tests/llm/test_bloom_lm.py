@@ -31,11 +31,11 @@ def plain_scores(training: list, texts: list) -> list[tuple]:
         for before, token in zip(["", *tokens], tokens):
             chance = (words[token] + 0.1) / mass
             count = 0
-            if pairs[before, token] >= 2:
+            if pairs[before, token]:
                 level = 0
-                while 2 * 1.5 ** (level + 1) <= pairs[before, token] + 1e-6:
+                while 1.5 ** (level + 1) <= pairs[before, token] + 1e-6:
                     level += 1
-                count = math.ceil(2 * 1.5**level - 1e-6)
+                count = math.ceil(1.5**level - 1e-6)
             base += math.log10(chance)
             score += math.log10((min(count, words[token]) + 20 * chance) / (words[before] + 20))
         out.append((len(tokens), sum(t in words for t in tokens), base, score))
@@ -59,10 +59,17 @@ def test_scores_equal_exact_counts(spark, monkeypatch, part_bytes, shard_bytes):
 
 
 def test_filter_returns_each_level(spark):
-    counts = np.arange(2, 3000)
+    counts = np.arange(1, 3000)
     levels = bloom_lm._levels(counts)
-    least = np.ceil(2 * 1.5 ** (levels - 1) - 1e-6)
-    assert (least <= counts).all() and (counts < 2 * 1.5**levels + 1e-6).all()
+    least = np.ceil(1.5 ** (levels - 1) - 1e-6)
+    assert (least <= counts).all() and (counts < 1.5**levels + 1e-6).all()
+
+
+def test_a_pair_seen_once_counts(spark):
+    model = learn_language_model(documents(spark, ["red fox", "blue owl"]))
+    seen, unseen = score_language_model(documents(spark, ["red fox", "red owl"]), model).orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(unseen.base_score)
+    assert seen.score > unseen.score
 
 
 def test_odd_rows_and_empty_tables(spark):
