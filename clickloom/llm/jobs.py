@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm import (bloom_lm, decontamination, packing, quality, sharding, simhash, substring_dedup,
-                           toxicity, url_filter)
+                           toxicity, two_fit_packing, url_filter)
 from clickloom.llm.examples import in_fold
 from clickloom.sources.tables import read_table
 
@@ -101,3 +101,11 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack_documents(read_table(spark, folder, DOCUMENTS))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def tightly_packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document, or piece of a longer one, stands in as few token
+    sequences of 2048 as best two-fit needs, with a checksum of its token ids."""
+    pieces = two_fit_packing.document_pieces(read_table(spark, folder, DOCUMENTS))
+    return two_fit_packing.pack_pieces(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))

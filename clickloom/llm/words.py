@@ -100,6 +100,17 @@ def find_words(column: pa.Array, lower: bool = False, between: np.ndarray = SPAC
     return Words(data, starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, places))
 
 
+def word_strings(words: Words) -> pa.LargeStringArray:
+    """The words as an array of strings."""
+    steps = np.zeros(len(words.data) + 1, np.int8)
+    steps[words.starts] += 1
+    steps[words.ends] -= 1
+    inside = np.cumsum(steps[:-1], dtype=np.int8).astype(bool)
+    offsets = np.r_[0, np.cumsum(words.ends - words.starts)].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(words.starts), pa.py_buffer(offsets),
+                                            pa.py_buffer(words.data[inside]))
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 to base**(n - 1), modulo 2**64."""
     out = np.full(max(n, 1), base & _MASK, dtype=np.uint64)
