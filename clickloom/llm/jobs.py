@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import (bloom_lm, decontamination, packing, quality, sharding, simhash, substring_dedup,
+from clickloom.llm import (bloom_lm, decontamination, merkle, packing, quality, sharding, simhash, substring_dedup,
                            toxicity, two_fit_packing, url_filter)
 from clickloom.llm.examples import in_fold
 from clickloom.sources.tables import read_table
@@ -109,3 +109,25 @@ def tightly_packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = two_fit_packing.document_pieces(read_table(spark, folder, DOCUMENTS))
     return two_fit_packing.pack_pieces(
         pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+# Letters that a careless copy of the corpus may lose the case of.
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still leads to the root
+    when a fifth of the texts are checked in lower case, as after a bad copy."""
+    def leaf(text):
+        return merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.translate("text", CAPITALS, CAPITALS.lower())
+    leaves = read_table(spark, folder, DOCUMENTS).select(
+        "doc_id", "source", leaf(F.col("text")).alias("leaf"),
+        F.when(changed, leaf(lowered)).alias("changed_leaf"))
+    proofs = merkle.merkle_proofs(leaves, "source", "doc_id", "leaf")
+    found = merkle.folded_root(F.coalesce("changed_leaf", "leaf"), F.col("path"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root",
+                          merkle.siblings_digest(F.col("path")).alias("proof_sha256"), found.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
