@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.llm import (bloom_lm, decontamination, merkle, packing, quality, sharding, simhash, substring_dedup,
-                           toxicity, two_fit_packing, url_filter)
+from clickloom.llm import (bloom_lm, decontamination, merkle, packing, quality, sharding, simhash, source_audit,
+                           substring_dedup, toxicity, two_fit_packing, url_filter)
 from clickloom.llm.examples import in_fold
 from clickloom.sources.tables import read_table
 
@@ -131,3 +131,9 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return (proofs.select("doc_id", "leaf", "subroot", "root",
                           merkle.siblings_digest(F.col("path")).alias("proof_sha256"), found.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use differs from the other sources of its
+    language, and the 200 terms that set it apart most."""
+    return source_audit.source_divergence(read_table(spark, folder, DOCUMENTS))
