@@ -15,7 +15,9 @@ their place in the plan.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -23,6 +25,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -36,31 +40,66 @@ CAPACITY = 2048
 END_TOKEN = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Bytes of distinct words encoded in one call.
-CALL_BYTES = 500_000
+SPECIAL_TOKENS = ("<|startoftext|>", "<|endoftext|>")
+# How the file marks the last token of a piece, how the encoder does, and what a piece is.
+PIECE_END = "</w>"
+MARK = "\x1f"
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Words of visible ASCII, Latin letters, common punctuation and Han characters, without special tokens.
+PLAIN_WORD = re.compile(r"(?!.*<\|)[!-~\u00c0-\u024f\u2010-\u2027\u3001\u3002\u4e00-\u9fff]*")
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary, doc_tokens long"
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(description: str) -> Tokenizer:
-    return Tokenizer.from_str(description)
+class WordEncoder:
+    """Token ids of single words, as the tokenizer file describes them.
+
+    The vocabulary marks tokens that end a piece of a word.  With the mark as
+    one more byte behind each piece, ``tiktoken`` finds the same tokens several
+    times faster, and the words go to it in one text, a line each.  Words with
+    characters that the file's rules might change or split in a way of their
+    own are left to ``tokenizers``.
+    """
 
+    def __init__(self, description: str):
+        self.tokenizer = Tokenizer.from_str(description)
+        # The file writes bytes that are no visible character as the characters from 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte_of = {chr(b): b for b in visible}
+        byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in visible)}
+        ranks = {}
+        for token, number in json.loads(description)["model"]["vocab"].items():
+            if token not in SPECIAL_TOKENS:
+                ends = number >= 256 and token.endswith(PIECE_END)
+                text = token.removesuffix(PIECE_END) if ends else token
+                ranks[bytes(byte_of[c] for c in text) + MARK.encode() * ends] = number
+        self.line_end = ranks[b"\n"]
+        self.encoding = tiktoken.Encoding("words", pat_str=rf"[^{MARK}\n]+{MARK}|\n", mergeable_ranks=ranks,
+                                          special_tokens={})
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the words, joined, and how many each has."""
+        plain = np.array([PLAIN_WORD.fullmatch(w) is not None for w in words], bool)
+        lines = "".join(w + "\n" for w, is_plain in zip(words, plain) if is_plain).lower()
+        coded = np.array(self.encoding.encode_ordinary(PIECE.sub(rf"\g<0>{MARK}", lines)), np.uint32)
+        ends = coded == self.line_end
+        counts = np.zeros(len(words), np.int64)
+        counts[plain] = np.diff(np.r_[-1, np.flatnonzero(ends)]) - 1
+        others = [self.tokenizer.encode(words[i], add_special_tokens=False).ids for i in np.flatnonzero(~plain)]
+        counts[~plain] = [len(ids) for ids in others]
+        ids = np.empty(counts.sum(), np.uint32)
+        of_plain = np.repeat(plain, counts)
+        ids[of_plain] = coded[~ends]
+        ids[~of_plain] = [i for own in others for i in own]
+        return ids, counts
 
-def _encode_distinct(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of the words, joined, and how many each has."""
-    ids, counts, start, size = [], np.zeros(len(words), np.int64), 0, 0
-    for i, word in enumerate(words):
-        size += len(word)
-        if size >= CALL_BYTES or i == len(words) - 1:
-            coded = tokenizer.encode(words[start:i + 1], is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(coded.ids, np.uint32))
-            counts[start:i + 1] = np.bincount(np.array(coded.word_ids, np.int64), minlength=i + 1 - start)
-            start, size = i + 1, 0
-    return np.concatenate(ids or [np.zeros(0, np.uint32)]), counts
+
+@lru_cache(maxsize=1)
+def word_encoder(description: str) -> WordEncoder:
+    return WordEncoder(description)
 
 
-def token_ids(column: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(column: pa.Array, encode: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts, each followed by the end token, and where each
     text's ids start (and the last ends).
 
@@ -69,7 +108,7 @@ def token_ids(column: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.nd
     """
     words = find_words(column)
     coded = word_strings(words).dictionary_encode()
-    flat, counts = _encode_distinct(coded.dictionary.to_pylist(), tokenizer)
+    flat, counts = encode(coded.dictionary.to_pylist())
     firsts = np.cumsum(counts) - counts
     codes = coded.indices.to_numpy()
     sizes = counts[codes]
@@ -115,10 +154,10 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None,
         description = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(description.value)
+        encode = word_encoder(description.value)
         for batch in batches:
             for part in slices(batch):
-                yield _cut(part["doc_id"], *token_ids(part["text"], tokenizer), capacity)
+                yield _cut(part["doc_id"], *token_ids(part["text"], encode), capacity)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES_SCHEMA)
 
