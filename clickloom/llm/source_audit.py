@@ -4,7 +4,7 @@ language's other sources.
 1. One pass over the texts counts the terms of every source.
 2. The terms found in enough documents of a language are kept.  They are
    sorted and dealt to shards of bounded size; each shard becomes a minimal
-   transducer that turns a term into its ordinal in the language.
+   transducer that turns a term into its ordinal.
 3. The terms of the texts stream through their shard's transducer.  What comes
    out is counted by ordinal, so from here on no text is compared or sorted:
    ordinals also decide ties.
@@ -77,13 +77,11 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
 def kept_vocabulary(counts: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
     """Terms in at least ``least`` documents of their language, with their
-    ``ordinal`` in it (from 0, by UTF-8 bytes) and its number of ``terms``."""
+    ``ordinal`` (from 0, by language and UTF-8 bytes)."""
     kept = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"))
             .where(F.col("documents") >= least).select("lang", "term"))
-    placed = rank_all(kept, [F.col("lang"), F.col("term")], "place")
-    spans = placed.groupBy("lang").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("terms"))
-    return placed.join(spans, "lang").select("lang", "term", (F.col("place") - F.col("first")).alias("ordinal"),
-                                             "terms")
+    return rank_all(kept, [F.col("lang"), F.col("term")], "place").select(
+        "lang", "term", (F.col("place") - 1).alias("ordinal"))
 
 
 def _changes(batch: pa.RecordBatch, names: tuple[str, ...]) -> list[int]:
@@ -162,7 +160,7 @@ def _compare_block(rows: pd.DataFrame) -> pd.DataFrame:
     counts = np.zeros((len(groups), int(groups.width.iloc[0])), np.int64)
     names = groups.source.to_numpy(object)
     place = {name: i for i, name in enumerate(names)}
-    counts[own.source.map(place), own.ordinal % int(groups.step.iloc[0])] = own.n
+    counts[own.source.map(place), own.ordinal - groups["from"].iloc[0]] = own.n
     share = shares(counts, np.maximum(groups.whole.to_numpy(), 1)[:, None])
     values = np.stack([((p - share) ** 2 // share).sum(axis=1) for p in share])
     first, second = np.nonzero(~np.eye(len(groups), dtype=bool))
@@ -175,13 +173,14 @@ def _pairs(groups: DataFrame, counted: DataFrame) -> DataFrame:
     most = groups.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
     step = max(min(BLOCK_COUNTS // most, SHARD_TERMS), 1)
     # Every source takes part in every block of its language, also where it has no terms.
-    present = (groups.withColumn("block", F.explode(F.expr(f"sequence(0L, greatest(terms - 1, 0) div {step}L)")))
-               .select("lang", "block", "source", F.lit(-1).cast("long").alias("ordinal"),
-                       F.lit(0).cast("long").alias("n"), (F.col("total") + F.col("terms")).alias("whole"),
-                       F.least(F.lit(step), F.expr(f"terms - block * {step}L")).cast("long").alias("width"),
-                       F.lit(step).cast("long").alias("step")))
+    start = F.greatest(F.expr(f"block * {step}L"), F.col("first"))
+    end = F.least(F.expr(f"(block + 1) * {step}L"), F.col("first") + F.col("terms"))
+    blocks = F.expr(f"sequence(first div {step}L, (first + greatest(terms - 1, 0)) div {step}L)")
+    present = groups.withColumn("block", F.explode(blocks)).select(
+        "lang", "block", "source", F.lit(-1).cast("long").alias("ordinal"), F.lit(0).cast("long").alias("n"),
+        (F.col("total") + F.col("terms")).alias("whole"), start.alias("from"), (end - start).alias("width"))
     blocks = counted.select("lang", F.expr(f"ordinal div {step}L").alias("block"), "source", "ordinal", "n",
-                            *(F.lit(0).cast("long").alias(c) for c in ("whole", "width", "step")))
+                            *(F.lit(0).cast("long").alias(c) for c in ("whole", "from", "width")))
     return (present.unionByName(blocks).groupBy("lang", "block")
             .applyInPandas(_compare_block, "lang string, source string, item string, value long")
             .groupBy("lang", "source", "item").agg(F.sum("value").alias("value")))
@@ -209,15 +208,14 @@ def source_divergence(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int =
     vocabulary = kept_vocabulary(counts, least)
     counted = cut_lineage(recount(counts, vocabulary))
 
-    langs = vocabulary.select("lang", "terms").distinct()
+    langs = vocabulary.groupBy("lang").agg(F.min("ordinal").alias("first"), F.count(F.lit(1)).alias("terms"))
+    lang_totals = counted.groupBy("lang").agg(F.sum("n").alias("lang_total"))
     totals = counted.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = cut_lineage(docs.select("lang", "source").distinct()
-                         .join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
-                         .na.fill(0, ["total", "terms"]))
+    groups = cut_lineage(docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left")
+                         .join(langs.join(lang_totals, "lang", "left"), "lang", "left").na.fill(0))
 
-    of_lang = counted.groupBy("lang", "ordinal").agg(F.sum("n").alias("lang_n"))
-    lang_totals = groups.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    overused = (counted.join(of_lang, ["lang", "ordinal"]).join(groups, ["lang", "source"]).join(lang_totals, "lang")
+    of_term = counted.groupBy("lang", "ordinal").agg(F.sum("n").alias("lang_n"))
+    overused = (counted.join(of_term, ["lang", "ordinal"]).join(groups, ["lang", "source"])
                 .withColumns({"p": _share("n", "total", "terms"), "q": _share("lang_n", "lang_total", "terms")})
                 .where("p > q").select("lang", "source", "ordinal", _divergence("p", "q").alias("value")))
     terms = (top_n_per_group(overused, ["lang", "source"], [F.desc("value"), F.col("ordinal")], top)
