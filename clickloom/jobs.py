@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.operators.conditions import TaskConditions, filter_actions
-from clickloom.plans import ads, categories, pages, products, segments, sessions
+from clickloom.plans import (ads, attribution, baskets, categories, pages, products, recommendations,
+                             segments, sessions, visitors)
 from clickloom.session import cut_lineage, run_folder
 from clickloom.sinks.tables import overwrite_partitioned_table
 from clickloom.sources import actions as action_source
@@ -144,6 +145,41 @@ def session_path_top(spark, folder):
     return pages.session_path_top(_actions(spark, folder), 10)
 
 
+def session_path_top_per_flow(spark, folder):
+    """Paths that start on the first page of the flow 1 to 7, up to where they leave it."""
+    return pages.session_path_top_per_flow(_actions(spark, folder))
+
+
+def user_retention_per_week(spark, folder):
+    """Share of each week's new users who are active again in every later week."""
+    return visitors.user_retention_per_week(_actions(spark, folder))
+
+
+def site_traffic_per_day(spark, folder):
+    """Page views, sessions, new users and users active over 1, 7 and 30 days, for each day."""
+    return visitors.site_traffic_per_day(_actions(spark, folder))
+
+
+def products_ordered_together(spark, folder):
+    """Every pair of products that share an order, with support, confidence and lift."""
+    return baskets.products_ordered_together(_actions(spark, folder))
+
+
+def product_recommendations(spark, folder):
+    """Ten products new to each user, learned from what all users click, order and pay for."""
+    return recommendations.product_recommendations(_actions(spark, folder), 10)
+
+
+def search_keyword_results(spark, folder):
+    """Searches per keyword, and the clicks, orders and payments that follow them."""
+    return attribution.search_keyword_results(_actions(spark, folder))
+
+
+def ad_payment_attribution(spark, folder):
+    """Clicks per ad, and the payments within 24 hours that it was the last ad before."""
+    return attribution.ad_payment_attribution(_clicks(spark, folder), _actions(spark, folder))
+
+
 def page_dwell_time(spark, folder):
     """Average milliseconds on each page before the session's next action."""
     return pages.page_dwell_time(_actions(spark, folder))

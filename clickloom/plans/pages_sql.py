@@ -84,3 +84,28 @@ PAGE_DWELL_TIME_SQL = page_dwell_time_sql(WHOLE_TABLE)
 _TASK_ROWS = filtered_actions_sql(SAMPLE_TASK)
 PAGE_CONVERSION_FILTERED_SQL = page_conversion_sql(_TASK_ROWS, SAMPLE_TASK.target_page_flow)
 PAGE_DWELL_TIME_FILTERED_SQL = page_dwell_time_sql(_TASK_ROWS)
+
+
+def session_path_top_per_flow_sql(source: str, flow=(1, 2, 3, 4, 5, 6, 7)) -> str:
+    following = ", ".join(f"lead(page_id, {i}) OVER w" for i in range(1, len(flow)))
+    cases = " ".join(f"WHEN pages[{i + 1}] IS NULL OR pages[{i + 1}] <> {page} THEN {i}"
+                     for i, page in enumerate(flow))
+    return f"""
+WITH acts AS ({source}),
+t AS (SELECT session_id, page_id, {utc_time_sql('action_time')} AS ts FROM acts),
+h AS (
+  SELECT page_id, [page_id, {following}] AS pages FROM t WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY session_id ORDER BY ts, page_id)
+), m AS (
+  SELECT pages, CASE {cases} ELSE {len(flow)} END AS matched FROM h WHERE page_id = {flow[0]}
+), p AS (
+  SELECT list_filter(pages[:matched + 1], lambda x: x IS NOT NULL) AS path, matched FROM m
+)
+SELECT path, CAST(matched AS INTEGER) AS matched_steps, count(*) AS path_count,
+       count(*) / sum(count(*)) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, path) AS INTEGER) AS rank
+FROM p GROUP BY path, matched
+"""
+
+
+SESSION_PATH_TOP_PER_FLOW_SQL = session_path_top_per_flow_sql(WHOLE_TABLE)

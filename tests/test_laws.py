@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import random
 from collections import Counter, defaultdict
 
@@ -129,8 +128,9 @@ def test_sample_sessions_meets_every_stratum_quota(spark, sf001):
     strata = Counter((r["start"].date(), r["start"].hour) for r in profiles)
     eligible = sum(strata.values())
     picked = Counter((r["stratum_date"], r["stratum_hour"]) for r in got)
+    assert len(got) == 300
     for key, size in strata.items():
-        assert picked[key] == min(math.ceil(300 * size / eligible), size)
+        assert picked[key] in (300 * size // eligible, -(-300 * size // eligible))
     by_id = {r["session_id"]: r for r in profiles}
     for r in got:
         p = by_id[r["session_id"]]

@@ -6,12 +6,18 @@ from __future__ import annotations
 import pytest
 
 from clickloom import jobs
-from clickloom.plans import (ads_sql, categories_sql, pages_sql, products_sql, segments_sql,
-                             sessions_sql)
+from clickloom.plans import (ads_sql, attribution_sql, baskets_sql, categories_sql, pages_sql,
+                             products_sql, segments_sql, sessions_sql, visitors_sql)
 from clickloom.sources import actions_sql, clicks_sql
 from compare import assert_same, duck
 
 CASES = {
+    "session_path_top_per_flow": (jobs.session_path_top_per_flow, pages_sql.SESSION_PATH_TOP_PER_FLOW_SQL),
+    "user_retention_per_week": (jobs.user_retention_per_week, visitors_sql.USER_RETENTION_PER_WEEK_SQL),
+    "site_traffic_per_day": (jobs.site_traffic_per_day, visitors_sql.SITE_TRAFFIC_PER_DAY_SQL),
+    "products_ordered_together": (jobs.products_ordered_together, baskets_sql.PRODUCTS_ORDERED_TOGETHER_SQL),
+    "search_keyword_results": (jobs.search_keyword_results, attribution_sql.SEARCH_KEYWORD_RESULTS_SQL),
+    "ad_payment_attribution": (jobs.ad_payment_attribution, attribution_sql.AD_PAYMENT_ATTRIBUTION_SQL),
     "category_funnel": (jobs.category_funnel, categories_sql.CATEGORY_FUNNEL_SQL),
     "category_funnel_per_day": (jobs.category_funnel_per_day,
                                 categories_sql.CATEGORY_FUNNEL_PER_DAY_SQL),
