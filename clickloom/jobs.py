@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom import tasks
 from clickloom.operators.conditions import TaskConditions, filter_actions
 from clickloom.plans import (ads, attribution, baskets, categories, pages, products, recommendations,
                              segments, sessions, visitors)
-from clickloom.session import cut_lineage, run_folder
+from clickloom.session import checkpoint_root, cut_lineage, run_folder
 from clickloom.sinks.tables import overwrite_partitioned_table
 from clickloom.sources import actions as action_source
 from clickloom.sources import clicks as click_source
@@ -38,6 +39,11 @@ SAMPLE_TASK_JSON = """{
 }"""
 SAMPLE_TASK = TaskConditions.from_json(SAMPLE_TASK_JSON)
 
+# The scheduled task of the offline report, as its job file holds it.
+REPORT_TASK_ID = "june-buyers"
+REPORT_TASK = """{startDate:"2025-06-01", endDate:"2025-06-30", startAge:"20", endAge:"50",
+  professionals:"", city:"", gender:"", keywords:"", categoryIds:"", targetPageFlow:"1,2,3,4,5,6,7"}"""
+
 # Catalog tables holding the typed actions, and the raw rows whose date or
 # time could not be read (the side table of the typed view).
 TYPED_ACTIONS_TABLE = "user_visit_action_typed"
@@ -175,6 +181,12 @@ def search_keyword_results(spark, folder):
     return attribution.search_keyword_results(_actions(spark, folder))
 
 
+def offline_task_report(spark, folder):
+    """All four offline analyses of the report task, stored under its task id."""
+    return tasks.run_offline_report(_actions(spark, folder), read_table(spark, folder, USERS), REPORT_TASK,
+                                    REPORT_TASK_ID, f"{checkpoint_root(spark)}/task_results")
+
+
 def ad_payment_attribution(spark, folder):
     """Clicks per ad, and the payments within 24 hours that it was the last ad before."""
     return attribution.ad_payment_attribution(_clicks(spark, folder), _actions(spark, folder))

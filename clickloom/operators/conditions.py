@@ -42,10 +42,13 @@ def _list(value, cast) -> tuple | None:
 
 def _task_object(text: str) -> dict:
     try:
-        return json.loads(text)
+        task = json.loads(text)
     except json.JSONDecodeError:
         # Job files also hold tasks with bare keys: {startDate: "2025-06-01", ...}
-        return json.loads(re.sub(r"([{,]\s*)([A-Za-z_]\w*)(\s*:)", r'\1"\2"\3', text))
+        task = json.loads(re.sub(r"([{,]\s*)([A-Za-z_]\w*)(\s*:)", r'\1"\2"\3', text))
+    if not isinstance(task, dict):
+        raise ValueError("a task is one object of conditions")
+    return task
 
 
 @dataclass(frozen=True)
