@@ -1,189 +1,18 @@
-"""Key-value sinks for streaming results: hashes and sets.
-
-The real-time jobs keep their results in a key-value store: running counts
-in a hash keyed by (date, area, city, ad), one JSON ranking per area in a
-hash per day, and a set of blacklisted users.  ``KeyValueTable`` and
-``MemberSet`` keep the same data as Parquet datasets, so the results are
-durable, shared by all executors, and readable with Spark:
-
-* every micro-batch writes its rows into its own ``batch_id=N`` partition,
-  replacing that partition if the batch is replayed after a failure, so a
-  replay never doubles anything;
-* a key's value is the one written by its latest batch (last writer wins,
-  like ``HSET``); a set holds every member ever added (like ``SADD``);
-* every so many batches the current state is written as a snapshot, readers
-  go back to the newest one only, and what no replay can need is deleted.
-
-``write_to_client`` pushes a DataFrame to an external store instead, with
-one client per partition created by a factory the caller provides (for
-example a Redis pipeline).
+"""Writing to a key-value store outside Spark, such as running counts,
+rankings and sets that a web page reads.
+
+Rows are sent from the executors, with one client per partition.  Streaming
+jobs hand each micro-batch's absolute values to these functions, so a replayed
+batch sets the same values again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BATCH = "batch_id"
-SNAPSHOT_EVERY = 100
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_col: str | None = None) -> None:
-    parts = [partition_col, BATCH] if partition_col else [BATCH]
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*parts)
-       .parquet(path))
-
-
-class KeyValueTable:
-    """A hash of rows keyed by ``key_cols``; each batch upserts its rows.
-
-    With ``partition_col`` (for example the date) the files are laid out by
-    that key column, so reading the keys of a few dates touches no other
-    folder.  Every ``snapshot_every`` batches, the current state of each date
-    that changed is written below ``_snapshots``.  A date is read from its
-    newest snapshot and the batches after it, by path, so neither the reads
-    nor the listings of a long-running stream grow with its age.
-
-    A failed micro-batch is replayed from the state before it, which the
-    snapshot before the newest one gives.  Older folders are deleted if this
-    object wrote them; those of an earlier run stay, but are not read.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key_cols: Sequence[str],
-                 value_cols: Sequence[str], partition_col: str | None = None,
-                 snapshot_every: int = SNAPSHOT_EVERY):
-        self.spark = spark
-        self.path = path
-        self.key_cols = list(key_cols)
-        self.value_cols = list(value_cols)
-        self.partition_col = partition_col
-        self.snapshot_every = snapshot_every
-        self._written: set[tuple[str, int]] = set()
-
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.path}/_snapshots"
-
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Set the values of the given keys as of this batch."""
-        self._write(rows, self.path, batch_id)
-        # Never on the first batch: there is no history to skip yet.
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            self._snapshot(batch_id)
-
-    def _write(self, rows: DataFrame, root: str, batch_id: int) -> None:
-        rows = rows.select(*self.key_cols, *self.value_cols)
-        # Few files per batch, but no single task for a large date.
-        rows = rows.hint("rebalance", *([self.partition_col] if self.partition_col else []))
-        write_batch(rows, root, batch_id, self.partition_col)
-        self._written.add((root, batch_id))
-
-    def _snapshot(self, batch_id: int) -> None:
-        snapshots, batches = self._batches(self._snapshots), self._batches(self.path)
-        # A replay of this batch starts from the snapshots before it.
-        bases = {part: max((b for b in snapshots.get(part, ()) if b < batch_id), default=-1)
-                 for part in batches}
-        changed = [part for part, own in batches.items() if max(own) > bases[part]]
-        current = self._latest(batch_id + 1, changed, batch_id)
-        if current is not None:
-            self._write(current, self._snapshots, batch_id)
-        for part, base in bases.items():
-            for root, own, first_kept in ((self.path, batches[part], base + 1),
-                                          (self._snapshots, snapshots.get(part, ()), base)):
-                for old in own:
-                    if old < first_kept and (root, old) in self._written:
-                        self._files(root).delete(self._jvm_path(f"{root}/{part}{BATCH}={old}"), True)
-
-    def _jvm_path(self, path: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
-
-    def _files(self, path: str):
-        return self._jvm_path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _folders(self, path: str, column: str) -> list[str]:
-        """Names of the partition folders of a column."""
-        files, folder = self._files(path), self._jvm_path(path)
-        if not files.exists(folder):
-            return []
-        names = (status.getPath().getName() for status in files.listStatus(folder))
-        return [name for name in names if name.startswith(f"{column}=")]
-
-    def _batches(self, root: str, dates: list | None = None) -> dict[str, list[int]]:
-        """Batches stored below ``root`` by date folder (``date=.../``, or
-        nothing for a table without a partition column)."""
-        parts = [""]
-        if self.partition_col:
-            wanted = None if dates is None else {str(d) for d in dates}
-            parts = [f"{name}/" for name in self._folders(root, self.partition_col)
-                     if wanted is None or unquote(name.partition("=")[2]) in wanted]
-        found = {part: [int(name.partition("=")[2]) for name in self._folders(f"{root}/{part}", BATCH)]
-                 for part in parts}
-        return {part: own for part, own in found.items() if own}
-
-    def latest(self, before_batch: int | None = None,
-               dates: list | None = None) -> DataFrame | None:
-        """Current value of every key (optionally as of before a batch, and
-        only for the given values of the partition column); None while the
-        table is empty.
-
-        The latest write per key is found with a ``max_by`` aggregate, which
-        Spark combines partially before shuffling on the key.
-        """
-        parts = None if dates is None else [
-            part for root in (self.path, self._snapshots) for part in self._batches(root, dates)]
-        return self._latest(before_batch, parts, before_batch)
-
-    def _latest(self, before_batch: int | None, parts: list[str] | None,
-                snapshots_before: int | None) -> DataFrame | None:
-        def stored(root: str, before: int | None) -> dict[str, list[int]]:
-            return {part: [b for b in own if before is None or b < before]
-                    for part, own in self._batches(root).items() if parts is None or part in parts}
-
-        bases = {part: max(own) for part, own in stored(self._snapshots, snapshots_before).items() if own}
-        paths = {
-            self._snapshots: [f"{part}{BATCH}={base}" for part, base in bases.items()],
-            self.path: [f"{part}{BATCH}={b}" for part, own in stored(self.path, before_batch).items()
-                        for b in own if b > bases.get(part, -1)],
-        }
-        tables = [self.spark.read.option("basePath", root).parquet(*(f"{root}/{name}" for name in names))
-                  for root, names in paths.items() if names]
-        if not tables:
-            return None
-        rows = reduce(DataFrame.unionByName, tables)
-        if not self.value_cols:
-            return rows.select(*self.key_cols).distinct()
-        latest = (rows.groupBy(*self.key_cols)
-                  .agg(F.max_by(F.struct(*self.value_cols), F.col(BATCH)).alias("_v")))
-        return latest.select(*self.key_cols, *[F.col("_v")[c].alias(c) for c in self.value_cols])
-
-
-class MemberSet:
-    """A growing set of keys; members are added and never removed."""
-
-    def __init__(self, spark: SparkSession, path: str, key_col: str,
-                 snapshot_every: int = SNAPSHOT_EVERY):
-        self.key_col = key_col
-        self._table = KeyValueTable(spark, path, [key_col], [], snapshot_every=snapshot_every)
-
-    def members(self, before_batch: int | None = None) -> DataFrame | None:
-        """Distinct members, optionally only those added before a batch."""
-        return self._table.latest(before_batch)
-
-    def add(self, keys: DataFrame, batch_id: int) -> None:
-        """Add the keys not yet in the set, as members of this batch."""
-        keys = keys.select(self.key_col).distinct()
-        known = self.members(before_batch=batch_id)
-        if known is not None:
-            keys = keys.join(known, self.key_col, "left_anti")
-        self._table.upsert(keys, batch_id)
-
 
 def write_to_client(df: DataFrame, client_factory: Callable[[], object],
                     write_rows: Callable[[object, Iterable], None]) -> None:

@@ -1,33 +1,30 @@
 """Structured Streaming forms of the ad-click jobs.
 
-Every job reads topic records as a stream, removes the copies of a record
+Every job reads topic records as a stream and removes the copies of a record
 stored twice (the seen (partition, offset) keys live in the state store; with
-``dedupe=False``, for a live topic that delivers each offset once, none are kept),
-sends lines that do not fit the wire format to a side output, and keeps its
-result in a key-value sink (:mod:`clickloom.sinks.keyvalue`).
-
-* Running counts are Spark streaming aggregations in ``update`` mode: each
-  micro-batch emits the absolute counts of the keys it changed, and the
-  sink upserts them, so a replayed batch rewrites the same values.
-* Rankings cannot run on a stream directly; the sink re-ranks, over all
-  counts so far, only the (date, area) groups the batch touched.
-* The blacklist job is a feedback loop: each micro-batch reads the list as
-  it stood before the batch, drops the clicks of listed users, adds the
-  batch to the running per-(date, ad, user) counts and lists the users who
-  reached the threshold.  Everything it writes is filed under the batch id
-  and read back only from earlier batches, so a replay is idempotent.
-
-State and sinks live in one run folder below the cluster's shared
-checkpoint folder; each query has its own checkpoint there, and so its own
-topic offsets.  ``start_*`` functions return running queries (trigger every
-5 seconds by default); the ``stream_*`` functions replay stored records to
-the end with an ``availableNow`` trigger and return the final result.
+``dedupe=False``, for a live topic that delivers each offset once, none are kept).
+Lines that do not fit the wire format go to a side output of their own query.
+
+* Running counts are streaming aggregations.  Each micro-batch emits the
+  absolute counts of the keys it changed, so any sink can upsert them; the
+  result is read from the state store.
+* Rankings and the trend cannot run on a stream directly: each micro-batch
+  ranks the (date, area) groups it touched anew, over all their counts.
+* The blacklist is a stateful operator keyed by user
+  (:mod:`clickloom.streaming.blacklist`).  The clicks that pass it are files,
+  which further queries read as a stream.
+
+State and outputs live in one run folder below the cluster's shared checkpoint
+folder; each query has its own checkpoint there, and so its own topic offsets.
+``start_*`` functions return running queries (trigger every 5 seconds by
+default); the ``stream_*`` functions replay stored records to the end with an
+``availableNow`` trigger and return the final result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +33,13 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions.columns import (epoch_millis, floor_millis, interval_millis, utc_date,
                                          utc_date_of_millis)
 from clickloom.plans import ads
-from clickloom.schemas import AD_CLICK_RECORD
+from clickloom.schemas import AD_CLICK, AD_CLICK_RECORD
 from clickloom.session import run_folder
-from clickloom.sinks.keyvalue import KeyValueTable, MemberSet, write_batch
-from clickloom.sources.clicks import (RECORD_KEY, ad_click_rejects, parse_ad_clicks, typed_clicks,
-                                      with_wire_fields)
+from clickloom.sources.clicks import RECORD_KEY, ad_click_rejects, parse_ad_clicks
 from clickloom.sources.tables import CLICK_LOG, table_path
+from clickloom.streaming.blacklist import BlacklistProcessor
+from clickloom.streaming.runs import (BatchSink, StreamRun, UpdateLog, running_totals, start, start_files,
+                                      totals_after, wait_for)
 from clickloom.streaming.source import click_records_from_files
 
 LIVE_TRIGGER = {"processingTime": "5 seconds"}
@@ -50,51 +48,14 @@ REPLAY_TRIGGER = {"availableNow": True}
 
 COUNT_KEYS = ["date", "area", "city", "ad_id"]
 AREA_KEYS = ["date", "area", "ad_id"]
-USER_KEYS = ["date", "ad_id", "user_id"]
-
-
-class StreamRun:
-    """Folders of one deployment of a job: sinks, side outputs, checkpoints."""
-
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.folder}/_checkpoints/{name}"
-
-
-def _start(df: DataFrame, run: StreamRun, name: str, trigger: dict, sink=None,
-           mode: str = "update") -> StreamingQuery:
-    writer = (df.writeStream.queryName(f"{name}-{run.folder.rsplit('/', 1)[-1]}")
-              .option("checkpointLocation", run.checkpoint(name))
-              .outputMode(mode).trigger(**trigger))
-    if sink is not None:
-        writer = writer.foreachBatch(sink)
-    return writer.start()
-
-
-def wait_for(queries: list[StreamingQuery]) -> None:
-    """Block until every query has stopped; re-raise a query's failure."""
-    for query in queries:
-        query.awaitTermination()
-    for query in queries:
-        if query.exception() is not None:
-            raise RuntimeError(f"streaming query {query.name} failed: {query.exception()}")
 
 
 # ---- side output --------------------------------------------------------------
 
 def start_rejects(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
                   dedupe: bool = True) -> StreamingQuery:
-    """Write records whose line is not a valid click to ``rejects`` (Parquet
-    file sink: exactly once, restart-safe)."""
-    return (ad_click_rejects(records, dedupe).writeStream.format("parquet")
-            .option("path", run.path("rejects"))
-            .option("checkpointLocation", run.checkpoint("rejects"))
-            .outputMode("append").trigger(**trigger).start())
+    """Write records whose line is not a valid click to ``rejects``."""
+    return start_files(ad_click_rejects(records, dedupe), run, "rejects", trigger)
 
 
 def rejects_result(spark: SparkSession, run: StreamRun) -> DataFrame:
@@ -103,51 +64,34 @@ def rejects_result(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # ---- running counts -----------------------------------------------------------
 
-def _typed_counts(df: DataFrame | None, keys) -> DataFrame | None:
-    if df is None:
-        return None
-    casts = {"date": "date", "ad_id": "bigint", "user_id": "bigint", "click_count": "bigint"}
-    return df.select(*[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c)
-                       for c in [*keys, "click_count"]])
+def start_running_counts(clicks: DataFrame, run: StreamRun, keys: Sequence[str], name: str,
+                         trigger: dict = LIVE_TRIGGER, sink: BatchSink | None = None) -> StreamingQuery:
+    """Running click counts per key.  ``sink`` gets the new absolute counts of
+    each micro-batch, to upsert them into a store outside Spark."""
+    return start(clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count")), run, name, trigger, sink)
 
 
-def counts_store(spark: SparkSession, run: StreamRun, name: str, keys) -> KeyValueTable:
-    return KeyValueTable(spark, run.path(name), keys, ["click_count"], partition_col="date")
-
-
-def start_running_counts(clicks: DataFrame, run: StreamRun, keys, name: str,
-                         trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
-    """Running click counts per key, upserted as absolute values."""
-    store = counts_store(clicks.sparkSession, run, name, keys)
-    counts = clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("click_count"))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, batch_id)
-
-    return _start(counts, run, name, trigger, sink)
-
-
-def running_counts_result(spark: SparkSession, run: StreamRun, name: str, keys) -> DataFrame:
-    return _typed_counts(counts_store(spark, run, name, keys).latest(), keys)
+def running_counts_result(spark: SparkSession, run: StreamRun, name: str) -> DataFrame:
+    return running_totals(spark, run, name).withColumnRenamed("count", "click_count")
 
 
 def start_ad_click_counts(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
-                          dedupe: bool = True) -> StreamingQuery:
+                          dedupe: bool = True, sink: BatchSink | None = None) -> StreamingQuery:
     """Running clicks per (date, area, city, ad); no blacklist applied."""
-    return start_running_counts(parse_ad_clicks(records, dedupe), run, COUNT_KEYS,
-                                "ad_click_counts", trigger)
+    return start_running_counts(parse_ad_clicks(records, dedupe), run, COUNT_KEYS, "ad_click_counts",
+                                trigger, sink)
 
 
-def start_ad_click_counts_by_area(records: DataFrame, run: StreamRun,
-                                  trigger: dict = LIVE_TRIGGER,
-                                  dedupe: bool = True) -> StreamingQuery:
+def start_ad_click_counts_by_area(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
+                                  dedupe: bool = True, sink: BatchSink | None = None) -> StreamingQuery:
     """Running clicks per (date, area, ad), cities summed."""
-    return start_running_counts(parse_ad_clicks(records, dedupe), run, AREA_KEYS,
-                                "ad_click_counts_by_area", trigger)
+    return start_running_counts(parse_ad_clicks(records, dedupe), run, AREA_KEYS, "ad_click_counts_by_area",
+                                trigger, sink)
 
 
-# The day a click is counted under until the watermark closes it.
-CLOSING_KEYS = ["date", "closing_day", "area", "city", "ad_id"]
+def _closed_days(run: StreamRun) -> UpdateLog:
+    # The day a click is counted under until the watermark closes it is part of the key.
+    return UpdateLog(run.path("ad_click_counts_watermarked"), ["date", "closing_day", "area", "city", "ad_id"])
 
 
 def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay: str = "1 hour",
@@ -161,7 +105,8 @@ def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay:
     the counts gathered under it are final and leave the state store, and
     clicks for it that arrive later are dropped (Spark tests lateness against
     the watermark of the previous micro-batch).  The day is part of the
-    duplicate-removal key, so the seen record keys leave with it.
+    duplicate-removal key, so the seen record keys leave with it.  The counts
+    themselves are kept in files, as the state forgets them.
     """
     clicks = (parse_ad_clicks(records, dedupe=False)
               .withColumn("closing", F.least("event_time", "arrival_time"))
@@ -171,100 +116,107 @@ def start_ad_click_counts_watermarked(records: DataFrame, run: StreamRun, delay:
         clicks = clicks.dropDuplicates([*RECORD_KEY, "day"])
     counts = (clicks.groupBy("day", "date", "area", "city", "ad_id")
               .agg(F.count(F.lit(1)).alias("click_count"))
-              .select("date", utc_date(F.col("day.start")).cast("string").alias("closing_day"),
-                      "area", "city", "ad_id", "click_count"))
-    store = counts_store(records.sparkSession, run, "ad_click_counts_watermarked", CLOSING_KEYS)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, batch_id)
-
-    return _start(counts, run, "ad_click_counts_watermarked", trigger, sink)
+              .select("date", utc_date(F.col("day.start")).alias("closing_day"), "area", "city", "ad_id",
+                      "click_count"))
+    return start(counts, run, "ad_click_counts_watermarked", trigger, _closed_days(run))
 
 
 def watermarked_counts_result(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Clicks per (date, area, city, ad) over all closing days."""
-    counts = running_counts_result(spark, run, "ad_click_counts_watermarked", CLOSING_KEYS)
-    return counts.groupBy(*COUNT_KEYS).agg(F.sum("click_count").alias("click_count"))
+    return (_closed_days(run).current(spark).groupBy(*COUNT_KEYS)
+            .agg(F.sum("click_count").alias("click_count")))
 
 
-TRAFFIC_KEYS = ["day", "bucket_start", "city", "ad_id"]
-
-
-def _traffic_store(spark: SparkSession, run: StreamRun) -> KeyValueTable:
-    return KeyValueTable(spark, run.path("city_ad_traffic"), TRAFFIC_KEYS, ["click_count"],
-                         partition_col="day")
+def _bucket_start(bucket: str):
+    return F.timestamp_millis(floor_millis(F.unix_millis("event_time"), interval_millis(bucket)))
 
 
 def start_city_ad_traffic(records: DataFrame, run: StreamRun, slide: str = "10 seconds",
                           trigger: dict = LIVE_TRIGGER, dedupe: bool = True) -> StreamingQuery:
     """Running clicks per (event-time bucket, city, ad); late clicks still
-    count, since no watermark closes a bucket.  State and store hold one row
-    per bucket; the sliding windows are made of them on reading."""
-    start_ms = floor_millis(F.unix_millis("event_time"), interval_millis(slide))
-    counts = (parse_ad_clicks(records, dedupe)
-              .groupBy(utc_date_of_millis(start_ms).alias("day"),
-                       F.timestamp_millis(start_ms).alias("bucket_start"), "city", "ad_id")
-              .agg(F.count(F.lit(1)).alias("click_count")))
-    store = _traffic_store(records.sparkSession, run)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, batch_id)
-
-    return _start(counts, run, "city_ad_traffic", trigger, sink)
+    count, since no watermark closes a bucket.  The state holds one row per
+    bucket; the sliding windows are made of them on reading."""
+    clicks = parse_ad_clicks(records, dedupe).withColumn("bucket_start", _bucket_start(slide))
+    return start_running_counts(clicks, run, ["bucket_start", "city", "ad_id"], "city_ad_traffic", trigger)
 
 
 def city_ad_traffic_result(spark: SparkSession, run: StreamRun, window: str = "60 seconds",
                            slide: str = "10 seconds") -> DataFrame:
-    """Clicks per (sliding window, city, ad) from the stored buckets."""
-    buckets = _traffic_store(spark, run).latest()
+    """Clicks per (sliding window, city, ad) from the running buckets."""
+    buckets = running_counts_result(spark, run, "city_ad_traffic")
     return ads.sliding_windows(
-        buckets.select(F.unix_millis("bucket_start").alias("_bucket_ms"), "city",
-                       F.col("ad_id").cast("bigint").alias("ad_id"), "click_count"), window, slide)
+        buckets.select(F.unix_millis("bucket_start").alias("_bucket_ms"), "city", "ad_id", "click_count"),
+        window, slide)
 
 
-# ---- rankings -----------------------------------------------------------------
+# ---- reach --------------------------------------------------------------------
 
-def _rerank_touched(area_store: KeyValueTable, touched: DataFrame, n: int | None) -> DataFrame:
-    """Rank ads of the touched (date, area) groups over all their counts."""
-    dates = [r["date"] for r in touched.select("date").distinct().collect()]
-    current = _typed_counts(area_store.latest(dates=dates), AREA_KEYS)
-    current = current.join(touched, ["date", "area"], "left_semi")
-    return ads.ranking_json(ads.rank_ads(current, n))
+# Size of the sketches that count users, as a power of two: 8,192 registers
+# give an error of about 1.2 % (standard deviation).
+SKETCH_SIZE = 13
 
 
-def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3,
-                           trigger: dict = LIVE_TRIGGER,
-                           dedupe: bool = True) -> StreamingQuery:
-    """Keep one JSON ranking of the top ``n`` ads per (date, area).
+def start_ad_reach(records: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
+                   dedupe: bool = True) -> StreamingQuery:
+    """Keep clicks and a sketch of the clicking users per (date, area, ad).
 
-    The per-(date, area, ad) counts are a streaming aggregation; each batch
-    upserts the changed counts, then re-ranks just the groups it touched
-    over all their counts and upserts their JSON text.
+    Sketches take a few kilobytes whatever the number of users, and merge: a
+    user who clicks in two areas or on two days is still counted once.
     """
-    spark = records.sparkSession
-    counts = (parse_ad_clicks(records, dedupe).groupBy(*AREA_KEYS)
-              .agg(F.count(F.lit(1)).alias("click_count")))
-    area_store = counts_store(spark, run, "area_counts", AREA_KEYS)
-    rankings = KeyValueTable(spark, run.path("top_ads_json"), ["date", "area"], ["top_ads_json"],
-                             partition_col="date")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    reach = (parse_ad_clicks(records, dedupe).groupBy(*AREA_KEYS)
+             .agg(F.count(F.lit(1)).alias("click_count"), F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users")))
+    return start(reach, run, "ad_reach", trigger)
+
+
+def ad_reach_result(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Clicks and different users of each ad: per date and area, per date (area
+    null) and overall (date and area null)."""
+    none = F.lit(None)
+    levels = F.array(F.struct("date", "area"), F.struct("date", none.cast("string").alias("area")),
+                     F.struct(none.cast("date").alias("date"), none.cast("string").alias("area")))
+    state = running_totals(spark, run, "ad_reach")
+    users = F.hll_sketch_estimate(F.hll_union_agg("buf", F.lit(False)))
+    return (state.select("ad_id", "count", "buf", F.inline(levels)).groupBy("ad_id", "date", "area")
+            .agg(F.sum("count").alias("click_count"), users.alias("user_count")))
+
+
+# ---- rankings -----------------------------------------------------------------
+
+def _rankings(run: StreamRun, name: str) -> UpdateLog:
+    return UpdateLog(run.path(name), ["date", "area"])
+
+
+def _start_rankings(clicks: DataFrame, run: StreamRun, name: str, n: int | None, trigger: dict,
+                    sink: BatchSink | None) -> StreamingQuery:
+    """Rank the ads of every (date, area) that a micro-batch touches anew, and
+    hand the new rankings to the log ``name`` and to ``sink``."""
+    log = _rankings(run, name)
+    query = f"{name}_counts"
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            area_store.upsert(batch, batch_id)
+            counts = totals_after(batch, batch_id, run, query, AREA_KEYS)
             touched = batch.select("date", "area").distinct()
-            rankings.upsert(_rerank_touched(area_store, touched, n), batch_id)
+            rankings = ads.ranking_json(ads.rank_ads(counts.join(touched, ["date", "area"], "left_semi"), n))
+            for write in (log, sink):
+                if write is not None:
+                    write(rankings, batch_id)
         finally:
             batch.unpersist()
 
-    return _start(counts, run, "top_ads_per_area", trigger, sink)
+    return start_running_counts(clicks, run, AREA_KEYS, query, trigger, rank)
 
 
-def top_ads_json_result(spark: SparkSession, run: StreamRun,
-                        name: str = "top_ads_json") -> DataFrame:
-    rankings = KeyValueTable(spark, run.path(name), ["date", "area"], ["top_ads_json"],
-                             partition_col="date")
-    return rankings.latest().select(F.col("date").cast("date"), "area", "top_ads_json")
+def start_top_ads_per_area(records: DataFrame, run: StreamRun, n: int | None = 3,
+                           trigger: dict = LIVE_TRIGGER, dedupe: bool = True,
+                           sink: BatchSink | None = None) -> StreamingQuery:
+    """Keep one JSON ranking of the top ``n`` ads per (date, area)."""
+    return _start_rankings(parse_ad_clicks(records, dedupe), run, "top_ads_json", n, trigger, sink)
+
+
+def top_ads_json_result(spark: SparkSession, run: StreamRun, name: str = "top_ads_json") -> DataFrame:
+    return _rankings(run, name).current(spark)
 
 
 # ---- trend --------------------------------------------------------------------
@@ -273,35 +225,17 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def trend_from_buckets(buckets: DataFrame, as_of, span: str, bucket: str) -> DataFrame:
+def trend_from_buckets(buckets: DataFrame, as_of, span: str) -> DataFrame:
     """Bucket counts inside ``[as_of - span, as_of)``, sorted by bucket."""
     end = epoch_millis(as_of)
-    start = end - interval_millis(span)
     ms = F.unix_millis("bucket_start")
-    return (buckets.where((ms >= F.lit(start)) & (ms < F.lit(end)))
-            .select("bucket_start", F.col("click_count").cast("bigint"))
-            .orderBy("bucket_start"))
-
-
-def _trend_store(spark: SparkSession, run: StreamRun) -> KeyValueTable:
-    # Laid out by the UTC day of the bucket, so a refresh reads only the
-    # day(s) its span covers.
-    return KeyValueTable(spark, run.path("trend_buckets"), ["day", "bucket_start"],
-                         ["click_count"], partition_col="day")
-
-
-def _span_days(as_of, span: str) -> list[dt.date]:
-    end = epoch_millis(as_of)
-    first = (end - interval_millis(span)) // 86_400_000
-    last = (end - 1) // 86_400_000
-    epoch = dt.date(1970, 1, 1)
-    return [epoch + dt.timedelta(days=d) for d in range(first, last + 1)]
+    return (buckets.where((ms >= F.lit(end - interval_millis(span))) & (ms < F.lit(end)))
+            .select("bucket_start", "click_count").orderBy("bucket_start"))
 
 
 def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 seconds",
                          bucket: str = "10 seconds", clock: Callable[[], object] = _now,
-                         trigger: dict = TREND_TRIGGER,
-                         dedupe: bool = True,
+                         trigger: dict = TREND_TRIGGER, dedupe: bool = True,
                          out: Callable[[str], None] | None = None) -> StreamingQuery:
     """Refresh the last-minute trend every 10 seconds.
 
@@ -311,30 +245,20 @@ def start_ad_click_trend(records: DataFrame, run: StreamRun, span: str = "60 sec
     refresh is also printed as ``(<bucket start>,<count>)`` lines (at most
     span / bucket of them).
     """
-    spark = records.sparkSession
-    bucket_ms = interval_millis(bucket)
-    start_ms = floor_millis(F.unix_millis("event_time"), bucket_ms)
-    counts = (parse_ad_clicks(records, dedupe)
-              .groupBy(utc_date_of_millis(start_ms).alias("day"),
-                       F.timestamp_millis(start_ms).alias("bucket_start"))
-              .agg(F.count(F.lit(1)).alias("click_count")))
-    store = _trend_store(spark, run)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, batch_id)
-        as_of = clock()
-        buckets = store.latest(dates=_span_days(as_of, span))
-        if buckets is not None:
-            refresh = trend_from_buckets(buckets, as_of, span, bucket)
-            write_batch(refresh, run.path("trend_refreshes"), batch_id)
-            if out is not None:
-                for row in run_refresh_lines(refresh):
-                    out(row)
-
-    return _start(counts, run, "ad_click_trend", trigger, sink)
-
-
-def run_refresh_lines(refresh: DataFrame) -> list[str]:
+    log = UpdateLog(run.path("trend_refreshes"), ["bucket_start"])
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        buckets = totals_after(batch, batch_id, run, "ad_click_trend", ["bucket_start"])
+        trend = trend_from_buckets(buckets, clock(), span)
+        log(trend, batch_id)
+        for row in refresh_lines(trend) if out else ():
+            out(row)
+
+    clicks = parse_ad_clicks(records, dedupe).withColumn("bucket_start", _bucket_start(bucket))
+    return start_running_counts(clicks, run, ["bucket_start"], "ad_click_trend", trigger, refresh)
+
+
+def refresh_lines(refresh: DataFrame) -> list[str]:
     """A refresh as ``(<bucket start in UTC>,<count>)`` text lines, in bucket
     order; a refresh holds at most span / bucket rows."""
     rows = refresh.select(F.unix_millis("bucket_start").alias("ms"), "click_count").collect()
@@ -342,187 +266,136 @@ def run_refresh_lines(refresh: DataFrame) -> list[str]:
             f"{r['click_count']})" for r in rows]
 
 
-def ad_click_trend_result(spark: SparkSession, run: StreamRun, as_of, span: str = "60 seconds",
-                          bucket: str = "10 seconds") -> DataFrame:
-    buckets = _trend_store(spark, run).latest(dates=_span_days(as_of, span))
-    if buckets is None:
-        return spark.range(0).select(F.lit(None).cast("timestamp").alias("bucket_start"),
-                                     F.lit(None).cast("bigint").alias("click_count"))
-    return trend_from_buckets(buckets, as_of, span, bucket)
-
-
-# ---- blacklist feedback loop ----------------------------------------------------
-
-def _accumulate(store: KeyValueTable, delta: DataFrame, keys, batch_id: int,
-                dates: list) -> DataFrame:
-    """Add a batch's counts to the running totals of a store and return the
-    new totals of the keys the batch touched (persisted: the caller reads
-    them again and unpersists them)."""
-    before = store.latest(before_batch=batch_id, dates=dates)
-    if before is None:
-        totals = delta
-    else:
-        before = _typed_counts(before, keys).withColumnRenamed("click_count", "_before")
-        totals = (delta.join(before, keys, "left")
-                  .select(*keys, (F.col("click_count") + F.coalesce("_before", F.lit(0)))
-                          .alias("click_count")))
-    totals = totals.persist()
-    store.upsert(totals, batch_id)
-    return totals
-
-
-class BlacklistLoop:
-    """``foreachBatch`` body of the blacklist job and its filtered outputs.
-
-    For micro-batch ``N``: parse the records, file the rejects, read the
-    blacklist as of before ``N``, drop the clicks of listed users, file the
-    kept clicks, add the kept clicks to the per-(date, ad, user) totals and
-    list every user whose total reached the threshold.  With ``outputs``
-    it also keeps, over the kept clicks, the running counts per (date,
-    area, city, ad) (``"counts"``) and the top-n JSON rankings per (date,
-    area) (``"top_ads"``).
-    """
+def ad_click_trend_result(spark: SparkSession, run: StreamRun, as_of, span: str = "60 seconds") -> DataFrame:
+    return trend_from_buckets(running_counts_result(spark, run, "ad_click_trend"), as_of, span)
 
-    def __init__(self, spark: SparkSession, run: StreamRun, threshold: int = ads.DEFAULT_THRESHOLD,
-                 outputs: tuple[str, ...] = (), n: int | None = 3):
-        self.run = run
-        self.threshold = int(threshold)
-        self.outputs = set(outputs)
-        self.n = n
-        self.blacklist = MemberSet(spark, run.path("blacklist"), "user_id")
-        self.user_counts = counts_store(spark, run, "user_daily_clicks", USER_KEYS)
-        self.kept_counts = counts_store(spark, run, "kept_counts", COUNT_KEYS)
-        self.kept_area_counts = counts_store(spark, run, "kept_area_counts", AREA_KEYS)
-        self.kept_rankings = KeyValueTable(spark, run.path("kept_top_ads_json"), ["date", "area"],
-                                           ["top_ads_json"], partition_col="date")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        kept = None
-        cached = []
-        try:
-            fielded = with_wire_fields(batch)
-            write_batch(fielded.where(~F.col("valid"))
-                         .select("kafka_partition", "kafka_offset", "arrival_time", "line"),
-                         self.run.path("rejects"), batch_id)
-            clicks = typed_clicks(fielded.where("valid"))
-            listed = self.blacklist.members(before_batch=batch_id)
-            # The list grows with the data, so Spark decides at run time whether
-            # to broadcast it.
-            kept = clicks if listed is None else clicks.join(listed, "user_id", "left_anti")
-            kept = kept.select(*clicks.columns).persist()
-            write_batch(kept, self.run.path("kept_clicks"), batch_id)
-            # The dates one micro-batch touches: a handful of values, used to
-            # read only those date folders of the running totals.
-            dates = [r["date"] for r in kept.select("date").distinct().collect()]
-            totals = _accumulate(self.user_counts, ads.ad_user_daily_clicks(kept), USER_KEYS,
-                                 batch_id, dates)
-            cached.append(totals)
-            offenders = totals.where(F.col("click_count") >= F.lit(self.threshold))
-            self.blacklist.add(offenders, batch_id)
-            if "counts" in self.outputs:
-                cached.append(_accumulate(self.kept_counts, ads.ad_click_counts(kept),
-                                          COUNT_KEYS, batch_id, dates))
-            if "top_ads" in self.outputs:
-                area_totals = _accumulate(self.kept_area_counts, ads.ad_click_counts_by_area(kept),
-                                          AREA_KEYS, batch_id, dates)
-                cached.append(area_totals)
-                touched = area_totals.select("date", "area").distinct()
-                self.kept_rankings.upsert(_rerank_touched(self.kept_area_counts, touched, self.n),
-                                          batch_id)
-        finally:
-            for frame in cached:
-                frame.unpersist()
-            if kept is not None:
-                kept.unpersist()
-            batch.unpersist()
+
+# ---- blacklist ------------------------------------------------------------------
+
+def start_blacklist(records: DataFrame, run: StreamRun, threshold: int = ads.DEFAULT_THRESHOLD,
+                    trigger: dict = LIVE_TRIGGER, dedupe: bool = True) -> StreamingQuery:
+    """Drop the clicks of listed users, and list every user who clicks one ad
+    ``threshold`` times on one day.  The other clicks go to ``kept_clicks``."""
+    clicks = parse_ad_clicks(records, dedupe)
+    kept = clicks.groupBy("user_id").transformWithStateInPandas(
+        BlacklistProcessor(int(threshold)), AD_CLICK, "Append", "None")
+    return start_files(kept, run, "kept_clicks", trigger)
 
 
-def start_blacklist_loop(records: DataFrame, run: StreamRun, threshold: int = ads.DEFAULT_THRESHOLD,
-                         outputs: tuple[str, ...] = (), n: int | None = 3,
-                         trigger: dict = LIVE_TRIGGER,
-                         dedupe: bool = True) -> StreamingQuery:
-    """Run :class:`BlacklistLoop` on the de-duplicated record stream."""
-    loop = BlacklistLoop(records.sparkSession, run, threshold, outputs, n)
-    records = records.dropDuplicates(RECORD_KEY) if dedupe else records
-    return _start(records, run, "blacklist", trigger, loop, mode="append")
+def _blacklist_state(spark: SparkSession, run: StreamRun, variable: str) -> DataFrame:
+    return (spark.read.format("statestore").option("operatorId", 0).option("stateVarName", variable)
+            .load(run.checkpoint("kept_clicks")))
 
 
 def blacklist_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    members = MemberSet(spark, run.path("blacklist"), "user_id").members()
-    if members is None:
-        return spark.range(0).select(F.col("id").alias("user_id"))
-    return members.select(F.col("user_id").cast("bigint"))
+    """The users on the list."""
+    return _blacklist_state(spark, run, "listed").select("key.user_id")
+
+
+def user_clicks_result(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Clicks per (date, ad, user) that the blacklist has counted."""
+    days = _blacklist_state(spark, run, "days").select("key.user_id", "user_map_key.date", "user_map_value.*")
+    return (days.select("date", "user_id", F.inline(F.arrays_zip("ads", "clicks")))
+            .select("date", F.col("ads").alias("ad_id"), "user_id", F.col("clicks").alias("click_count")))
 
 
 def kept_clicks_result(spark: SparkSession, run: StreamRun) -> DataFrame:
-    kept = spark.read.parquet(run.path("kept_clicks"))
-    return kept.drop("batch_id")
+    return spark.read.parquet(run.path("kept_clicks"))
+
+
+def kept_clicks(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The clicks that passed the blacklist, as a stream for further queries."""
+    return spark.readStream.schema(AD_CLICK).parquet(run.path("kept_clicks"))
+
+
+def start_kept_click_counts(clicks: DataFrame, run: StreamRun, trigger: dict = LIVE_TRIGGER,
+                            sink: BatchSink | None = None) -> StreamingQuery:
+    """Running clicks per (date, area, city, ad) of :func:`kept_clicks`."""
+    return start_running_counts(clicks, run, COUNT_KEYS, "kept_click_counts", trigger, sink)
+
+
+def start_kept_top_ads(clicks: DataFrame, run: StreamRun, n: int | None = 3, trigger: dict = LIVE_TRIGGER,
+                       sink: BatchSink | None = None) -> StreamingQuery:
+    """One JSON ranking of the top ``n`` ads per (date, area) of :func:`kept_clicks`."""
+    return _start_rankings(clicks, run, "kept_top_ads_json", n, trigger, sink)
 
 
 # ---- replays of stored records ----------------------------------------------------
 
+# Files of a stored log that one micro-batch of a replay reads at most.
+REPLAY_FILES = 1000
+
+
 def _replay(spark: SparkSession, folder: str, label: str,
-            *starts: Callable[[DataFrame, StreamRun], StreamingQuery]) -> StreamRun:
-    """Run queries over the stored log as it came in, one day of arrivals at a
-    time: each day lands in the source folder, and the queries go on from their
-    checkpoints.  So a day is a micro-batch, whatever the size of the log."""
+            begin: Callable[..., StreamingQuery], **options) -> StreamRun:
+    """Run a query over the stored log to its end, with its rejects beside it."""
     run = StreamRun(run_folder(spark, label))
-    log = spark.read.schema(AD_CLICK_RECORD).parquet(table_path(folder, CLICK_LOG))
-    days = log.select(utc_date(F.col("arrival_time")).alias("day")).distinct().collect()
-    for day in sorted((r.day for r in days), key=lambda d: (d is not None, d)):
-        start = epoch_millis(f"{day} 00:00:00") if day else None
-        ms = F.unix_millis("arrival_time")
-        arrived = ms.isNull() if day is None else (ms >= start) & (ms < start + 86_400_000)
-        log.where(arrived).write.mode("append").parquet(run.path("landed"))
-        records = click_records_from_files(spark, run.path("landed"))
-        wait_for([begin(records, run) for begin in starts])
+    records = click_records_from_files(spark, table_path(folder, CLICK_LOG), REPLAY_FILES)
+    wait_for([begin(records, run, trigger=REPLAY_TRIGGER, **options),
+              start_rejects(records, run, REPLAY_TRIGGER)])
     return run
 
 
-def _to_end(start: Callable[..., StreamingQuery],
-            **options) -> Callable[[DataFrame, StreamRun], StreamingQuery]:
-    return lambda records, run: start(records, run, trigger=REPLAY_TRIGGER, **options)
+def _replay_in_order(spark: SparkSession, folder: str, label: str, begin: Callable[..., StreamingQuery],
+                     hours: int = 24) -> StreamRun:
+    """Like :func:`_replay`, for queries whose result depends on the order in
+    which clicks came in: a micro-batch reads about ``hours`` of arrivals."""
+    run = StreamRun(run_folder(spark, label))
+    log = spark.read.schema(AD_CLICK_RECORD).parquet(table_path(folder, CLICK_LOG))
+    period = F.floor(F.unix_millis("arrival_time") / F.lit(hours * 3_600_000))
+    periods = [r.period for r in log.select(period.alias("period")).distinct().orderBy("period").collect()]
+    landed = run.path("landed")
+    if not periods:
+        log.write.parquet(landed)
+    # The file source takes the files in the order in which they were written.
+    for each in periods:
+        log.where(period.eqNullSafe(F.lit(each))).write.mode("append").parquet(landed)
+    files = len(spark.read.parquet(landed).inputFiles())
+    records = click_records_from_files(spark, landed, -(-files // max(len(periods), 1)) or 1)
+    wait_for([begin(records, run, trigger=REPLAY_TRIGGER), start_rejects(records, run, REPLAY_TRIGGER)])
+    return run
 
 
 def stream_ad_click_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the click log through the running-count job; final clicks per
     (date, area, city, ad)."""
-    run = _replay(spark, folder, "stream_ad_click_counts",
-                  _to_end(start_rejects), _to_end(start_ad_click_counts))
-    return running_counts_result(spark, run, "ad_click_counts", COUNT_KEYS)
+    run = _replay(spark, folder, "stream_ad_click_counts", start_ad_click_counts)
+    return running_counts_result(spark, run, "ad_click_counts")
 
 
 def stream_ad_click_counts_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the per-area running counts; final clicks per (date,
     area, ad)."""
-    run = _replay(spark, folder, "stream_ad_click_counts_by_area",
-                  _to_end(start_rejects), _to_end(start_ad_click_counts_by_area))
-    return running_counts_result(spark, run, "ad_click_counts_by_area", AREA_KEYS)
+    run = _replay(spark, folder, "stream_ad_click_counts_by_area", start_ad_click_counts_by_area)
+    return running_counts_result(spark, run, "ad_click_counts_by_area")
 
 
 def stream_ad_click_counts_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the watermarked day counts; final clicks per (date,
     area, city, ad) that arrived before their day was closed."""
-    run = _replay(spark, folder, "stream_ad_click_counts_watermarked",
-                  _to_end(start_rejects), _to_end(start_ad_click_counts_watermarked))
+    # A watermark takes effect two micro-batches later, so these are half a day each.
+    run = _replay_in_order(spark, folder, "stream_ad_click_counts_watermarked",
+                           start_ad_click_counts_watermarked, hours=12)
     return watermarked_counts_result(spark, run)
 
 
 def stream_city_ad_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the sliding-window job; final clicks per (60 s window
     sliding by 10 s, city, ad)."""
-    run = _replay(spark, folder, "stream_city_ad_traffic",
-                  _to_end(start_rejects), _to_end(start_city_ad_traffic))
+    run = _replay(spark, folder, "stream_city_ad_traffic", start_city_ad_traffic)
     return city_ad_traffic_result(spark, run)
 
 
+def stream_ad_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the reach job; clicks and different users of each ad per
+    date and area, per date, and overall."""
+    return ad_reach_result(spark, _replay(spark, folder, "stream_ad_reach", start_ad_reach))
+
+
 def stream_top_ads_per_area(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the ranking job; final JSON top-3 ranking per (date,
     area)."""
-    run = _replay(spark, folder, "stream_top_ads_per_area",
-                  _to_end(start_rejects), _to_end(start_top_ads_per_area, n=3))
-    return top_ads_json_result(spark, run)
+    return top_ads_json_result(spark, _replay(spark, folder, "stream_top_ads_per_area", start_top_ads_per_area, n=3))
 
 
 # The moment the replayed trend is read at.
@@ -532,35 +405,32 @@ STREAM_TREND_AS_OF = "2025-07-28 12:00:00"
 def stream_ad_click_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the trend job and read the last minute before the
     trend moment in 10-second buckets."""
-    run = _replay(spark, folder, "stream_ad_click_trend", _to_end(start_rejects),
-                  _to_end(start_ad_click_trend, clock=lambda: STREAM_TREND_AS_OF))
+    run = _replay(spark, folder, "stream_ad_click_trend", start_ad_click_trend, clock=lambda: STREAM_TREND_AS_OF)
     return ad_click_trend_result(spark, run, STREAM_TREND_AS_OF)
 
 
 def stream_ad_blacklist(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay through the blacklist loop; the users on the list at the end."""
-    run = _replay(spark, folder, "stream_ad_blacklist", _to_end(start_blacklist_loop))
-    return blacklist_result(spark, run)
+    """Replay through the blacklist; the users on the list at the end."""
+    return blacklist_result(spark, _replay(spark, folder, "stream_ad_blacklist", start_blacklist))
 
 
 def stream_drop_blacklisted(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay through the blacklist loop; the clicks that passed the list as
-    it stood before their micro-batch."""
-    run = _replay(spark, folder, "stream_drop_blacklisted", _to_end(start_blacklist_loop))
-    return kept_clicks_result(spark, run)
+    """Replay through the blacklist; the clicks that passed the list as it
+    stood before their micro-batch."""
+    return kept_clicks_result(spark, _replay_in_order(spark, folder, "stream_drop_blacklisted", start_blacklist))
 
 
 def stream_ad_click_counts_excluding_blacklist(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay through the blacklist loop; running clicks per (date, area,
-    city, ad) of the clicks that passed the list."""
-    run = _replay(spark, folder, "stream_ad_click_counts_excluding_blacklist",
-                  _to_end(start_blacklist_loop, outputs=("counts",)))
-    return _typed_counts(counts_store(spark, run, "kept_counts", COUNT_KEYS).latest(), COUNT_KEYS)
+    """Replay through the blacklist; running clicks per (date, area, city, ad)
+    of the clicks that passed the list."""
+    run = _replay_in_order(spark, folder, "stream_ad_click_counts_excluding_blacklist", start_blacklist)
+    wait_for([start_kept_click_counts(kept_clicks(spark, run), run, REPLAY_TRIGGER)])
+    return running_counts_result(spark, run, "kept_click_counts")
 
 
 def stream_top_ads_per_area_excluding_blacklist(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay through the blacklist loop; JSON top-3 ranking per (date,
-    area) of the clicks that passed the list."""
-    run = _replay(spark, folder, "stream_top_ads_per_area_excluding_blacklist",
-                  _to_end(start_blacklist_loop, outputs=("top_ads",)))
+    """Replay through the blacklist; JSON top-3 ranking per (date, area) of
+    the clicks that passed the list."""
+    run = _replay_in_order(spark, folder, "stream_top_ads_per_area_excluding_blacklist", start_blacklist)
+    wait_for([start_kept_top_ads(kept_clicks(spark, run), run, 3, REPLAY_TRIGGER)])
     return top_ads_json_result(spark, run, "kept_top_ads_json")

@@ -14,9 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.plans import ads
-from clickloom.sinks import keyvalue
 from clickloom.sources.clicks import ad_click_rejects, parse_ad_clicks
 from clickloom.streaming import jobs as S
+from clickloom.streaming.runs import UpdateLog
 from clickloom.streaming.source import click_records_from_files
 from rows import click_records, records_df
 
@@ -58,37 +58,69 @@ def as_set(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_blacklist_loop_drops_listed_users_from_the_next_batch(spark, run, source_dir):
-    write_batches(source_dir, click_records(repeat_first=True))
-    S.wait_for([S.start_blacklist_loop(stream(spark, source_dir), run, threshold=3,
-                                       trigger=REPLAY)])
+def test_blacklist_drops_listed_users_from_the_next_batch(spark, run, source_dir):
+    batches = click_records(repeat_first=True)
+    write_batches(source_dir, batches[:2])
+    S.wait_for([S.start_blacklist(stream(spark, source_dir), run, threshold=3, trigger=REPLAY)])
+    assert as_set(S.blacklist_result(spark, run)) == [(1,)]
+    # The list and the counts survive a stop.
+    write_batches(source_dir, batches[2:], start=2)
+    S.wait_for([S.start_blacklist(stream(spark, source_dir), run, threshold=3, trigger=REPLAY)])
     assert as_set(S.blacklist_result(spark, run)) == [(1,)]
-    counts = S._typed_counts(S.counts_store(spark, run, "user_daily_clicks", S.USER_KEYS)
-                             .latest(), S.USER_KEYS)
     # User 1's third-batch click (ad 3) came after the ban and was dropped.
-    assert as_set(counts) == [(D23, 1, 1, 4), (D23, 2, 2, 2), (D23, 4, 3, 1), (D24, 2, 2, 1)]
+    assert as_set(S.user_clicks_result(spark, run)) == [(D23, 1, 1, 4), (D23, 2, 2, 2), (D23, 4, 3, 1), (D24, 2, 2, 1)]
     kept = S.kept_clicks_result(spark, run)
     assert kept.count() == 8
     assert (1, 3) not in {(r["user_id"], r["ad_id"]) for r in kept.collect()}
-    rejects = spark.read.parquet(run.path("rejects"))
-    assert [r["line"] for r in rejects.collect()] == ["bad line"]
-
-
-def test_blacklist_replayed_batch_changes_nothing(spark, run):
-    batches = click_records()
-    loop = S.BlacklistLoop(spark, run, threshold=3, outputs=("counts",))
-    frames = [records_df(spark, [b]) for b in batches]
-    loop(frames[0], 0)
-    loop(frames[1], 1)
-    loop(frames[1], 1)
-    loop(frames[2], 2)
-    loop(frames[2], 2)
-    assert as_set(S.blacklist_result(spark, run)) == [(1,)]
-    counts = S._typed_counts(S.counts_store(spark, run, "user_daily_clicks", S.USER_KEYS)
-                             .latest(), S.USER_KEYS)
-    assert as_set(counts) == [(D23, 1, 1, 4), (D23, 2, 2, 2), (D23, 4, 3, 1), (D24, 2, 2, 1)]
-    kept_counts = S.counts_store(spark, run, "kept_counts", S.COUNT_KEYS).latest()
-    assert sum(r["click_count"] for r in kept_counts.collect()) == 8
+    S.wait_for([S.start_kept_click_counts(S.kept_clicks(spark, run), run, REPLAY),
+                S.start_kept_top_ads(S.kept_clicks(spark, run), run, 3, REPLAY)])
+    counts = S.running_counts_result(spark, run, "kept_click_counts")
+    assert as_set(counts) == as_set(ads.ad_click_counts(kept))
+    assert as_set(S.top_ads_json_result(spark, run, "kept_top_ads_json")) == as_set(ads.top_ads_json(kept, 3))
+
+
+def test_ad_reach_counts_each_user_once(spark, run, source_dir):
+    batches = click_records(repeat_first=True)
+    write_batches(source_dir, batches[:1])
+    S.wait_for([S.start_ad_reach(stream(spark, source_dir), run, REPLAY)])
+    write_batches(source_dir, batches[1:], start=1)
+    S.wait_for([S.start_ad_reach(stream(spark, source_dir), run, REPLAY)])
+    reach = {tuple(r)[:3]: tuple(r)[3:] for r in S.ad_reach_result(spark, run).collect()}
+    # User 2 clicks ad 2 on two days and in two areas.
+    assert reach[2, None, None] == (3, 1) and reach[2, D23, None] == (2, 1) and reach[2, D23, "east"] == (1, 1)
+    assert reach[1, None, None] == (4, 1) and len(reach) == 15
+
+
+def test_reach_of_a_large_log_is_close_to_exact(spark, sf001):
+    from clickloom import jobs
+    clicks = jobs.parse_ad_clicks(spark, sf001)
+    exact = {}
+    for keys in ([], ["date"], ["date", "area"]):
+        for r in clicks.groupBy("ad_id", *keys).agg(F.count_distinct("user_id").alias("users"),
+                                                    F.count(F.lit(1)).alias("n")).collect():
+            exact[(r.ad_id, *(r[k] for k in keys), *[None] * (2 - len(keys)))] = r.users, r.n
+    reach = S.stream_ad_reach(spark, sf001).collect()
+    assert len(reach) == len(exact)
+    errors = []
+    for r in reach:
+        users, n = exact[r.ad_id, r.date, r.area]
+        assert r.click_count == n
+        errors.append(0 if abs(r.user_count - users) <= 1 else abs(r.user_count - users) / users)
+    assert max(errors) <= 0.1 and sorted(errors)[int(0.99 * len(errors))] <= 0.05
+
+
+def test_sinks_get_the_absolute_counts_of_changed_keys(spark, run, source_dir):
+    write_batches(source_dir, click_records(repeat_first=True))
+    log = UpdateLog(run.path("updates"), S.AREA_KEYS)
+
+    def twice(batch, batch_id):
+        # As if the batch had failed after its write and was replayed.
+        log(batch, batch_id)
+        log(batch, batch_id)
+
+    S.wait_for([S.start_ad_click_counts_by_area(stream(spark, source_dir), run, REPLAY, sink=twice)])
+    batch = parse_ad_clicks(records_df(spark, click_records()))
+    assert as_set(log.current(spark)) == as_set(ads.ad_click_counts_by_area(batch))
 
 
 def test_running_counts_equal_batch_over_micro_batches(spark, run, source_dir):
@@ -98,9 +130,9 @@ def test_running_counts_equal_batch_over_micro_batches(spark, run, source_dir):
                 S.start_ad_click_counts_by_area(records, run, REPLAY),
                 S.start_rejects(records, run, REPLAY)])
     batch = parse_ad_clicks(records_df(spark, click_records()))
-    got = S.running_counts_result(spark, run, "ad_click_counts", S.COUNT_KEYS)
+    got = S.running_counts_result(spark, run, "ad_click_counts")
     assert as_set(got) == as_set(ads.ad_click_counts(batch))
-    by_area = S.running_counts_result(spark, run, "ad_click_counts_by_area", S.AREA_KEYS)
+    by_area = S.running_counts_result(spark, run, "ad_click_counts_by_area")
     assert as_set(by_area) == as_set(ads.ad_click_counts_by_area(batch))
     assert S.rejects_result(spark, run).count() == 1
 
@@ -112,7 +144,7 @@ def test_counts_resume_after_a_stop(spark, run, source_dir):
     write_batches(source_dir, batches[2:], start=2)
     S.wait_for([S.start_ad_click_counts(stream(spark, source_dir), run, REPLAY)])
     batch = parse_ad_clicks(records_df(spark, click_records()))
-    got = S.running_counts_result(spark, run, "ad_click_counts", S.COUNT_KEYS)
+    got = S.running_counts_result(spark, run, "ad_click_counts")
     assert as_set(got) == as_set(ads.ad_click_counts(batch))
 
 
@@ -208,7 +240,7 @@ def test_a_topic_without_copies_needs_no_record_keys(spark, run, source_dir):
     write_batches(source_dir, click_records())
     S.wait_for([S.start_ad_click_counts(stream(spark, source_dir), run, REPLAY, dedupe=False)])
     batch = parse_ad_clicks(records_df(spark, click_records()))
-    got = S.running_counts_result(spark, run, "ad_click_counts", S.COUNT_KEYS)
+    got = S.running_counts_result(spark, run, "ad_click_counts")
     assert as_set(got) == as_set(ads.ad_click_counts(batch))
 
 
@@ -227,61 +259,11 @@ def test_long_numbers_are_clicks_if_they_fit(spark, run, source_dir):
     write_batches(source_dir, records)
     S.wait_for([S.start_ad_click_counts(stream(spark, source_dir), run, REPLAY),
                 S.start_rejects(stream(spark, source_dir), run, REPLAY)])
-    counts = S.running_counts_result(spark, run, "ad_click_counts", S.COUNT_KEYS)
+    counts = S.running_counts_result(spark, run, "ad_click_counts")
     assert counts.groupBy().sum("click_count").first()[0] == 2
     assert S.rejects_result(spark, run).count() == 1
 
 
-def test_snapshots_keep_results_and_replays_exact(spark, run, source_dir, monkeypatch):
-    monkeypatch.setattr(keyvalue.KeyValueTable.__init__, "__defaults__", (None, 1))
-    monkeypatch.setattr(keyvalue.MemberSet.__init__, "__defaults__", (1,))
-    batches = click_records()
-    loop = S.BlacklistLoop(spark, run, threshold=3, outputs=("counts", "top_ads"))
-    frames = [records_df(spark, [b]) for b in batches]
-    for i, frame in enumerate(frames):
-        loop(frame, i)
-    loop(frames[2], 2)
-    counts = S._typed_counts(S.counts_store(spark, run, "user_daily_clicks", S.USER_KEYS)
-                             .latest(), S.USER_KEYS)
-    assert as_set(counts) == [(D23, 1, 1, 4), (D23, 2, 2, 2), (D23, 4, 3, 1), (D24, 2, 2, 1)]
-    store = S.counts_store(spark, run, "user_daily_clicks", S.USER_KEYS)
-    # As of before batch 2, the snapshot written by batch 2 is not used.
-    before = S._typed_counts(store.latest(before_batch=2, dates=[D23]), S.USER_KEYS)
-    assert as_set(before) == [(D23, 1, 1, 4), (D23, 2, 2, 2)]
-    write_batches(source_dir, click_records(repeat_first=True))
-    other = S.StreamRun(run.path("top"))
-    S.wait_for([S.start_top_ads_per_area(stream(spark, source_dir), other, 3, REPLAY)])
-    batch = parse_ad_clicks(records_df(spark, click_records()))
-    assert as_set(S.top_ads_json_result(spark, other)) == as_set(ads.top_ads_json(batch, 3))
-
-
-def test_folders_of_a_store_level_off_and_a_replay_stays_exact(spark, run):
-    store = keyvalue.KeyValueTable(spark, run.path("counts"), ["date", "ad_id"], ["click_count"],
-                                   partition_col="date", snapshot_every=3)
-    members = keyvalue.MemberSet(spark, run.path("members"), "ad_id", snapshot_every=3)
-
-    def folders():
-        return sum("batch_id=" in os.path.basename(path) for path, _, _ in os.walk(run.folder))
-
-    # An old date that stops changing, and one that every batch writes to.
-    expected, sizes = {}, []
-    for batch in range(16):
-        rows = [(D24, batch % 4, batch)] + [(D23, batch, batch)] * (batch < 5)
-        frame = spark.createDataFrame(rows, "date date, ad_id long, click_count long")
-        before = store.latest(before_batch=batch)
-        assert (as_set(before) if before else []) == sorted((*k, v) for k, v in expected.items())
-        expected |= {(date, ad): n for date, ad, n in rows}
-        for _ in range(2):
-            # The second time is a replay of the batch.
-            store.upsert(frame, batch)
-            members.add(frame.select((F.col("click_count") + 100).alias("ad_id")), batch)
-        assert as_set(store.latest()) == sorted((*k, v) for k, v in expected.items())
-        sizes.append(folders())
-    assert as_set(store.latest(dates=[D23])) == [(D23, n, n) for n in range(5)]
-    assert as_set(members.members()) == [(n + 100,) for n in range(16)]
-    assert max(sizes[9:]) <= max(sizes[:9])
-
-
 def test_jdbc_batch_writer_applies_each_batch_once(spark, tmp_path, monkeypatch):
     from clickloom.sinks import jdbc
 
