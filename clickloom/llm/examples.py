@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PARTS = 1_000_000
+# Hashes are dealt to so many parts that a share of any number of rows is exact.
+_PARTS = 1 << 60
 
 
 def in_fold(parts: int, fold: int) -> Column:

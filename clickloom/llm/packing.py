@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,19 +37,38 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
+# Runs of white space that are encoded by themselves.
+LONG_RUN = 100_000
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
+
 PIECES_SCHEMA = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
                  "sequence_id long, offset long")
 
 
 @lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding, and how many bytes each token id stands for."""
+def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoding, one that takes a text as a single piece, and how many bytes
+    each token id stands for."""
     pairs = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     lengths = np.zeros(max(*pairs.values(), *SPECIAL_TOKENS.values()) + 1, np.int64)
     for token, number in (*pairs.items(), *SPECIAL_TOKENS.items()):
         lengths[number] = len(token)
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens=SPECIAL_TOKENS,
-                             mergeable_ranks=pairs), lengths
+    return (tiktoken.Encoding("byte_bpe", pat_str=PATTERN, special_tokens=SPECIAL_TOKENS, mergeable_ranks=pairs),
+            tiktoken.Encoding("one_piece", pat_str=r"[\s\S]+", special_tokens={}, mergeable_ranks=pairs), lengths)
+
+
+def _encode_alone(text: str, ranks: bytes) -> list[int]:
+    """Token ids of one text.  The split pattern fails on very long runs of white
+    space, so each goes by itself, as the one piece that it is."""
+    encoding, one_piece, _ = _encoding(ranks)
+    ids, done = [], 0
+    for run in LONG_BLANK.finditer(text) if len(text) >= LONG_RUN else ():
+        # The last white space before a word belongs to what follows.
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        ids += encoding.encode(text[done:run.start()], allowed_special="all")
+        ids += one_piece.encode_ordinary(text[run.start():end])
+        done = end
+    return ids + encoding.encode(text[done:], allowed_special="all")
 
 
 def _borders(data: np.ndarray) -> np.ndarray:
@@ -61,12 +81,12 @@ def _borders(data: np.ndarray) -> np.ndarray:
 def _encode_each(texts: pa.Array, ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of distinct texts, joined, and how many each has.  Texts that
     start at a border are encoded in one go: their ids are those of the parts."""
-    encoding, token_bytes = _encoding(ranks)
+    encoding, _, token_bytes = _encoding(ranks)
     data, places = text_bytes(texts)
-    joins = _borders(data)[places[:-1]]
+    joins = _borders(data)[places[:-1]] & (np.diff(places) < LONG_RUN)
     joined, ends = text_bytes(texts.filter(pa.array(joins)))
     ids = np.array(encoding.encode(joined.tobytes().decode(), allowed_special="all"), np.uint32)
-    alone = [encoding.encode(t, allowed_special="all") for t in texts.filter(pa.array(~joins)).to_pylist()]
+    alone = [_encode_alone(t, ranks) for t in texts.filter(pa.array(~joins)).to_pylist()]
     sizes = np.zeros(len(texts), np.int64)
     sizes[joins] = np.diff(np.searchsorted(np.cumsum(token_bytes[ids]), ends, side="right"))
     sizes[~joins] = [len(own) for own in alone]

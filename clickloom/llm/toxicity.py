@@ -4,7 +4,7 @@ Texts are folded first: look-alike letters of other alphabets, digits and signs
 that stand for letters become plain letters, so ``1d10t`` reads as the word it
 hides.  An Aho-Corasick automaton then finds every lexicon entry in one pass
 over the text.  An entry is a word or the beginning of words; an exception is
-a phrase in which an entry is harmless, and takes its weight back.  The weights
+a phrase in which an entry is harmless: the entry does not count there.  The weights
 found, in total and per word, give the score through a logistic curve.
 
 Lexicon, exceptions and curve are learned from a bounded sample of labelled
@@ -14,9 +14,11 @@ documents.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -59,22 +61,39 @@ class Lexicon:
     curve: tuple[float, float, float] = (-4.0, 1.0, 1.0)
 
     def automaton(self) -> ahocorasick.Automaton:
+        """Finds entries with their weight, and exceptions with none; both with
+        their length."""
         matcher = ahocorasick.Automaton()
+        for phrase in self.exceptions:
+            matcher.add_word(phrase, (None, len(phrase)))
         for entry, weight in self.entries.items():
-            matcher.add_word(entry, weight)
-        if self.entries and self.exceptions:
-            matcher.make_automaton()
-            inside = {p: -sum(w for _, w in matcher.iter(p)) for p in self.exceptions}
-            for phrase, weight in inside.items():
-                matcher.add_word(phrase, weight)
+            matcher.add_word(entry, (weight, len(entry)))
         if len(matcher):
             matcher.make_automaton()
         return matcher
 
 
+def _total_weight(folded: str, matcher: ahocorasick.Automaton) -> float:
+    """Weight of the entries in a text that do not lie within an exception."""
+    if not len(matcher):
+        return 0.0
+    found = [(end - length, end, weight) for end, (weight, length) in matcher.iter(folded)]
+    harmless = sorted((start, end) for start, end, weight in found if weight is None)
+    starts = [start for start, _ in harmless]
+    # The furthest end of the exceptions that begin up to each one.
+    ends = list(accumulate((end for _, end in harmless), max))
+    total = 0.0
+    for start, end, weight in found:
+        if weight is not None:
+            before = bisect_right(starts, start)
+            if not before or ends[before - 1] < end:
+                total += weight
+    return total
+
+
 def _evidence(folded: str, matcher: ahocorasick.Automaton) -> tuple[float, float]:
     """Weight found in a text, in total and per hundred words, on a log scale."""
-    total = max(sum(w for _, w in matcher.iter(folded)), 0.0) if len(matcher) else 0.0
+    total = _total_weight(folded, matcher)
     return math.log1p(total), math.log1p(100 * total / max(folded.count(" ") - 1, 1))
 
 

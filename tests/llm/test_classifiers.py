@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
-from clickloom.llm.examples import in_fold
+from pyspark.sql import functions as F
+
+from clickloom.llm.examples import in_fold, labelled
 from clickloom.llm.quality import learn_quality, score_quality
-from clickloom.llm.toxicity import Lexicon, _evidence, fold, learn_lexicon, score_toxicity
+from clickloom.llm.toxicity import Lexicon, _evidence, _total_weight, fold, learn_lexicon, score_toxicity
 from odd_documents import SCHEMA, documents, invented_text, odd_rows
 
 # Made-up insults, some of them disguised.
@@ -41,6 +43,33 @@ def test_folding_and_exceptions():
     assert _evidence(" you scumbag ", matcher)[0] > 1
 
 
+def test_each_entry_is_excused_by_its_place():
+    matcher = Lexicon({" idiot ": 2.0, " scum ": 3.0}, [" the idiot ", " idiot box "]).automaton()
+    assert _total_weight(" the idiot box you scum ", matcher) == 3.0
+    # Random phrases, against a look at every entry and exception.
+    draw = random.Random(3)
+    entries, words = {" a ": 1.0, " b ": 2.0, " ab": 4.0}, ["a", "b", "abc", "c"]
+    exceptions = [" a b ", " b a ", " c abc ", " abc c "]
+    matcher = Lexicon(entries, exceptions).automaton()
+    for _ in range(300):
+        text = f" {' '.join(draw.choice(words) for _ in range(draw.randint(1, 12)))} "
+
+        def places(phrase):
+            return [(i, i + len(phrase)) for i in range(len(text)) if text.startswith(phrase, i)]
+
+        spans = [span for phrase in exceptions for span in places(phrase)]
+        assert _total_weight(text, matcher) == sum(
+            weight for entry, weight in entries.items() for start, end in places(entry)
+            if not any(low <= start and end <= high for low, high in spans))
+
+
+def test_samples_have_about_the_wanted_size(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'text' as text")
+    labels = spark.range(20_000).selectExpr("id as doc_id", "1 as toxic")
+    assert 350 < labelled(docs, labels, "toxic", F.lit(True), 500).count() < 650
+    assert labelled(docs, labels, "toxic", F.lit(True), 30_000).count() == 20_000
+
+
 def test_quality_of_held_out_texts(spark):
     draw, texts, bad = random.Random(2), [], set()
     for doc in range(900):

@@ -32,6 +32,17 @@ def test_ids_equal_the_tokenizer(tokenizer):
         assert ids[low:high].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_very_long_runs(tokenizer):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    blank = " " * 1_200_000
+    texts = [blank + "a", "b c" + blank, f"a {blank}b\n{blank}\nc d", "\n" * 1_100_000 + "x", "\t " * 600_000 + "é",
+             "a" * 1_200_000, "." * 1_100_000 + " b", " " * 100_000 + "a", "x" + " " * 99_999 + "a", "7" * 1_100_000]
+    ids, places = token_ids(pa.array(texts), ranks)
+    for i, (text, low, high) in enumerate(zip(texts, places, places[1:])):
+        assert ids[low:high].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, i
+
+
 def check(rows, tokenizer, texts, capacity):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
