@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import tasks
 from clickloom.operators.conditions import TaskConditions, filter_actions
-from clickloom.plans import (ads, attribution, baskets, categories, pages, products, recommendations,
-                             segments, sessions, visitors)
+from clickloom.plans import (ads, attribution, baskets, buyers, categories, pages, products, recommendations,
+                             segments, sessions, table_quality, visitors)
 from clickloom.session import checkpoint_root, cut_lineage, run_folder
 from clickloom.sinks.tables import overwrite_partitioned_table
 from clickloom.sources import actions as action_source
@@ -176,6 +176,22 @@ def product_recommendations(spark, folder):
     return recommendations.product_recommendations(_actions(spark, folder), 10)
 
 
+def unpaid_orders(spark, folder):
+    """Products that each user has ordered and not paid for since."""
+    return buyers.unpaid_orders(_actions(spark, folder), read_table(spark, folder, PRODUCTS))
+
+
+def customer_value_scores(spark, folder):
+    """How recently, how often and how much each paying user buys, scored from 1 to 5."""
+    return buyers.customer_value_scores(_actions(spark, folder))
+
+
+def table_quality_report(spark, folder):
+    """Missing, unreadable, repeated and unknown values in all five tables."""
+    return table_quality.table_quality_report(
+        {name: read_table(spark, folder, name) for name in (ACTIONS, USERS, PRODUCTS, CITIES, CLICK_LOG)})
+
+
 def search_keyword_results(spark, folder):
     """Searches per keyword, and the clicks, orders and payments that follow them."""
     return attribution.search_keyword_results(_actions(spark, folder))

@@ -6,12 +6,15 @@ from __future__ import annotations
 import pytest
 
 from clickloom import jobs, tasks_sql
-from clickloom.plans import (ads_sql, attribution_sql, baskets_sql, categories_sql, pages_sql,
-                             products_sql, segments_sql, sessions_sql, visitors_sql)
+from clickloom.plans import (ads_sql, attribution_sql, baskets_sql, buyers_sql, categories_sql, pages_sql,
+                             products_sql, segments_sql, sessions_sql, table_quality_sql, visitors_sql)
 from clickloom.sources import actions_sql, clicks_sql
 from compare import assert_same, duck
 
 CASES = {
+    "unpaid_orders": (jobs.unpaid_orders, buyers_sql.UNPAID_ORDERS_SQL),
+    "customer_value_scores": (jobs.customer_value_scores, buyers_sql.CUSTOMER_VALUE_SCORES_SQL),
+    "table_quality_report": (jobs.table_quality_report, table_quality_sql.TABLE_QUALITY_REPORT_SQL),
     "offline_task_report": (jobs.offline_task_report, tasks_sql.OFFLINE_TASK_REPORT_SQL),
     "session_path_top_per_flow": (jobs.session_path_top_per_flow, pages_sql.SESSION_PATH_TOP_PER_FLOW_SQL),
     "user_retention_per_week": (jobs.user_retention_per_week, visitors_sql.USER_RETENTION_PER_WEEK_SQL),
