@@ -1,13 +1,14 @@
 """Filtering URLs by site rules and, where no rule fits, by a character model.
 
 Two Markov models of variable order learn what accepted and rejected URLs look
-like.  A character's probability mixes those after its last 4, 3, 2, 1 and 0
+like.  A character's probability mixes those after its last 3, 2, 1 and 0
 characters: a context counts as much as it was seen.  A URL's score is the
 difference of its log-likelihoods under the two models per character, and it is
 accepted above a threshold calibrated on URLs the models did not learn from.
 
-Counts are kept in hashed tables of a fixed size, so the models that every
-task gets do not grow with the number of URLs.
+The models see URLs in an alphabet of 48 symbols, so that every context has a
+count of its own, exact for any number of URLs, and both models together are
+one table of fixed size: what each character after each context adds to the score.
 """
 
 from __future__ import annotations
@@ -19,14 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.words import hash_runs, slices, text_bytes
+from clickloom.llm.words import slices, text_bytes
 
 # (host and path prefix, verdict): a rule fits its host, every subdomain, and
 # the paths that start with its path; the longest rule that fits decides.
 Rules = Sequence[tuple[str, str]]
 
-LONGEST_CONTEXT = 4
-CELLS = 1 << 18
+LONGEST_CONTEXT = 3
+# Symbols: 0 stands before a URL's first character, then letters (A-Z folded),
+# digits and the marks below; the other ASCII characters share one symbol, and
+# so do the bytes of all others.
+MARKS = "/.-_?=&%:"
+SYMBOLS = 48
 # How much the shorter context weighs, in observations.
 SMOOTHING = 5.0
 BUCKETS = 400
@@ -53,61 +58,74 @@ def _rule(rules: Rules) -> Column:
     return found if found is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def _cells(data: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the table cells of every character's context and of the
-    context with the character.  A context does not reach into another URL."""
-    end = np.arange(len(data))
-    floor = np.repeat(places[:-1], np.diff(places))
-    values = data.astype(np.uint64) + np.uint64(1)
-    for order in range(LONGEST_CONTEXT + 1):
-        start = np.maximum(end - order, floor)
-        salt = np.uint64(order * 0x9E3779B97F4A7C15 % 2**64)
-        yield tuple(((hash_runs(values, start, e) + salt) % np.uint64(CELLS)).astype(np.int64)
-                    for e in (end, end + 1))
+def _symbol_table() -> np.ndarray:
+    """The symbol of each byte."""
+    table = np.full(256, SYMBOLS - 2)
+    table[128:] = SYMBOLS - 1
+    for symbol, character in enumerate("abcdefghijklmnopqrstuvwxyz0123456789" + MARKS, 1):
+        table[[ord(character), ord(character.upper())]] = symbol
+    return table
+
+
+SYMBOL_OF_BYTE = _symbol_table()
+
+
+def _grams(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each character, the number that its context's symbols and its own
+    spell in base ``SYMBOLS``; and where each URL starts and the last ends."""
+    data, places = text_bytes(urls)
+    symbols = SYMBOL_OF_BYTE[data]
+    first = np.repeat(places[:-1], np.diff(places))
+    grams = np.zeros(len(data), np.int64)
+    for back in range(LONGEST_CONTEXT, -1, -1):
+        place = np.arange(len(data)) - back
+        grams = grams * SYMBOLS + np.where(place >= first, symbols[place], 0)
+    return grams, places
 
 
-def _count(examples: DataFrame) -> np.ndarray:
-    """Counts by class, kind (context, context and character) and cell."""
+def _learn(examples: DataFrame) -> np.ndarray:
+    """For each context and character, the log of its probability among
+    accepted URLs over that among rejected ones."""
+    cells = SYMBOLS ** (LONGEST_CONTEXT + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 2, CELLS), np.int64)
         for batch in batches:
             for part in slices(batch, "url"):
-                data, places = text_bytes(part["url"])
+                grams, places = _grams(part["url"])
                 accepted = np.repeat(part["accepted"].to_numpy(zero_copy_only=False), np.diff(places))
-                for cells in _cells(data, places):
-                    for kind, cell in enumerate(cells):
-                        for label in (0, 1):
-                            totals[label, kind] += np.bincount(cell[accepted == label], minlength=CELLS)
-        cell = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(totals.ravel()[cell])], ["cell", "n"])
-
-    # At most one row per cell reaches the driver.
+                cell, n = np.unique(grams + cells * accepted, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], ["cell", "n"])
+
+    # At most one row per cell reaches the driver, whatever the number of URLs.
     sums = (examples.select("url", "accepted").mapInArrow(count, "cell long, n long")
             .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(4 * CELLS)
+    counts = np.zeros(2 * cells)
     counts[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    return counts.reshape(2, 2, CELLS)
+    rejected, accepted = (_chances(c.reshape((SYMBOLS,) * (LONGEST_CONTEXT + 1))) for c in np.split(counts, 2))
+    return np.log(accepted / rejected).ravel().astype(np.float32)
+
+
+def _chances(counts: np.ndarray) -> np.ndarray:
+    """Each character's probability after each context of full length."""
+    chances = np.float64(1 / SYMBOLS)
+    for order in range(LONGEST_CONTEXT + 1):
+        seen = counts.sum(axis=tuple(range(LONGEST_CONTEXT - order)))
+        chances = (seen + SMOOTHING * chances) / (seen.sum(axis=-1, keepdims=True) + SMOOTHING)
+    return chances
 
 
-def _score(urls: DataFrame, counts: np.ndarray) -> DataFrame:
+def _score(urls: DataFrame, ratios: np.ndarray) -> DataFrame:
     """Add ``score``: the accepting model's log-likelihood less the rejecting
-    one's, per character; 0 for a null or empty URL."""
-    held = urls.sparkSession.sparkContext.broadcast(counts.astype(np.float32))
+    one's, per byte; 0 for a null or empty URL."""
+    held = urls.sparkSession.sparkContext.broadcast(ratios)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = held.value
         for batch in batches:
             for part in slices(batch, "url"):
-                data, places = text_bytes(part["url"])
-                chances = np.full((2, len(data)), 1 / 256)
-                for context, character in _cells(data, places):
-                    for label in (0, 1):
-                        seen, both = counts[label, 0][context], counts[label, 1][character]
-                        chances[label] = (both + SMOOTHING * chances[label]) / (seen + SMOOTHING)
-                ratio = np.r_[0, np.cumsum(np.log(chances[1] / chances[0]))]
-                scores = np.diff(ratio[places]) / np.maximum(np.diff(places), 1)
+                grams, places = _grams(part["url"])
+                sums = np.r_[0, np.cumsum(held.value[grams], dtype=np.float64)]
+                scores = np.diff(sums[places]) / np.maximum(np.diff(places), 1)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)],
                                                  [*part.schema.names, "score"])
 
@@ -144,9 +162,9 @@ def judge_urls(pages: DataFrame, rules: Rules) -> DataFrame:
     known = placed.where(F.col("_rule").isNotNull()).select(
         "url", (F.col("_rule.verdict") == "allow").alias("accepted"),
         (F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0).alias("calibrates"))
-    counts = _count(known.where(~F.col("calibrates")))
-    threshold = _threshold(_score(known.where("calibrates").select("url", "accepted"), counts))
-    judged = _score(placed, counts)
+    ratios = _learn(known.where(~F.col("calibrates")))
+    threshold = _threshold(_score(known.where("calibrates").select("url", "accepted"), ratios))
+    judged = _score(placed, ratios)
     by_model = F.when(F.col("score") >= threshold, "allow").otherwise("block")
     return judged.select(*kept, "host", "path", F.col("_rule.rule").alias("rule"), "score",
                          F.coalesce("_rule.verdict", by_model).alias("verdict"))
