@@ -156,6 +156,11 @@ def session_path_top_per_flow(spark, folder):
     return pages.session_path_top_per_flow(_actions(spark, folder))
 
 
+def landing_and_exit_pages(spark, folder):
+    """Pages on which visits begin and end, how many leave at once, and which lead to payments."""
+    return pages.landing_and_exit_pages(_actions(spark, folder))
+
+
 def user_retention_per_week(spark, folder):
     """Share of each week's new users who are active again in every later week."""
     return visitors.user_retention_per_week(_actions(spark, folder))

@@ -101,3 +101,14 @@ WHERE ms >= epoch_ms(TIMESTAMP '2025-07-28 12:00:00') - 60000
   AND ms < epoch_ms(TIMESTAMP '2025-07-28 12:00:00')
 GROUP BY 1
 """
+
+CLICK_BURSTS_SQL = VALID_CLICKS_SQL + """, cuts AS (
+  SELECT user_id, ad_id, ms, coalesce(ms - lag(ms) OVER (PARTITION BY user_id ORDER BY ms) > 300000, true) AS opens
+  FROM clicks
+), numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY user_id ORDER BY ms) AS burst FROM cuts
+)
+SELECT user_id, epoch_ms(min(ms)) AS start_time, epoch_ms(max(ms)) AS end_time, count(*) AS click_count,
+       count(DISTINCT ad_id) AS ad_count
+FROM numbered GROUP BY user_id, burst HAVING count(*) >= 10
+"""

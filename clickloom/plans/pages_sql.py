@@ -7,7 +7,7 @@ statement of adjacency, to check the bucketed plan of
 
 from clickloom.jobs import SAMPLE_TASK
 from clickloom.operators.conditions_sql import filtered_actions_sql
-from clickloom.sources.actions_sql import utc_time_sql
+from clickloom.sources.actions_sql import CLICK_ID, ids_sql, utc_time_sql
 
 WHOLE_TABLE = "SELECT * FROM user_visit_action"
 
@@ -109,3 +109,29 @@ FROM p GROUP BY path, matched
 
 
 SESSION_PATH_TOP_PER_FLOW_SQL = session_path_top_per_flow_sql(WHOLE_TABLE)
+
+LANDING_AND_EXIT_PAGES_SQL = f"""
+WITH t AS (
+  SELECT session_id, page_id, {utc_time_sql('action_time')} AS ts,
+         ({CLICK_ID}) IS NULL AND coalesce(len({ids_sql('order_category_ids')}), 0) = 0
+           AND coalesce(len({ids_sql('pay_category_ids')}), 0) > 0 AS pays
+  FROM user_visit_action
+), cuts AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY session_id ORDER BY ts) > INTERVAL 30 MINUTE, true) AS opens
+  FROM t WHERE ts IS NOT NULL
+), numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY session_id ORDER BY ts) AS visit FROM cuts
+), visits AS (
+  SELECT arg_min(page_id, (ts, page_id)) AS entry, arg_max(page_id, (ts, page_id)) AS exit,
+         count(DISTINCT page_id) = 1 AS bounces, bool_or(pays) AS pays
+  FROM numbered GROUP BY session_id, visit
+), shown AS (
+  SELECT page_id, count(*) AS n FROM (SELECT DISTINCT session_id, visit, page_id FROM numbered) GROUP BY page_id
+), entries AS (
+  SELECT entry AS page_id, count(*) AS n, avg(CAST(bounces AS INTEGER)) AS bounce_rate,
+         avg(CAST(pays AS INTEGER)) AS pay_rate FROM visits GROUP BY entry
+), exits AS (SELECT exit AS page_id, count(*) AS n FROM visits GROUP BY exit)
+SELECT page_id, shown.n AS visit_count, coalesce(entries.n, 0) AS entry_count, coalesce(exits.n, 0) AS exit_count,
+       coalesce(exits.n, 0) / shown.n AS exit_rate, bounce_rate, pay_rate
+FROM shown LEFT JOIN entries USING (page_id) LEFT JOIN exits USING (page_id)
+"""

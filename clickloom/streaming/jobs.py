@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.columns import epoch_millis, floor_millis, interval_millis, utc_date
+from clickloom.operators.stretches import number_stretches
 from clickloom.plans import ads
 from clickloom.schemas import AD_CLICK, AD_CLICK_RECORD
 from clickloom.session import run_folder
@@ -179,6 +180,40 @@ def ad_reach_result(spark: SparkSession, run: StreamRun) -> DataFrame:
             .agg(F.sum("count").alias("click_count"), users.alias("user_count")))
 
 
+# ---- bursts -------------------------------------------------------------------
+
+DEFAULT_PAUSE = "5 minutes"
+
+
+def start_click_bursts(records: DataFrame, run: StreamRun, pause: str = DEFAULT_PAUSE,
+                       trigger: dict = LIVE_TRIGGER, dedupe: bool = True) -> StreamingQuery:
+    """Keep what bursts of clicks are made of: clicks with their first and last
+    time per user, ad and time bucket of ``pause``.  Late clicks still count."""
+    ms = F.unix_millis("event_time")
+    clicks = (parse_ad_clicks(records, dedupe)
+              .select("user_id", "ad_id", floor_millis(ms, interval_millis(pause)).alias("bucket"), ms.alias("ms")))
+    pieces = clicks.groupBy("user_id", "bucket", "ad_id").agg(F.count(F.lit(1)), F.min("ms"), F.max("ms"))
+    return start(pieces, run, "click_bursts", trigger)
+
+
+def click_bursts_result(spark: SparkSession, run: StreamRun, pause: str = DEFAULT_PAUSE,
+                        min_clicks: int = 10) -> DataFrame:
+    """Bursts of at least ``min_clicks`` clicks of one user on any ads, each at
+    most ``pause`` after the one before; ``pause`` is that of the running query."""
+    pieces = running_totals(spark, run, "click_bursts")
+    # The ads that a user clicks within one pause fit one row.
+    buckets = pieces.groupBy("user_id", "bucket").agg(
+        F.min("min").alias("first_ms"), F.max("max").alias("last_ms"),
+        F.collect_list(F.struct("ad_id", "count", "min", "max")).alias("ads"))
+    bursts = number_stretches(buckets, ["user_id"], interval_millis(pause), "burst")
+    return (bursts.select("user_id", "burst", F.inline("ads")).groupBy("user_id", "burst", "ad_id")
+            .agg(F.sum("count").alias("count"), F.min("min").alias("min"), F.max("max").alias("max"))
+            .groupBy("user_id", "burst")
+            .agg(F.timestamp_millis(F.min("min")).alias("start_time"), F.timestamp_millis(F.max("max")).alias("end_time"),
+                 F.sum("count").alias("click_count"), F.count(F.lit(1)).alias("ad_count"))
+            .where(F.col("click_count") >= min_clicks).drop("burst"))
+
+
 # ---- rankings -----------------------------------------------------------------
 
 def _rankings(run: StreamRun, name: str) -> UpdateLog:
@@ -391,6 +426,12 @@ def stream_ad_reach(spark: SparkSession, folder: str) -> DataFrame:
     return ad_reach_result(spark, _replay(spark, folder, "stream_ad_reach", start_ad_reach))
 
 
+def stream_click_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay through the burst job; users who click ten times or more without
+    a pause of over five minutes."""
+    return click_bursts_result(spark, _replay(spark, folder, "stream_click_bursts", start_click_bursts))
+
+
 def stream_top_ads_per_area(spark: SparkSession, folder: str) -> DataFrame:
     """Replay through the ranking job; final JSON top-3 ranking per (date,
     area)."""

@@ -17,6 +17,7 @@ CASES = {
     "table_quality_report": (jobs.table_quality_report, table_quality_sql.TABLE_QUALITY_REPORT_SQL),
     "offline_task_report": (jobs.offline_task_report, tasks_sql.OFFLINE_TASK_REPORT_SQL),
     "session_path_top_per_flow": (jobs.session_path_top_per_flow, pages_sql.SESSION_PATH_TOP_PER_FLOW_SQL),
+    "landing_and_exit_pages": (jobs.landing_and_exit_pages, pages_sql.LANDING_AND_EXIT_PAGES_SQL),
     "user_retention_per_week": (jobs.user_retention_per_week, visitors_sql.USER_RETENTION_PER_WEEK_SQL),
     "site_traffic_per_day": (jobs.site_traffic_per_day, visitors_sql.SITE_TRAFFIC_PER_DAY_SQL),
     "products_ordered_together": (jobs.products_ordered_together, baskets_sql.PRODUCTS_ORDERED_TOGETHER_SQL),

@@ -14,10 +14,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.plans import ads
+from clickloom.plans.ads_sql import CLICK_BURSTS_SQL
 from clickloom.sources.clicks import ad_click_rejects, parse_ad_clicks
 from clickloom.streaming import jobs as S
 from clickloom.streaming.runs import UpdateLog
 from clickloom.streaming.source import click_records_from_files
+from compare import assert_same, duck
 from rows import click_records, records_df
 
 REPLAY = S.REPLAY_TRIGGER
@@ -91,6 +93,24 @@ def test_ad_reach_counts_each_user_once(spark, run, source_dir):
     assert reach[1, None, None] == (4, 1) and len(reach) == 15
 
 
+def test_a_late_click_joins_two_bursts(spark, run, source_dir):
+    def clicks(offset, *seconds):
+        return [(0, offset + i, dt.datetime(2019, 6, 23), f"{1561262400000 + s * 1000} north bj 7 {s % 4}")
+                for i, s in enumerate(seconds)]
+    first = clicks(0, 0, 299, 300, 1100, 1101)
+    write_batches(source_dir, [first, clicks(5, 3000)])
+    S.wait_for([S.start_click_bursts(stream(spark, source_dir), run, trigger=REPLAY)])
+    found = S.click_bursts_result(spark, run, min_clicks=2).selectExpr("unix_seconds(start_time) - 1561262400 AS s",
+                                                                       "click_count", "ad_count")
+    assert as_set(found) == [(0, 3, 2), (1100, 2, 2)]
+    # 600 follows 300, and 800 leads to 1100, each after exactly five minutes or less.
+    write_batches(source_dir, [clicks(6, 800), clicks(7, 600) + first], start=2)
+    S.wait_for([S.start_click_bursts(stream(spark, source_dir), run, trigger=REPLAY)])
+    (burst,) = S.click_bursts_result(spark, run, min_clicks=2).collect()
+    assert (burst.click_count, burst.ad_count) == (7, 3)
+    assert (burst.end_time - burst.start_time).total_seconds() == 1101
+
+
 def test_reach_of_a_large_log_is_close_to_exact(spark, sf001):
     from clickloom import jobs
     clicks = jobs.parse_ad_clicks(spark, sf001)
@@ -205,6 +225,12 @@ def test_stream_replay_of_dirty_log_equals_batch(spark, odd, stream_name, batch_
     assert as_set(got.select(*want.columns)) == as_set(want)
 
 
+@pytest.mark.parametrize("tables", ["odd", "sf001"])
+def test_click_bursts_equal_plain_statement(spark, tables, request):
+    folder = request.getfixturevalue(tables)
+    assert_same(S.stream_click_bursts(spark, folder), duck(folder), CLICK_BURSTS_SQL)
+
+
 def test_stream_counts_excluding_blacklist_stay_between_bounds(spark, odd):
     from clickloom import jobs
     got = {tuple(r[:4]): r[4] for r in
