@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import tasks
 from clickloom.operators.conditions import TaskConditions, filter_actions
-from clickloom.plans import (ads, attribution, baskets, buyers, categories, pages, products, recommendations,
+from clickloom.plans import (ads, attribution, baskets, buyers, categories, pages, products, prospects, recommendations,
                              segments, sessions, table_quality, visitors)
 from clickloom.session import checkpoint_root, cut_lineage, run_folder
 from clickloom.sinks.tables import overwrite_partitioned_table
@@ -54,6 +54,10 @@ UNREADABLE_ACTIONS_TABLE = "user_visit_action_unreadable"
 CLICK_REJECTS_TABLE = "ad_click_rejects"
 CLICK_LINES_TABLE = "ad_click_lines"
 SESSION_SAMPLE_TABLE = "session_sample"
+BUYER_REPORT_TABLE = "likely_buyers_report"
+
+# First day of the buyer forecast.
+FORECAST_DAY = "2025-07-25"
 
 # Sample size and seed of the session sampling jobs.
 SAMPLE_SIZE = 1000
@@ -186,6 +190,14 @@ def unpaid_orders(spark, folder):
     return buyers.unpaid_orders(_actions(spark, folder), read_table(spark, folder, PRODUCTS))
 
 
+def likely_buyers(spark, folder):
+    """Each user's chance of paying in the week from :data:`FORECAST_DAY` on; how well the scores
+    tell the payers of the week before goes to a side table."""
+    scores, report = prospects.likely_buyers(_actions(spark, folder), FORECAST_DAY)
+    _side_table(report, BUYER_REPORT_TABLE)
+    return scores
+
+
 def customer_value_scores(spark, folder):
     """How recently, how often and how much each paying user buys, scored from 1 to 5."""
     return buyers.customer_value_scores(_actions(spark, folder))
