@@ -82,8 +82,10 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, DOCUMENTS).select(
         "doc_id", "source", "lang", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"))
+    for name in ("source", "lang"):
+        docs = sharding.with_text_rank(docs, name, f"{name}_rank")
     sharded = sharding.hilbert_shards(
-        docs, [sharding.text_order(F.col("source")), sharding.text_order(F.col("lang")), F.col("size")],
+        docs, [F.col("source_rank"), F.col("lang_rank"), F.col("size")],
         [F.col("doc_id"), F.col("text_crc32")])
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"))

@@ -22,10 +22,12 @@ SHARDS = 8
 BITS = 5
 
 
-def text_order(column: Column) -> Column:
-    """A number that sorts like the first seven bytes of a text."""
-    head = F.hex(F.substring(F.coalesce(column, F.lit("")).cast("binary"), 1, 7))
-    return F.conv(F.rpad(head, 14, "0"), 16, 10).cast("long")
+def with_text_rank(docs: DataFrame, column: str, into: str) -> DataFrame:
+    """The documents with ``into``: the place of the text in ``column`` among its
+    distinct values, from 1, to use as a dimension.  A null counts as empty."""
+    text = F.coalesce(F.col(column), F.lit(""))
+    ranks = rank_all(docs.select(text.alias("_text")).distinct(), [F.col("_text")], into)
+    return docs.drop(into).join(ranks, text == F.col("_text")).drop("_text")
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:

@@ -7,7 +7,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from clickloom.llm.sharding import hilbert_index, hilbert_shards, text_order, write_shards
+from clickloom.llm.sharding import hilbert_index, hilbert_shards, with_text_rank, write_shards
 from odd_documents import SCHEMA, odd_rows
 
 
@@ -22,8 +22,9 @@ def test_the_curve_visits_every_cell_in_single_steps():
 def test_shards_are_even_gapless_and_narrow(spark, tmp_path):
     docs = spark.range(5003).select(
         F.col("id").alias("doc_id"), (F.col("id") * 7919 % 5003).alias("n_chars"),
-        F.concat(F.lit("src"), F.col("id") * 31 % 16).alias("source"))
-    sharded = hilbert_shards(docs, [F.col("n_chars"), text_order(F.col("source"))], [F.col("doc_id")])
+        F.concat(F.lit("crawl-of-"), F.col("id") * 31 % 16).alias("source"))
+    docs = with_text_rank(docs, "source", "rank")
+    sharded = hilbert_shards(docs, [F.col("n_chars"), F.col("rank")], [F.col("doc_id")])
     rows = sharded.collect()
     own = [sorted(r.slot for r in rows if r.shard == i) for i in range(8)]
     assert all(slots == list(range(len(slots))) for slots in own)
@@ -38,7 +39,10 @@ def test_shards_are_even_gapless_and_narrow(spark, tmp_path):
 
 def test_odd_rows_and_an_empty_table(spark):
     odd = odd_rows(spark).withColumn("shard", F.lit("old"))
-    rows = hilbert_shards(odd, [F.col("n_chars"), text_order(F.col("lang"))], [F.col("doc_id")]).collect()
+    ranked = with_text_rank(odd, "lang", "score")
+    assert {(r.lang, r.score) for r in ranked.collect()} == {(None, 1), ("en", 2), ("fr", 3)}
+    rows = hilbert_shards(ranked, [F.col("n_chars"), F.col("score")], [F.col("doc_id")]).collect()
     sizes = [sum(r.shard == i for r in rows) for i in range(8)]
     assert sum(sizes) == odd.count() and max(sizes) - min(sizes) <= 1
-    assert hilbert_shards(spark.createDataFrame([], SCHEMA), [F.col("n_chars")], [F.col("doc_id")]).count() == 0
+    empty = with_text_rank(spark.createDataFrame([], SCHEMA), "lang", "rank")
+    assert hilbert_shards(empty, [F.col("rank"), F.col("n_chars")], [F.col("doc_id")]).count() == 0
