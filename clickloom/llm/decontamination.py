@@ -31,8 +31,16 @@ COVERAGE = 0.6
 BLOCK_BYTES = 32_000_000
 
 
+# Scripts written without spaces, whose characters are words of their own:
+# Thai and Lao; Khmer; kana; Han.
+UNSPACED = "([\u0E00-\u0EFF\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF])"
+
+
 def _terms(column: pa.Array) -> tuple[Words, np.ndarray]:
-    words = find_words(pc.utf8_lower(column), between=MARKS)
+    column = pc.utf8_lower(column)
+    if pc.any(pc.match_substring_regex(column, UNSPACED)).as_py():
+        column = pc.replace_substring_regex(column, UNSPACED, r" \1 ")
+    words = find_words(column, between=MARKS)
     return words, hash_words(words)
 
 
@@ -56,15 +64,33 @@ class Items:
         self.item = words.text_of_word()[starts]
         self.place = starts - words.first[self.item]
         self.lengths = words.counts
+        # Items too short for a tile are looked up whole.
+        self.short = {}
+        for size in range(1, tile_words):
+            own = np.flatnonzero(self.lengths == size)
+            if len(own):
+                starts = words.first[own]
+                whole = defaultdict(list)
+                for key, item in zip(hash_runs(hashes, starts, starts + size).tolist(), own.tolist()):
+                    whole[key].append(item)
+                self.short[size] = np.array(sorted(whole), np.uint64), whole
 
     def covered(self, column: pa.Array) -> Iterator[tuple[int, int, int, int]]:
         """Text and item numbers that share a tile, the number of tiles, and
         how many of the item's words they cover."""
         words, hashes = _terms(column)
+        text_of = words.text_of_word()
+        for size, (keys, whole) in self.short.items():
+            starts, seeds = _seeds(words, hashes, size)
+            found = np.isin(seeds, keys)
+            for text, key in set(zip(text_of[starts[found]].tolist(), seeds[found].tolist())):
+                for item in whole[key]:
+                    yield text, item, 1, size
+        if not len(self.seeds):
+            return
         starts, seeds = _seeds(words, hashes, self.tile_words)
         low = np.searchsorted(self.seeds, seeds)
         found = np.flatnonzero(self.seeds[np.minimum(low, len(self.seeds) - 1)] == seeds)
-        text_of = words.text_of_word()
         shared = defaultdict(list)
         for at in found.tolist():
             text = int(text_of[starts[at]])
@@ -121,7 +147,7 @@ def _blocks(benchmark: DataFrame, tile_words: int) -> Iterator[Items]:
         rows = (benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
                 .select("item_id", "text").collect())
         items = Items([r.item_id for r in rows], [r.text for r in rows], tile_words)
-        if len(items.seeds):
+        if len(items.seeds) or items.short:
             yield items
 
 
@@ -134,7 +160,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, coverage: float =
     Returns one row per document row and item whose tiles cover at least
     ``coverage`` of the item's words: ``doc_id``, ``item_id``, ``coverage``,
     ``n_tiles``, ``n_words`` (the item's).  An item of fewer than
-    ``tile_words`` words matches nothing, nor does a null or empty text.
+    ``tile_words`` words is found where all of it stands in one run; a null or
+    empty text matches nothing.  Characters of scripts without spaces count as
+    words.
     """
     schema = "doc_id long, item_id long, coverage double, n_tiles int, n_words int"
     source = docs.select(F.col("doc_id").cast("long"), "text")

@@ -61,6 +61,17 @@ def test_planted_items_are_found_and_clean_documents_stay(spark):
     assert kept == set(range(60)) - {doc for doc, _ in planted}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["What is love?", "love", "is what", "北京是中国的首都吗", "今日は", "ประเทศไทย", "who  am I"]
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    texts = ["so WHAT is, love and what is love", "what is a glove", "他问北京是中国的首都吗。不知道", "北京是日本的城市", "今日はいい天気",
+             "ในประเทศไทยมี", None, "", "who", "am I who am"]
+    docs = documents(spark, texts)
+    found = {(r.doc_id, r.item_id, r.coverage) for r in benchmark_overlaps(docs, benchmark).collect()}
+    assert found == {(0, 0, 1.0), (0, 1, 1.0), (2, 3, 1.0), (4, 4, 1.0), (5, 5, 1.0)}
+    assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {1, 3, 6, 7, 8, 9}
+
+
 def test_odd_rows_and_empty_tables(spark):
     odd = odd_rows(spark)
     benchmark = spark.createDataFrame([(1, invented_text(1, 40)), (2, None)], "item_id long, text string")
