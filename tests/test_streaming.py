@@ -17,7 +17,7 @@ from clickloom.plans import ads
 from clickloom.plans.ads_sql import CLICK_BURSTS_SQL
 from clickloom.sources.clicks import ad_click_rejects, parse_ad_clicks
 from clickloom.streaming import jobs as S
-from clickloom.streaming.runs import UpdateLog
+from clickloom.streaming.runs import ROCKSDB, STATE_STORE, UpdateLog
 from clickloom.streaming.source import click_records_from_files
 from compare import assert_same, duck
 from rows import click_records, records_df
@@ -321,3 +321,25 @@ def test_jdbc_batch_writer_applies_each_batch_once(spark, tmp_path, monkeypatch)
     writer(second, 1)
     assert spark.read.parquet(table).where("batch_id = 1").count() == second.count()
     assert as_set(writer.current(spark)) == as_set(second)
+
+
+@pytest.mark.parametrize("name,want", [
+    ("stream_ad_blacklist", [(1,)]),
+])
+def test_blacklist_runs_in_a_session_with_another_state_store(spark, source_dir, name, want):
+    # Made-up log: user 1 clicks one ad a hundred times on the first day; both users click on the next.
+    clicks = [(D23, 1)] * 100 + [(D23, 2), (D24, 1), (D24, 2)]
+    noon = [dt.datetime(day.year, day.month, day.day, 12) for day, _ in clicks]
+    log = os.path.join(source_dir, "ad_click_log.parquet")
+    os.mkdir(log)
+    write_batches(log, [[(0, i, time, f"{int(time.replace(tzinfo=dt.timezone.utc).timestamp()) * 1000} north bj {user} 7")
+                         for i, (time, (_, user)) in enumerate(zip(noon, clicks))]])
+    usual, other = spark.conf.get(STATE_STORE), ROCKSDB.replace("RocksDBState", "HDFSBackedState")
+    spark.conf.set(STATE_STORE, other)
+    try:
+        got = getattr(S, name)(spark, source_dir)
+        columns = ["date", "user_id"] if name == "stream_drop_blacklisted" else got.columns
+        assert as_set(got, *columns) == want
+        assert spark.conf.get(STATE_STORE) == other
+    finally:
+        spark.conf.set(STATE_STORE, usual)
