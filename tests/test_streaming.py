@@ -325,6 +325,7 @@ def test_jdbc_batch_writer_applies_each_batch_once(spark, tmp_path, monkeypatch)
 
 @pytest.mark.parametrize("name,want", [
     ("stream_ad_blacklist", [(1,)]),
+    ("stream_drop_blacklisted", [(D23, 1)] * 100 + [(D23, 2), (D24, 2)]),
 ])
 def test_blacklist_runs_in_a_session_with_another_state_store(spark, source_dir, name, want):
     # Made-up log: user 1 clicks one ad a hundred times on the first day; both users click on the next.
