@@ -327,6 +327,7 @@ def test_jdbc_batch_writer_applies_each_batch_once(spark, tmp_path, monkeypatch)
     ("stream_ad_blacklist", [(1,)]),
     ("stream_drop_blacklisted", [(D23, 1)] * 100 + [(D23, 2), (D24, 2)]),
     ("stream_ad_click_counts_excluding_blacklist", [(D23, "north", "bj", 7, 101), (D24, "north", "bj", 7, 1)]),
+    ("stream_top_ads_per_area_excluding_blacklist", [(D23, "north", '[{"7":101}]'), (D24, "north", '[{"7":1}]')]),
 ])
 def test_blacklist_runs_in_a_session_with_another_state_store(spark, source_dir, name, want):
     # Made-up log: user 1 clicks one ad a hundred times on the first day; both users click on the next.
