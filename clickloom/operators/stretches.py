@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.session import spread
+
 
 def number_stretches(buckets: DataFrame, keys: Sequence[str], pause_ms: int, into: str = "stretch") -> DataFrame:
     """Number the stretches of each key from 1.
@@ -23,4 +25,4 @@ def number_stretches(buckets: DataFrame, keys: Sequence[str], pause_ms: int, int
     """
     own = Window.partitionBy(*keys).orderBy("first_ms")
     opens = F.coalesce(F.col("first_ms") - F.lag("last_ms").over(own) > pause_ms, F.lit(True))
-    return buckets.withColumn(into, opens.cast("int")).withColumn(into, F.sum(into).over(own))
+    return spread(buckets, *keys).withColumn(into, opens.cast("int")).withColumn(into, F.sum(into).over(own))
