@@ -81,6 +81,17 @@ def test_blacklist_drops_listed_users_from_the_next_batch(spark, run, source_dir
     assert as_set(S.top_ads_json_result(spark, run, "kept_top_ads_json")) == as_set(ads.top_ads_json(kept, 3))
 
 
+def test_users_of_one_block_are_listed_one_by_one(spark, run, source_dir, monkeypatch):
+    monkeypatch.setattr(S, "USER_BLOCKS", 1)
+    # Made-up users: 1 is listed by the first batch, 2 by the second, 3 never.
+    users = [[1, 1, 1, 2, 2], [1, 2, 3], [1, 2, 3]]
+    write_batches(source_dir, click_records([[f"1561262400000 north bj {user} 7" for user in batch] for batch in users]))
+    S.wait_for([S.start_blacklist(stream(spark, source_dir), run, threshold=3, trigger=REPLAY)])
+    assert as_set(S.kept_clicks_result(spark, run), "user_id") == [(1,)] * 3 + [(2,)] * 3 + [(3,)] * 2
+    assert as_set(S.blacklist_result(spark, run)) == [(1,), (2,)]
+    assert as_set(S.user_clicks_result(spark, run)) == [(D23, 7, 1, 3), (D23, 7, 2, 3), (D23, 7, 3, 2)]
+
+
 def test_ad_reach_counts_each_user_once(spark, run, source_dir):
     batches = click_records(repeat_first=True)
     write_batches(source_dir, batches[:1])
