@@ -6,17 +6,21 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from clickloom.plans import ads
 from clickloom.plans.ads_sql import CLICK_BURSTS_SQL
 from clickloom.sources.clicks import ad_click_rejects, parse_ad_clicks
 from clickloom.streaming import jobs as S
+from clickloom.streaming.blacklist import BlacklistProcessor
 from clickloom.streaming.runs import ROCKSDB, STATE_STORE, UpdateLog
 from clickloom.streaming.source import click_records_from_files
 from compare import assert_same, duck
@@ -92,6 +96,14 @@ def test_users_of_one_block_are_listed_one_by_one(spark, run, source_dir, monkey
     assert as_set(S.user_clicks_result(spark, run)) == [(D23, 7, 1, 3), (D23, 7, 2, 3), (D23, 7, 3, 2)]
 
 
+def test_blacklist_loads_where_the_library_is_not_on_the_path(tmp_path):
+    load = "import pickle, sys; print(pickle.load(sys.stdin.buffer).threshold, 'clickloom' in sys.modules)"
+    env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(BlacklistProcessor(3)), cwd=tmp_path,
+                          env=env, capture_output=True, check=True)
+    assert done.stdout.split() == [b"3", b"False"]
+
+
 def test_ad_reach_counts_each_user_once(spark, run, source_dir):
     batches = click_records(repeat_first=True)
     write_batches(source_dir, batches[:1])
